@@ -1,0 +1,7 @@
+"""DuckDB SQL stating the results of the jobs that plain SQL can express."""
+
+from __future__ import annotations
+
+
+def oracle_queries() -> dict[str, str]:
+    return {}
