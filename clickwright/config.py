@@ -68,6 +68,9 @@ class JobConfig:
     standardization: bool = True
     # Parallel model fits submitted to the cluster at once.
     fit_parallelism: int = 8
+    # Training rows per task of a fit, and the most tasks one fit uses.
+    fit_rows_per_partition: int = 500_000
+    fit_max_partitions: int = 2_000
     # Largest row count of a small table that may be broadcast to every
     # executor; bigger tables are joined with a shuffle.
     broadcast_rows: int = 2_000_000

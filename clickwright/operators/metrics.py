@@ -109,3 +109,17 @@ def roc_auc(scored: DataFrame, by=("segment",), score: str = "probability",
     area = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                   F.col("_u") / (F.col("positives").cast("double") * F.col("negatives")))
     return agg.withColumn(out, area).drop("_u")
+
+
+def roc_areas(scored: DataFrame, by, scores: dict, label: str = "click") -> DataFrame:
+    """Several ROC areas in one pass: ``scores`` maps an output name to a
+    (row filter, score column) pair.  Returns one row per ``by`` group with
+    one column per name (null when a class is missing)."""
+    by = list(by)
+    parts = None
+    for name, (cond, score) in scores.items():
+        p = scored.where(cond).select(*by, F.lit(name).alias("_area"),
+                                      F.col(score).cast("double").alias("_score"), label)
+        parts = p if parts is None else parts.unionByName(p)
+    areas = roc_auc(parts, [*by, "_area"], "_score", label, out="_auc")
+    return (areas.groupBy(*by).pivot("_area", list(scores)).agg(F.first("_auc")))

@@ -71,7 +71,11 @@ def fit_segment_models(train_rows: DataFrame, blocks: DataFrame, keys=("segment"
      .write.partitionBy(*keys).parquet(path))
     written = spark.read.parquet(path)
     schema = written.schema
-    model_keys = [tuple(r) for r in written.select(*keys).distinct().collect()]
+    # One row per model: the model list and sizes are bounded by the
+    # number of creatives, not by the rows.
+    rows_of = {tuple(r[k] for k in keys): r["n"] for r in
+               written.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).collect()}
+    model_keys = sorted(rows_of, key=lambda k: -rows_of[k])
     size_rows = blocks.select(*run_keys, "field_pos", "block_size").collect()
     sizes_by_run: dict = {}
     for r in size_rows:
@@ -85,7 +89,10 @@ def fit_segment_models(train_rows: DataFrame, blocks: DataFrame, keys=("segment"
         run = tuple(v for k, v in zip(keys, mk) if k in run_keys)
         sizes = [sizes_by_run[run][i] for i in range(len(sizes_by_run[run]))]
         data = _onehot_vectors(written.where(cond), sizes)
-        m = _lr(config).fit(data)
+        # Each L-BFGS iteration is one Spark job over the creative's rows;
+        # small creatives run as few tasks, large ones spread over many.
+        parts = max(1, min(config.fit_max_partitions, -(-rows_of[mk] // config.fit_rows_per_partition)))
+        m = _lr(config).fit(data.repartition(parts) if parts > 1 else data.coalesce(1))
         return (*mk, float(m.intercept), [float(x) for x in m.coefficients.toArray()],
                 int(m.summary.totalIterations))
 

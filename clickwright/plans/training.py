@@ -104,8 +104,8 @@ class ClickModelRun:
         blocks = encode.field_blocks(self.vocabulary, by=self.by)
         if self.n_trainable == 0:
             return self._no_models()
-        return materialize(model.fit_segment_models(
-            train, blocks, keys=self.keys, run_keys=self.by, config=self.config))
+        return model.fit_segment_models(
+            train, blocks, keys=self.keys, run_keys=self.by, config=self.config)
 
     def _no_models(self) -> DataFrame:
         spark = self.rows.sparkSession
@@ -145,13 +145,11 @@ class ClickModelRun:
         test = scored.where(F.col("split") == "test")
         train = scored.where(F.col("split") == "train")
         conf = metrics.classification_metrics(metrics.confusion(test, by=self.keys)).drop("rows")
-        roc = metrics.roc_auc(test, self.keys, "probability", out="roc").select(*self.keys, "roc")
-        lroc = metrics.roc_auc(test, self.keys, "prediction", out="legacy_roc").select(*self.keys, "legacy_roc")
-        troc = metrics.roc_auc(train, self.keys, "probability", out="train_roc").select(*self.keys, "train_roc")
-        ltroc = metrics.roc_auc(train, self.keys, "prediction", out="legacy_train_roc").select(*self.keys, "legacy_train_roc")
-        out = self.trainable
-        for t in (conf, roc, lroc, troc, ltroc):
-            out = out.join(t, on=self.keys, how="left")
+        is_test, is_train = F.col("split") == "test", F.col("split") == "train"
+        areas = metrics.roc_areas(scored, self.keys, {
+            "roc": (is_test, "probability"), "legacy_roc": (is_test, "prediction"),
+            "train_roc": (is_train, "probability"), "legacy_train_roc": (is_train, "prediction")})
+        out = self.trainable.join(conf, on=self.keys, how="left").join(areas, on=self.keys, how="left")
         for c in ("tp", "tn", "fp", "fn"):
             out = out.withColumn(c, F.coalesce(F.col(c), F.lit(0).cast("long")))
         return out

@@ -31,11 +31,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back.
+def materialize(df: DataFrame, name: str = "pinned") -> DataFrame:
+    """Write ``df`` as parquet to a new folder of the shared checkpoint
+    folder and read it back.
 
     Used where a plan holds values that must not change if a stage is
-    recomputed (row ids, range boundaries), and to cut long lineages.
+    recomputed (row ids, range boundaries), and to cut long lineages.  The
+    plan runs once; a lost executor afterwards only rereads files.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

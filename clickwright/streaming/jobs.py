@@ -1,8 +1,215 @@
-"""Streaming jobs (placeholder)."""
+"""Structured Streaming jobs over the impression and click logs.
 
+Every job reads the logs as file streams with declared schemas, keeps its
+state in the checkpoint folder and writes each micro-batch's updated rows to
+its own batch folder (a replayed batch overwrites its folder, so restarts
+neither lose nor repeat output).  The current result of a job is, for every
+key, its row from the latest batch.  Event time is ``createdtime``; rows may
+arrive up to 48 hours late.
+"""
 
-def stream_label_impressions(spark, tables_dir):
-    raise NotImplementedError
+from __future__ import annotations
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-stream_hourly_ad_counts = stream_new_tokens = stream_dedupe_clicks = stream_label_impressions
+from clickwright.config import FEATURES, JobConfig
+from clickwright.operators import encode, prepare
+from clickwright.session import scratch_path
+from clickwright.sources import logs
+
+LATENESS = "48 hours"
+DAY_MS = 86_400_000
+
+
+def read_stream(spark: SparkSession, path: str, schema: str,
+                files_per_batch: int | None = None) -> DataFrame:
+    """A file stream of parquet log files.
+
+    ``path`` is a folder of log files, or one file, which is streamed from
+    its folder with a file-name filter.
+    """
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return reader.option("pathGlobFilter", hpath.getName()).parquet(str(hpath.getParent().toString()))
+    return reader.parquet(path)
+
+
+def event_time(ms: str = "createdtime"):
+    return F.timestamp_millis(F.col(ms))
+
+
+def run_until_caught_up(stream: DataFrame, out_dir: str, output_mode: str = "update") -> None:
+    """Process everything available, writing each batch to
+    ``out_dir/batches/batch_id=<n>``, and stop.  Rerunning with the same
+    ``out_dir`` resumes from its checkpoint."""
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_dir}/batches/batch_id={batch_id}")
+
+    q = (stream.writeStream.outputMode(output_mode)
+         .option("checkpointLocation", f"{out_dir}/checkpoint")
+         .trigger(availableNow=True).foreachBatch(write_batch).start())
+    q.awaitTermination()
+
+
+def latest_rows(spark: SparkSession, out_dir: str, keys, schema: T.StructType) -> DataFrame:
+    """For every key, its row from the latest batch that emitted it."""
+    path = f"{out_dir}/batches"
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    if not hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath):
+        return spark.createDataFrame([], schema)
+    batches = spark.read.schema(T.StructType(list(schema.fields) + [
+        T.StructField("batch_id", T.LongType())])).parquet(path)
+    values = [c for c in schema.fieldNames() if c not in keys]
+    latest = batches.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
+
+
+def _paths(tables_dir):
+    return (logs.table_path(tables_dir, "impression_log"), logs.table_path(tables_dir, "click_log"))
+
+
+def stream_dedupe_clicks(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct (request id, click time) pairs of the click stream with the
+    number of copies: replays collapse, real double clicks stay apart."""
+    out = out_dir or scratch_path(spark, "stream-dedupe-clicks")
+    clicks = read_stream(spark, _paths(tables_dir)[1], logs.CLICK_SCHEMA)
+    agg = (clicks.withColumn("_ts", event_time()).withWatermark("_ts", LATENESS)
+           .groupBy("adrequestid", "createdtime", "_ts")
+           .agg(F.count(F.lit(1)).alias("copies")).drop("_ts"))
+    run_until_caught_up(agg, out)
+    schema = T.StructType([T.StructField("adrequestid", T.StringType()),
+                           T.StructField("createdtime", T.LongType()),
+                           T.StructField("copies", T.LongType())])
+    return latest_rows(spark, out, ["adrequestid", "createdtime"], schema)
+
+
+def stream_hourly_ad_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Impression and click rows per ad and UTC event hour, updated as the
+    logs stream in."""
+    out = out_dir or scratch_path(spark, "stream-hourly-ad-counts")
+    imp_path, clk_path = _paths(tables_dir)
+    imp = read_stream(spark, imp_path, logs.IMPRESSION_SCHEMA).select(
+        "adid", "createdtime", F.lit(1).alias("_imp"), F.lit(0).alias("_clk"))
+    clk = read_stream(spark, clk_path, logs.CLICK_SCHEMA).select(
+        "adid", "createdtime", F.lit(0).alias("_imp"), F.lit(1).alias("_clk"))
+    both = imp.unionByName(clk).withColumn("_ts", event_time()).withWatermark("_ts", LATENESS)
+    agg = (both.groupBy("adid", F.window("_ts", "1 hour").alias("_w"))
+           .agg(F.sum("_imp").cast("long").alias("impressions"),
+                F.sum("_clk").cast("long").alias("clicks")))
+    run_until_caught_up(agg.select("adid", F.col("_w.start").alias("window_start"),
+                                   "impressions", "clicks"), out)
+    schema = T.StructType([T.StructField("adid", T.LongType()),
+                           T.StructField("window_start", T.TimestampType()),
+                           T.StructField("impressions", T.LongType()),
+                           T.StructField("clicks", T.LongType())])
+    return latest_rows(spark, out, ["adid", "window_start"], schema)
+
+
+def stream_new_tokens(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                      config: JobConfig = JobConfig()) -> DataFrame:
+    """When each feature level was first seen and on how many examples, as
+    impressions stream in.  The state holds one row per level, the size of
+    the vocabulary."""
+    out = out_dir or scratch_path(spark, "stream-new-tokens")
+    imp = read_stream(spark, _paths(tables_dir)[0], logs.IMPRESSION_SCHEMA)
+    kept = prepare.require_not_null(prepare.filter_in(imp, "adid", config.allowed_ads), prepare.PAYLOADS)
+    ex = prepare.example_columns(kept.withColumn("click", F.lit(0)), config)
+    vals = encode.field_values(ex, FEATURES, carry=("createdtime",))
+    agg = vals.groupBy("field", "value").agg(
+        F.min(F.col("createdtime").cast("long")).alias("first_seen_ms"),
+        F.count(F.lit(1)).alias("rows"))
+    run_until_caught_up(agg, out)
+    schema = T.StructType([T.StructField("field", T.StringType()),
+                           T.StructField("value", T.StringType()),
+                           T.StructField("first_seen_ms", T.LongType()),
+                           T.StructField("rows", T.LongType())])
+    return latest_rows(spark, out, ["field", "value"], schema)
+
+
+LABEL_OUTPUT = T.StructType([
+    T.StructField("adrequestid", T.StringType()),
+    T.StructField("createdtime", T.LongType()),
+    T.StructField("copies", T.LongType()),
+    T.StructField("click", T.IntegerType()),
+    T.StructField("first_click_ms", T.LongType()),
+])
+LABEL_STATE = T.StructType([
+    T.StructField("imp_times", T.ArrayType(T.LongType())),
+    T.StructField("imp_copies", T.ArrayType(T.LongType())),
+    T.StructField("click_times", T.ArrayType(T.LongType())),
+])
+
+
+def _label_group(key, batches, state):
+    """Per request id: keep its impressions (time, copies) and click times
+    in state, emit the current label of every impression that changed, and
+    drop what the watermark has made final."""
+    import numpy as np
+    import pandas as pd
+
+    (rid,) = key
+    if state.exists:
+        it, ic, ct = state.get
+        imps = dict(zip(list(it), list(ic)))
+        clicks = list(ct)
+    else:
+        imps, clicks = {}, []
+    touched = set()
+    for pdf in batches:
+        for kind, t in zip(pdf["_kind"].to_numpy(), pdf["createdtime"].to_numpy()):
+            t = int(t)
+            if kind == 0:
+                imps[t] = imps.get(t, 0) + 1
+                touched.add(t)
+            else:
+                clicks.append(t)
+                touched.update(i for i in imps if i <= t <= i + DAY_MS)
+    if state.hasTimedOut:
+        touched = set()
+    wm = state.getCurrentWatermarkMs()
+    c = np.array(sorted(clicks), dtype=np.int64)
+    rows = []
+    for t in sorted(touched):
+        lo = np.searchsorted(c, t, side="left")
+        hi = np.searchsorted(c, t + DAY_MS, side="right")
+        first = int(c[lo]) if hi > lo else None
+        rows.append((rid, t, int(imps[t]), 1 if first is not None else 0, first))
+    # An impression is final once no click inside its 24 hours can still
+    # arrive; a click can only match impressions not older than itself.
+    live = {t: n for t, n in imps.items() if t + DAY_MS >= wm}
+    keep_clicks = [x for x in clicks if x >= wm - DAY_MS] if wm > 0 else clicks
+    if live or keep_clicks:
+        state.update((list(live), [live[t] for t in live], keep_clicks))
+        state.setTimeoutTimestamp(max([wm, *live, *keep_clicks]) + DAY_MS + 1)
+    else:
+        state.remove()
+    yield pd.DataFrame(rows, columns=[f.name for f in LABEL_OUTPUT.fields])
+
+
+def stream_label_impressions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Label impressions as clicks arrive: a click counts when it comes at
+    most 24 hours after its impression.  One row per impression row."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    out = out_dir or scratch_path(spark, "stream-label-impressions")
+    imp_path, clk_path = _paths(tables_dir)
+    imp = read_stream(spark, imp_path, logs.IMPRESSION_SCHEMA).select(
+        "adrequestid", "createdtime", F.lit(0).alias("_kind"))
+    clk = read_stream(spark, clk_path, logs.CLICK_SCHEMA).where(
+        F.col("adrequestid").isNotNull()).select("adrequestid", "createdtime", F.lit(1).alias("_kind"))
+    both = imp.unionByName(clk).withColumn("_ts", event_time()).withWatermark("_ts", LATENESS)
+    labelled = both.groupBy("adrequestid").applyInPandasWithState(
+        _label_group, LABEL_OUTPUT, LABEL_STATE, "update", GroupStateTimeout.EventTimeTimeout)
+    run_until_caught_up(labelled, out)
+    latest = latest_rows(spark, out, ["adrequestid", "createdtime"], LABEL_OUTPUT)
+    return latest.select("adrequestid", "createdtime", "click", "first_click_ms",
+                         F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))).alias("_c")).drop("_c")
