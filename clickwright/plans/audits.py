@@ -141,14 +141,14 @@ def quarantine(impressions_df: DataFrame):
     return clean.where(~bad), problems
 
 
-def payload_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validate the three payloads of every impression; write the problem
-    rows and the clean rows to their own tables and return the problems."""
-    clean, problems = quarantine(impressions(spark, tables_dir))
-    root = out_dir or scratch_path(spark, "payload-quarantine")
-    problems.write.mode("overwrite").parquet(f"{root}/quarantine")
-    clean.write.mode("overwrite").parquet(f"{root}/clean")
-    return spark.read.parquet(f"{root}/quarantine")
+def payload_quarantine(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Validate the three payloads of every impression, write the problem
+    rows to their own table and return them.  The clean rows are what
+    ``quarantine`` passes on, unchanged, to the jobs that read them."""
+    _, problems = quarantine(impressions(spark, tables_dir))
+    path = out_path or scratch_path(spark, "payload-quarantine")
+    problems.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def repeated_impressions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -135,81 +135,51 @@ def stream_new_tokens(spark: SparkSession, tables_dir: str, out_dir: str | None
     return latest_rows(spark, out, ["field", "value"], schema)
 
 
-LABEL_OUTPUT = T.StructType([
-    T.StructField("adrequestid", T.StringType()),
-    T.StructField("createdtime", T.LongType()),
-    T.StructField("copies", T.LongType()),
-    T.StructField("click", T.IntegerType()),
-    T.StructField("first_click_ms", T.LongType()),
-])
-LABEL_STATE = T.StructType([
-    T.StructField("imp_times", T.ArrayType(T.LongType())),
-    T.StructField("imp_copies", T.ArrayType(T.LongType())),
-    T.StructField("click_times", T.ArrayType(T.LongType())),
-])
-
-
-def _label_group(key, batches, state):
-    """Per request id: keep its impressions (time, copies) and click times
-    in state, emit the current label of every impression that changed, and
-    drop what the watermark has made final."""
-    import numpy as np
-    import pandas as pd
-
-    (rid,) = key
-    if state.exists:
-        it, ic, ct = state.get
-        imps = dict(zip(list(it), list(ic)))
-        clicks = list(ct)
-    else:
-        imps, clicks = {}, []
-    touched = set()
-    for pdf in batches:
-        for kind, t in zip(pdf["_kind"].to_numpy(), pdf["createdtime"].to_numpy()):
-            t = int(t)
-            if kind == 0:
-                imps[t] = imps.get(t, 0) + 1
-                touched.add(t)
-            else:
-                clicks.append(t)
-                touched.update(i for i in imps if i <= t <= i + DAY_MS)
-    if state.hasTimedOut:
-        touched = set()
-    wm = state.getCurrentWatermarkMs()
-    c = np.array(sorted(clicks), dtype=np.int64)
-    rows = []
-    for t in sorted(touched):
-        lo = np.searchsorted(c, t, side="left")
-        hi = np.searchsorted(c, t + DAY_MS, side="right")
-        first = int(c[lo]) if hi > lo else None
-        rows.append((rid, t, int(imps[t]), 1 if first is not None else 0, first))
-    # An impression is final once no click inside its 24 hours can still
-    # arrive; a click can only match impressions not older than itself.
-    live = {t: n for t, n in imps.items() if t + DAY_MS >= wm}
-    keep_clicks = [x for x in clicks if x >= wm - DAY_MS] if wm > 0 else clicks
-    if live or keep_clicks:
-        state.update((list(live), [live[t] for t in live], keep_clicks))
-        state.setTimeoutTimestamp(max([wm, *live, *keep_clicks]) + DAY_MS + 1)
-    else:
-        state.remove()
-    yield pd.DataFrame(rows, columns=[f.name for f in LABEL_OUTPUT.fields])
-
-
 def stream_label_impressions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Label impressions as clicks arrive: a click counts when it comes at
-    most 24 hours after its impression.  One row per impression row."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
+    """Label impressions as clicks arrive: a click counts when it comes from
+    the impression's time to 24 hours after it.  One row per impression row.
+
+    Two streams run on the JVM's own stateful operators: the impression
+    rows themselves, and a time-bounded stream-stream join that emits every
+    (impression, click) match as soon as both sides have arrived.  Watermarks
+    of 48 hours let the join drop state that can no longer match.  The
+    current labels are the impression rows left-joined to their earliest
+    match.
+    """
     out = out_dir or scratch_path(spark, "stream-label-impressions")
     imp_path, clk_path = _paths(tables_dir)
-    imp = read_stream(spark, imp_path, logs.IMPRESSION_SCHEMA).select(
-        "adrequestid", "createdtime", F.lit(0).alias("_kind"))
-    clk = read_stream(spark, clk_path, logs.CLICK_SCHEMA).where(
-        F.col("adrequestid").isNotNull()).select("adrequestid", "createdtime", F.lit(1).alias("_kind"))
-    both = imp.unionByName(clk).withColumn("_ts", event_time()).withWatermark("_ts", LATENESS)
-    labelled = both.groupBy("adrequestid").applyInPandasWithState(
-        _label_group, LABEL_OUTPUT, LABEL_STATE, "update", GroupStateTimeout.EventTimeTimeout)
-    run_until_caught_up(labelled, out)
-    latest = latest_rows(spark, out, ["adrequestid", "createdtime"], LABEL_OUTPUT)
-    return latest.select("adrequestid", "createdtime", "click", "first_click_ms",
-                         F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))).alias("_c")).drop("_c")
+
+    def impressions_stream():
+        return (read_stream(spark, imp_path, logs.IMPRESSION_SCHEMA)
+                .select("adrequestid", "createdtime")
+                .withColumn("_its", event_time()).withWatermark("_its", LATENESS))
+
+    rows = impressions_stream().drop("_its")
+    run_until_caught_up(rows, f"{out}/impressions", output_mode="append")
+
+    clk = (read_stream(spark, clk_path, logs.CLICK_SCHEMA)
+           .where(F.col("adrequestid").isNotNull())
+           .select(F.col("adrequestid").alias("_cid"), F.col("createdtime").alias("click_ms"))
+           .withColumn("_cts", F.timestamp_millis("click_ms")).withWatermark("_cts", LATENESS))
+    imp = impressions_stream()
+    matches = imp.join(clk, F.expr(
+        "adrequestid = _cid AND _cts >= _its AND _cts <= _its + INTERVAL 24 HOURS"), "inner")
+    run_until_caught_up(matches.select("adrequestid", "createdtime", "click_ms"),
+                        f"{out}/matches", output_mode="append")
+
+    imp_rows = _batches(spark, f"{out}/impressions", "adrequestid string, createdtime bigint")
+    found = (_batches(spark, f"{out}/matches", "adrequestid string, createdtime bigint, click_ms bigint")
+             .groupBy("adrequestid", "createdtime").agg(F.min("click_ms").alias("first_click_ms")))
+    labelled = imp_rows.join(found, ["adrequestid", "createdtime"], "left")
+    return labelled.select("adrequestid", "createdtime",
+                           F.col("first_click_ms").isNotNull().cast("int").alias("click"),
+                           "first_click_ms")
+
+
+def _batches(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
+    """All rows written by an append-mode stream to ``out_dir``."""
+    path = f"{out_dir}/batches"
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema + ", batch_id bigint").parquet(path).drop("batch_id")
