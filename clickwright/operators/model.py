@@ -65,12 +65,14 @@ def fit_segment_models(train_rows: DataFrame, blocks: DataFrame, keys=("segment"
     spark = train_rows.sparkSession
     keys, run_keys = list(keys), list(run_keys)
     path = scratch_path(spark, "train-rows")
+    rows = train_rows.select(*keys, "click", "local_idx")
+    schema = rows.schema
     # Each task writes its own rows per creative, so a creative holding a
     # large share of the rows is still written by many tasks.
-    (train_rows.select(*keys, "click", "local_idx")
-     .write.partitionBy(*keys).parquet(path))
-    written = spark.read.parquet(path)
-    schema = written.schema
+    rows.write.partitionBy(*keys).parquet(path)
+    # The declared schema keeps creative ids as text: folder names are never
+    # re-read as numbers (which would also drop leading zeros).
+    written = spark.read.schema(schema).parquet(path)
     # One row per model: the model list and sizes are bounded by the
     # number of creatives, not by the rows.
     rows_of = {tuple(r[k] for k in keys): r["n"] for r in

@@ -46,10 +46,16 @@ def running_total(df: DataFrame, order, value, out: str, by=(),
     totals = keyed.groupBy(_PID, *by).agg(F.sum("_value").alias("_t"))
     earlier_w = (Window.partitionBy(*by).orderBy(_PID)
                  .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select(_PID, *by, F.coalesce(F.sum("_t").over(earlier_w), F.lit(0)).alias(_OFFSET))
-    joined = local.join(F.broadcast(offsets), on=[_PID, *by], how="inner")
+    offsets = totals.select(F.col(_PID).alias("_o_pid"),
+                            *[F.col(b).alias(f"_o_{b}") for b in by],
+                            F.coalesce(F.sum("_t").over(earlier_w), F.lit(0)).alias(_OFFSET))
+    # Null-safe on the group columns: a null group is a group like any other.
+    cond = local[_PID] == offsets["_o_pid"]
+    for b in by:
+        cond = cond & local[b].eqNullSafe(offsets[f"_o_{b}"])
+    joined = local.join(F.broadcast(offsets), cond, how="inner")
     return (joined.withColumn(out, F.col(_OFFSET) + F.col(_LOCAL))
-            .drop(_PID, _LOCAL, _OFFSET, "_value"))
+            .drop(_PID, _LOCAL, _OFFSET, "_value", "_o_pid", *[f"_o_{b}" for b in by]))
 
 
 def dense_index(df: DataFrame, order, out: str, by=(), start: int = 0,
