@@ -27,7 +27,7 @@ def with_row_ids(df: DataFrame, col: str = "row_id") -> DataFrame:
     example into tokens and regroup it need an id of their own; it is
     materialised so that recomputing a stage can never renumber rows.
     """
-    return materialize(df.withColumn(col, F.monotonically_increasing_id()))
+    return materialize(df.withColumn(col, F.monotonically_increasing_id()), "rows")
 
 
 def field_values(df: DataFrame, fields=FEATURES, carry=()) -> DataFrame:

@@ -76,22 +76,28 @@ def example_columns(df: DataFrame, config: JobConfig = JobConfig(), keep=()) ->
     hour, minute and weekday fall back to fixed defaults.  Other nulls stay
     null.  Text is never trimmed or case-folded.
     """
-    meta = payloads.parse_creative_metadata("dsMetaData_v2", ("mainDSrowID", "rowID"), ())
-    exc = payloads.parse_exchange_config("exconfig", ("LI_NAME",), ())
-    first = payloads.first_element(
-        payloads.parse_creative_rows("dsData", payloads.CREATIVE_FEATURE_LEAVES))
-    parts = time.local_time_parts(F.col("createdtime"), F.col("tzo"))
+    # Each payload is parsed once into a struct column; the leaves are then
+    # read from it (the optimiser keeps the two projections apart rather
+    # than repeat a parse per leaf).
+    parsed = df.select(
+        "*",
+        payloads.parse_creative_metadata("dsMetaData_v2", ("mainDSrowID", "rowID"), ())["ZIP"].alias("_meta"),
+        payloads.parse_exchange_config("exconfig", ("LI_NAME",), ())["pdata"]["LI_NAME"].alias("_li"),
+        payloads.first_element(payloads.parse_creative_rows(
+            "dsData", payloads.CREATIVE_FEATURE_LEAVES)).alias("_first"),
+        time.epoch_seconds(time.local_epoch_millis("createdtime", time.lenient_int("tzo"))).alias("_secs"))
+    meta, first, secs = F.col("_meta"), F.col("_first"), F.col("_secs")
     d = config.time_defaults
     s = lambda c: F.col(c).cast("string")
     ref = F.col("referer")
     cols = {
-        "maindsrowid": meta["ZIP"]["mainDSrowID"],
+        "maindsrowid": meta["mainDSrowID"],
         "modeltype": _null_to_level(F.col("modelType")),
-        "rowid": meta["ZIP"]["rowID"],
+        "rowid": meta["rowID"],
         "camp": s("campaignid"),
         "adid": s("adid"),
         "dev": F.col("devicename"),
-        "li": exc["pdata"]["LI_NAME"],
+        "li": F.col("_li"),
         "ref": F.when(ref.isNull() | (ref == ""), F.lit(NULL_LEVEL)).otherwise(ref),
         "br": F.col("browser"),
         "os": F.col("os"),
@@ -109,11 +115,12 @@ def example_columns(df: DataFrame, config: JobConfig = JobConfig(), keep=()) ->
         "dayofweek": first["dayofweek"],
         "heading": first["heading"],
         "url": first["url"],
-        "hr": F.coalesce(parts["hr"], F.lit(d["hr"])).cast("string"),
-        "minute": F.coalesce(parts["minute"], F.lit(d["minute"])).cast("string"),
-        "day": F.coalesce(parts["day"], F.lit(d["day"])).cast("string"),
+        "hr": F.coalesce(time.hour_of(secs), F.lit(d["hr"])).cast("string"),
+        "minute": F.coalesce(time.minute_of(secs), F.lit(d["minute"])).cast("string"),
+        "day": F.coalesce(time.weekday_of(secs), F.lit(d["day"])).cast("string"),
         "click": F.col("click").cast("int"),
     }
+    df = parsed
     return df.select(*[cols[c].alias(c) for c in EXAMPLE_COLUMNS], *[F.col(k) for k in keep])
 
 

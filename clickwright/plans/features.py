@@ -10,7 +10,7 @@ from clickwright.config import FEATURES, JobConfig
 from clickwright.operators import encode, metrics, sampling
 from clickwright.plans.logs import examples
 from clickwright.plans.training import ClickModelRun
-from clickwright.session import scratch_path
+from clickwright.session import materialize, scratch_path
 from clickwright.sources import sinks
 
 
@@ -49,14 +49,18 @@ def field_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("field", "value", "count"))
 
 
+def _vocabulary(spark, tables_dir) -> DataFrame:
+    return encode.build_vocabulary(encode.field_level_counts(examples(spark, tables_dir)))
+
+
 def build_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The global token vocabulary over all example rows."""
-    return _run(spark, tables_dir).vocabulary.select(*encode.VOCABULARY_COLUMNS)
+    return _vocabulary(spark, tables_dir).select(*encode.VOCABULARY_COLUMNS)
 
 
 def vocabulary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of fields and tokens of the vocabulary."""
-    return encode.vocabulary_stats(_run(spark, tables_dir).vocabulary)
+    return encode.vocabulary_stats(_vocabulary(spark, tables_dir))
 
 
 def index_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,9 +117,9 @@ def segment_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vocabulary_file_lines(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """The vocabulary file's lines; the file is written to ``out_path``."""
-    run = _run(spark, tables_dir)
-    sinks.write_vocabulary(run.vocabulary, out_path or scratch_path(spark, "vocabulary"))
-    return sinks.vocabulary_lines(run.vocabulary)
+    vocab = materialize(_vocabulary(spark, tables_dir), "vocabulary")
+    sinks.write_vocabulary(vocab, out_path or scratch_path(spark, "vocabulary"))
+    return sinks.vocabulary_lines(vocab)
 
 
 def _field_rows(spark, tables_dir, carry):

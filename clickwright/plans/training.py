@@ -45,21 +45,26 @@ class ClickModelRun:
         return [*self.by, "segment"]
 
     @cached_property
-    def rows(self) -> DataFrame:
-        """Example rows after the negative removal, with ``segment``,
-        ``split`` and a pinned ``row_id``."""
+    def prepared(self) -> DataFrame:
+        """Example rows after the negative removal, with ``segment`` and
+        ``split``, pinned once in the checkpoint folder."""
         ex = self.examples
         if self.remove_negatives and self.config.negatives_to_remove > 0:
             ex = sampling.drop_negatives(ex, self.config.negatives_to_remove,
                                          salt=self.config.drop_salt, by=self.by,
                                          broadcast_rows=self.config.broadcast_rows)
         ex = sampling.with_split(ex, salt=self.config.split_salt, cut=self.config.train_cut)
-        ex = ex.withColumn("segment", F.col("maindsrowid"))
-        return encode.with_row_ids(ex)
+        return materialize(ex.withColumn("segment", F.col("maindsrowid")), "examples")
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """``prepared`` with a pinned ``row_id`` per example row, for the
+        jobs that explode examples into tokens and regroup them."""
+        return encode.with_row_ids(self.prepared)
 
     @cached_property
     def levels(self) -> DataFrame:
-        return encode.field_level_counts(self.rows, self.features, by=self.by)
+        return encode.field_level_counts(self.prepared, self.features, by=self.by)
 
     @cached_property
     def vocabulary(self) -> DataFrame:
@@ -86,7 +91,7 @@ class ClickModelRun:
     @cached_property
     def counts(self) -> DataFrame:
         """Six split/class counts and ``status`` per creative, null included."""
-        c = metrics.split_class_counts(self.rows, by=self.keys)
+        c = metrics.split_class_counts(self.prepared, by=self.keys)
         return materialize(metrics.segment_status(c))
 
     @cached_property
@@ -108,8 +113,8 @@ class ClickModelRun:
             train, blocks, keys=self.keys, run_keys=self.by, config=self.config)
 
     def _no_models(self) -> DataFrame:
-        spark = self.rows.sparkSession
-        key_fields = [self.rows.schema[k] for k in self.keys]
+        spark = self.prepared.sparkSession
+        key_fields = [self.prepared.schema[k] for k in self.keys]
         from pyspark.sql import types as T
         schema = T.StructType(key_fields + [
             T.StructField("intercept", T.DoubleType()),
@@ -141,6 +146,8 @@ class ClickModelRun:
     @cached_property
     def evaluation(self) -> DataFrame:
         """Confusion cells, ratios and ROC areas of each fitted creative."""
+        if self.n_trainable == 0:
+            return self._no_evaluation()
         scored = materialize(self.scored)
         test = scored.where(F.col("split") == "test")
         train = scored.where(F.col("split") == "train")
@@ -154,6 +161,14 @@ class ClickModelRun:
             out = out.withColumn(c, F.coalesce(F.col(c), F.lit(0).cast("long")))
         return out
 
+    def _no_evaluation(self) -> DataFrame:
+        longs = ("tp", "tn", "fp", "fn")
+        doubles = ("accuracy", "precision", "recall", "f1", "legacy_recall", "legacy_f1",
+                   "roc", "legacy_roc", "train_roc", "legacy_train_roc")
+        return self.trainable.select(
+            *self.keys, *[F.lit(None).cast("long").alias(c) for c in longs],
+            *[F.lit(None).cast("double").alias(c) for c in doubles])
+
     @cached_property
     def summary(self) -> DataFrame:
         """One row per creative (null included): status, the six counts and,
