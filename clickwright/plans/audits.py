@@ -102,43 +102,56 @@ def _segment_is_scalar(text) -> F.Column:
     return F.coalesce(ok, F.lit(False))
 
 
-def payload_problems(impressions_df: DataFrame) -> DataFrame:
-    """One row per (impression row, payload) whose payload is unusable, with
-    the first problem found: 'null', 'malformed', 'wrong_shape', 'empty'
-    (dsData '[]') or 'no_segment' (no text or number ZIP.mainDSrowID)."""
+def _with_payload_checks(impressions_df: DataFrame) -> DataFrame:
+    """Add ``_problem_<payload>`` columns: the first problem of each payload
+    or null.  Each payload's shape is found once per row, in its own
+    projection, and the problem rules read those columns."""
+    shapes = impressions_df.select(
+        "*",
+        payloads.json_kind("exconfig").alias("_k_exconfig"),
+        payloads.json_kind("dsMetaData_v2").alias("_k_dsMetaData_v2"),
+        _segment_is_scalar("dsMetaData_v2").alias("_seg_ok"),
+        payloads.json_kind("dsData").alias("_k_dsData"),
+        F.json_array_length("dsData").alias("_n_dsData"))
+
     def problem(name):
-        kind = payloads.json_kind(name)
+        kind = F.col(f"_k_{name}")
         p = (F.when(F.col(name).isNull(), "null")
              .when(kind == "malformed", "malformed"))
         if name == "dsData":
-            p = (p.when(~kind.isin("array", "object"), "wrong_shape")
-                 .when((kind == "array") & (F.json_array_length(F.col(name)) == 0), "empty"))
-        else:
-            p = p.when(kind != "object", "wrong_shape")
-            if name == "dsMetaData_v2":
-                p = p.when(~_segment_is_scalar(name), "no_segment")
-        return F.struct(F.lit(name).alias("payload"), p.alias("problem"))
-    items = F.array(*[problem(n) for n in ("exconfig", "dsMetaData_v2", "dsData")])
-    exploded = impressions_df.select(ID, "log_date", "log_hour", F.inline(items))
+            return (p.when(~kind.isin("array", "object"), "wrong_shape")
+                    .when((kind == "array") & (F.col("_n_dsData") == 0), "empty"))
+        p = p.when(kind != "object", "wrong_shape")
+        if name == "dsMetaData_v2":
+            p = p.when(~F.col("_seg_ok"), "no_segment")
+        return p
+
+    return shapes.select(*impressions_df.columns,
+                         *[problem(n).alias(f"_problem_{n}") for n in _PAYLOAD_ORDER])
+
+
+_PAYLOAD_ORDER = ("exconfig", "dsMetaData_v2", "dsData")
+
+
+def payload_problems(impressions_df: DataFrame) -> DataFrame:
+    """One row per (impression row, payload) whose payload is unusable, with
+    the first problem found: 'null', 'malformed', 'wrong_shape', 'empty'
+    (dsData '[]') or 'no_segment' (no text or number ZIP.mainDSrowID)."""
+    checked = _with_payload_checks(impressions_df)
+    items = F.array(*[F.struct(F.lit(n).alias("payload"), F.col(f"_problem_{n}").alias("problem"))
+                      for n in _PAYLOAD_ORDER])
+    exploded = checked.select(ID, "log_date", "log_hour", F.inline(items))
     return exploded.where(F.col("problem").isNotNull())
 
 
 def quarantine(impressions_df: DataFrame):
     """Split impressions into (clean rows unchanged, problem rows)."""
-    problems = payload_problems(impressions_df)
-    bad = F.lit(False)
-    clean = impressions_df
-    for name in ("exconfig", "dsMetaData_v2", "dsData"):
-        kind = payloads.json_kind(name)
-        ok = F.col(name).isNotNull() & (kind != "malformed")
-        if name == "dsData":
-            ok = ok & kind.isin("array", "object") & ~((kind == "array") & (F.json_array_length(F.col(name)) == 0))
-        else:
-            ok = ok & (kind == "object")
-            if name == "dsMetaData_v2":
-                ok = ok & _segment_is_scalar(name)
-        bad = bad | ~F.coalesce(ok, F.lit(False))
-    return clean.where(~bad), problems
+    checked = _with_payload_checks(impressions_df)
+    clean_cond = F.lit(True)
+    for n in _PAYLOAD_ORDER:
+        clean_cond = clean_cond & F.col(f"_problem_{n}").isNull()
+    clean = checked.where(clean_cond).select(*impressions_df.columns)
+    return clean, payload_problems(impressions_df)
 
 
 def payload_quarantine(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:

@@ -102,19 +102,25 @@ def roc_auc_from_published_weights(spark: SparkSession, tables_dir: str) -> Data
     """Per creative, the ROC area of published-model probabilities and of
     their 0/1 predictions."""
     scored = materialize(score_with_published_weights(spark, tables_dir))
-    auc = metrics.roc_auc(scored, ["segment"], "probability", out="auc")
-    legacy = metrics.roc_auc(scored, ["segment"], "prediction", out="legacy_auc").select("segment", "legacy_auc")
-    return auc.join(legacy, "segment").select("segment", "positives", "negatives", "auc", "legacy_auc")
+    counts = metrics.class_counts(scored, by=["segment"]).select(
+        "segment", F.col("clicks").alias("positives"), F.col("non_click").alias("negatives"))
+    return counts.join(_areas(scored), "segment").select(
+        "segment", "positives", "negatives", "auc", "legacy_auc")
+
+
+def _areas(scored: DataFrame) -> DataFrame:
+    """ROC areas of probabilities and of 0/1 predictions, in one pass."""
+    every = F.lit(True)
+    return metrics.roc_areas(scored, ["segment"], {"auc": (every, "probability"),
+                                                   "legacy_auc": (every, "prediction")})
 
 
 def segment_summary_from_published_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One evaluation row per creative for the published models."""
     scored = materialize(score_with_published_weights(spark, tables_dir))
     conf = _metric_columns(metrics.confusion(scored, by=["segment"]))
-    auc = metrics.roc_auc(scored, ["segment"], "probability", out="auc").select("segment", "auc")
-    legacy = metrics.roc_auc(scored, ["segment"], "prediction", out="legacy_auc").select("segment", "legacy_auc")
     ids = scored.select("segment", "model_id").distinct()
-    out = conf.join(ids, "segment").join(auc, "segment").join(legacy, "segment")
+    out = conf.join(ids, "segment").join(_areas(scored), "segment")
     return out.select("segment", "model_id", "rows", (F.col("tp") + F.col("fn")).alias("clicks"),
                       "tp", "tn", "fp", "fn", "accuracy", "precision", "recall", "f1",
                       "auc", "legacy_auc")
