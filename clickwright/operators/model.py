@@ -95,27 +95,38 @@ def fit_segment_models(train_rows: DataFrame, blocks: DataFrame, keys=("segment"
         # small creatives run as few tasks, large ones spread over many.
         parts = max(1, min(config.fit_max_partitions, -(-rows_of[mk] // config.fit_rows_per_partition)))
         m = _lr(config).fit(data.repartition(parts) if parts > 1 else data.coalesce(1))
-        return (*mk, float(m.intercept), [float(x) for x in m.coefficients.toArray()],
+        coef = m.coefficients.toArray()
+        nz = coef.nonzero()[0]
+        # Only non-zero weights return; an active token without one has 0.
+        return (*mk, float(m.intercept), [int(i) for i in nz], [float(coef[i]) for i in nz],
                 int(m.summary.totalIterations))
 
     workers = max(1, min(config.fit_parallelism, len(model_keys)))
     with ThreadPoolExecutor(max_workers=workers) as pool:
         results = list(pool.map(fit, model_keys))
-    out_schema = T.StructType(
-        [schema[k] for k in keys]
-        + [T.StructField("intercept", T.DoubleType()),
-           T.StructField("coefficients", T.ArrayType(T.DoubleType())),
-           T.StructField("iterations", T.IntegerType())])
-    return spark.createDataFrame(results, out_schema)
+    return spark.createDataFrame(results, coefficient_schema([schema[k] for k in keys]))
+
+
+def coefficient_schema(key_fields) -> T.StructType:
+    """One row per model: keys, intercept, the indices and values of its
+    non-zero weights, and the optimiser's iteration count."""
+    return T.StructType(list(key_fields) + [
+        T.StructField("intercept", T.DoubleType()),
+        T.StructField("nonzero_index", T.ArrayType(T.IntegerType())),
+        T.StructField("nonzero_weight", T.ArrayType(T.DoubleType())),
+        T.StructField("iterations", T.IntegerType())])
 
 
 def model_weights(coefs: DataFrame, active: DataFrame, keys=("segment",)) -> DataFrame:
     """Weight rows of each model: 'bias' (null index) and every active token
     with its coefficient, zero weights kept: ``keys, token, index, weight``."""
     keys = list(keys)
-    tok = (active.join(coefs, on=keys, how="inner")
+    nonzero = coefs.select(*keys, F.inline(F.arrays_zip(
+        F.col("nonzero_index").alias("index"), F.col("nonzero_weight").alias("w"))))
+    tok = (active.join(coefs.select(*keys), on=keys, how="left_semi")
+           .join(nonzero, on=[*keys, "index"], how="left")
            .select(*keys, "token", F.col("index").cast("int"),
-                   F.element_at("coefficients", F.col("index") + 1).alias("weight")))
+                   F.coalesce(F.col("w"), F.lit(0.0)).alias("weight")))
     bias = coefs.select(*keys, F.lit("bias").alias("token"),
                         F.lit(None).cast("int").alias("index"),
                         F.col("intercept").alias("weight"))

@@ -17,8 +17,13 @@ def filter_in(df: DataFrame, col: str, values) -> DataFrame:
 
 
 def require_not_null(df: DataFrame, cols) -> DataFrame:
-    """Rows where every column of ``cols`` is non-null (empty text passes)."""
-    return df.dropna(subset=list(cols))
+    """Rows where every column of ``cols`` is non-null (empty text passes).
+
+    Written as IsNotNull predicates, which reach the parquet scan."""
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return df.where(cond)
 
 
 def _keys(key):

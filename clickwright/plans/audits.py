@@ -169,11 +169,19 @@ def repeated_impressions(spark: SparkSession, tables_dir: str) -> DataFrame:
     imp = impressions(spark, tables_dir)
     cols = [c for c in imp.columns]
     content = [c for c in cols if c not in ("log_date", "log_hour")]
-    agg = imp.groupBy(ID).agg(
+
+    def row_hash(cs):
+        # Two independent 64-bit hashes: distinct counts shuffle 16 bytes
+        # per row instead of the row, with negligible collision odds.
+        return F.struct(F.xxhash64(*cs), F.hash(*cs), F.xxhash64(F.lit("salt"), *cs))
+
+    hashed = imp.select(ID, row_hash(cols).alias("_row"), row_hash(content).alias("_content"),
+                        F.struct("log_date", "log_hour").alias("_hour"))
+    agg = hashed.groupBy(ID).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(F.struct(*cols)).alias("distinct_rows"),
-        F.count_distinct(F.struct("log_date", "log_hour")).alias("log_hours"),
-        F.count_distinct(F.struct(*content)).alias("_contents"))
+        F.count_distinct("_row").alias("distinct_rows"),
+        F.count_distinct("_hour").alias("log_hours"),
+        F.count_distinct("_content").alias("_contents"))
     return (agg.where(F.col("rows") >= 2)
             .withColumn("same_content", F.col("_contents") == 1).drop("_contents"))
 

@@ -115,12 +115,7 @@ class ClickModelRun:
     def _no_models(self) -> DataFrame:
         spark = self.prepared.sparkSession
         key_fields = [self.prepared.schema[k] for k in self.keys]
-        from pyspark.sql import types as T
-        schema = T.StructType(key_fields + [
-            T.StructField("intercept", T.DoubleType()),
-            T.StructField("coefficients", T.ArrayType(T.DoubleType())),
-            T.StructField("iterations", T.IntegerType())])
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], model.coefficient_schema(key_fields))
 
     @cached_property
     def active_tokens(self) -> DataFrame:
@@ -141,7 +136,7 @@ class ClickModelRun:
         return model.score_tokens(
             self.tokens, self.weights, keys=self.keys,
             carry=("split", "click", "adrequestid"), threshold=self.config.threshold,
-            weight_rows=None, broadcast_rows=self.config.broadcast_rows)
+            weight_rows=self.weights.count(), broadcast_rows=self.config.broadcast_rows)
 
     @cached_property
     def evaluation(self) -> DataFrame:

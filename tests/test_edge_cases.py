@@ -104,3 +104,15 @@ def test_escape_keeps_one_value_per_line(spark):
     # Made-up token text holding a tab, a newline and a backslash.
     df = spark.createDataFrame([("a\tb\nc\\d\re",)], "t string")
     assert df.select(escape_text("t")).collect()[0][0] == "a\\tb\\nc\\\\d\\re"
+
+
+@pytest.mark.parametrize("n", [10, 900, 1500])
+def test_sample_equals_full_ranking(spark, n):
+    df = spark.range(2000).select(F.concat(F.lit("id"), F.col("id").cast("string")).alias("adrequestid"),
+                                  (F.col("id") % 2).alias("g"), F.lit(0).alias("click"))
+    got = sorted(map(tuple, sampling.sample_keys(df, "adrequestid", n, "drop:42:", by=["g"]).collect()))
+    full = (df.select("g", "adrequestid", F.md5(F.concat(F.lit("drop:42:"), "adrequestid")).alias("h"))
+            .toPandas().sort_values(["g", "h", "adrequestid"]))
+    full["rank"] = full.groupby("g").cumcount() + 1
+    want = sorted(map(tuple, full[full["rank"] <= n][["g", "adrequestid", "rank"]].itertuples(index=False)))
+    assert got == want
