@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 
 from clickwright.session import materialize
 
+# Inputs with at most this many rows (counted first) are ranked with a plain
+# window; only larger ones take the distributed path.
+SMALL_ROWS = 1_000_000
+
 _PID = "_range_part"
 _LOCAL = "_local_total"
 _OFFSET = "_earlier_total"
@@ -26,13 +30,23 @@ def _as_col(c) -> Column:
 
 
 def running_total(df: DataFrame, order, value, out: str, by=(),
-                  num_partitions: int | None = None) -> DataFrame:
+                  num_partitions: int | None = None,
+                  small_rows: int | None = SMALL_ROWS) -> DataFrame:
     """Add ``out``: the inclusive running sum of ``value`` within each group
     of ``by``, in the order of ``order`` (which must be unique per row within
-    a group for a deterministic result)."""
+    a group for a deterministic result).
+
+    When a count shows the input has at most ``small_rows`` rows, a plain
+    window does the work (every group is then provably small); pass
+    ``small_rows=None`` to always take the distributed path.
+    """
     by = list(by)
     order = [_as_col(c) for c in order]
     value = _as_col(value)
+    if small_rows is not None and df.count() <= small_rows:
+        w = (Window.partitionBy(*by).orderBy(*order)
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return df.withColumn(out, F.sum(value).over(w))
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = (df.withColumn("_value", value)
              .repartitionByRange(n, *[F.col(b) for b in by], *order)
@@ -59,8 +73,10 @@ def running_total(df: DataFrame, order, value, out: str, by=(),
 
 
 def dense_index(df: DataFrame, order, out: str, by=(), start: int = 0,
-                num_partitions: int | None = None) -> DataFrame:
+                num_partitions: int | None = None,
+                small_rows: int | None = SMALL_ROWS) -> DataFrame:
     """Number the rows of each ``by`` group ``start, start+1, ...`` in the
-    order of ``order`` (unique per row), without sorting a group in one task."""
-    ranked = running_total(df, order, F.lit(1), "_rank", by, num_partitions)
+    order of ``order`` (unique per row), without sorting a large group in
+    one task."""
+    ranked = running_total(df, order, F.lit(1), "_rank", by, num_partitions, small_rows)
     return ranked.withColumn(out, (F.col("_rank") - 1 + start).cast("long")).drop("_rank")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clickwright.config import JobConfig
 from clickwright.functions.text import in_training, salted_md5
-from clickwright.operators.ranking import dense_index
+from clickwright.operators.ranking import SMALL_ROWS, dense_index
 from clickwright.session import materialize
 
 
@@ -22,7 +22,7 @@ _PREFIX_RANGE = 16 ** _PREFIX_DIGITS
 
 
 def sample_keys(df: DataFrame, key: str, n: int, salt: str, label: str = "click",
-                by=()) -> DataFrame:
+                by=(), small_rows: int | None = SMALL_ROWS) -> DataFrame:
     """Choose up to ``n`` distinct non-null negative keys per ``by`` group.
 
     Candidates are the keys of rows with ``label`` 0, ordered by
@@ -33,7 +33,8 @@ def sample_keys(df: DataFrame, key: str, n: int, salt: str, label: str = "click"
     about ``n / N`` of the hash range.  Only candidates below a generous cut
     are ranked (a distributed sort of about ``1.1 n`` rows instead of all
     ``N``); a group whose cut kept fewer than ``n`` is ranked in full, so the
-    result is always exact.
+    result is always exact.  At most ``small_rows`` candidates in all are
+    ranked directly.
     """
     by = list(by)
     groups = by or ["_all"]
@@ -45,7 +46,10 @@ def sample_keys(df: DataFrame, key: str, n: int, salt: str, label: str = "click"
         .withColumn("_u", F.conv(F.substring("_h", 1, _PREFIX_DIGITS), 16, 10).cast("decimal(20,0)")),
         "negative-candidates")
     # One row per group: a proven small table, broadcast below.
-    sizes = cands.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = cands.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n")).cache()
+    if small_rows is not None and (sizes.agg(F.sum("_n")).first()[0] or 0) <= small_rows:
+        ranked = dense_index(cands, ["_h", key], "rank", by=groups, start=1)
+        return ranked.where(F.col("rank") <= F.lit(n)).select(*by, key, "rank")
     frac = F.least(F.lit(1.0), (F.lit(float(n)) * 1.1 + 1000.0) / F.col("_n"))
     cuts = materialize(sizes.withColumn(
         "_cut", F.floor(frac * F.lit(float(_PREFIX_RANGE))).cast("decimal(20,0)")), "negative-cuts")
@@ -60,7 +64,7 @@ def sample_keys(df: DataFrame, key: str, n: int, salt: str, label: str = "click"
         # The cut kept too few for some group: rank that group in full.
         sub = (sub.join(F.broadcast(short), on=groups, how="left_anti")
                .unionByName(cands.join(F.broadcast(short), on=groups, how="left_semi")))
-    ranked = dense_index(sub, ["_h", key], "rank", by=groups, start=1)
+    ranked = dense_index(sub, ["_h", key], "rank", by=groups, start=1, small_rows=small_rows)
     return ranked.where(F.col("rank") <= F.lit(n)).select(*by, key, "rank")
 
 

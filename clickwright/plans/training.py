@@ -13,6 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickwright.config import FEATURES, JobConfig
 from clickwright.operators import encode, metrics, model, sampling
@@ -68,7 +69,9 @@ class ClickModelRun:
 
     @cached_property
     def vocabulary(self) -> DataFrame:
-        return materialize(encode.build_vocabulary(self.levels, by=self.by))
+        # Deterministic once the ranking is pinned, so a cache (recomputed
+        # the same way after a lost executor) is enough.
+        return encode.build_vocabulary(self.levels, by=self.by).cache()
 
     @cached_property
     def vocabulary_rows(self) -> int:
@@ -92,7 +95,7 @@ class ClickModelRun:
     def counts(self) -> DataFrame:
         """Six split/class counts and ``status`` per creative, null included."""
         c = metrics.split_class_counts(self.prepared, by=self.keys)
-        return materialize(metrics.segment_status(c))
+        return metrics.segment_status(c).cache()
 
     @cached_property
     def trainable(self) -> DataFrame:
@@ -125,9 +128,15 @@ class ClickModelRun:
     @cached_property
     def weights(self) -> DataFrame:
         """``by, segment, token, index, weight`` of every fitted model."""
+        if self.n_trainable == 0:
+            spark = self.prepared.sparkSession
+            return spark.createDataFrame([], T.StructType(
+                [self.prepared.schema[k] for k in self.keys]
+                + [T.StructField("token", T.StringType()), T.StructField("index", T.IntegerType()),
+                   T.StructField("weight", T.DoubleType())]))
         active = self.active_tokens.join(F.broadcast(self.trainable), on=self.keys,
                                          how="left_semi")
-        return materialize(model.model_weights(self.coefficients, active, keys=self.keys))
+        return materialize(model.model_weights(self.coefficients, active, keys=self.keys), "weights")
 
     @cached_property
     def scored(self) -> DataFrame:

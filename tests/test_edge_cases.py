@@ -106,11 +106,12 @@ def test_escape_keeps_one_value_per_line(spark):
     assert df.select(escape_text("t")).collect()[0][0] == "a\\tb\\nc\\\\d\\re"
 
 
-@pytest.mark.parametrize("n", [10, 900, 1500])
-def test_sample_equals_full_ranking(spark, n):
+@pytest.mark.parametrize("n,small", [(10, None), (900, None), (1500, None), (900, 10**6)])
+def test_sample_equals_full_ranking(spark, n, small):
     df = spark.range(2000).select(F.concat(F.lit("id"), F.col("id").cast("string")).alias("adrequestid"),
                                   (F.col("id") % 2).alias("g"), F.lit(0).alias("click"))
-    got = sorted(map(tuple, sampling.sample_keys(df, "adrequestid", n, "drop:42:", by=["g"]).collect()))
+    got = sorted(map(tuple, sampling.sample_keys(df, "adrequestid", n, "drop:42:", by=["g"],
+                                                 small_rows=small).collect()))
     full = (df.select("g", "adrequestid", F.md5(F.concat(F.lit("drop:42:"), "adrequestid")).alias("h"))
             .toPandas().sort_values(["g", "h", "adrequestid"]))
     full["rank"] = full.groupby("g").cumcount() + 1
