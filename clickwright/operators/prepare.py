@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwright.config import EXAMPLE_COLUMNS, JobConfig, NULL_LEVEL
+from clickwright.config import EXAMPLE_COLUMNS, NULL_LEVEL, RENAMES, JobConfig
 from clickwright.functions import payloads, time
 
 PAYLOADS = ("exconfig", "dsData", "dsMetaData_v2")
@@ -69,8 +69,55 @@ def attach_outcomes_fanout(events: DataFrame, clicks: DataFrame,
             .drop("_ck"))
 
 
-def _null_to_level(c):
-    return F.coalesce(c, F.lit(NULL_LEVEL))
+def project_paths(df: DataFrame, paths: dict) -> DataFrame:
+    """Select ``name: column`` pairs (a column name, a nested path such as
+    ``'_meta.rowID'`` or a Column), in the order given."""
+    return df.select(*[(F.col(c) if isinstance(c, str) else c).alias(name)
+                       for name, c in paths.items()])
+
+
+def rename_columns(df: DataFrame, mapping: dict) -> DataFrame:
+    """Rename columns by ``mapping``; order and unmapped columns are kept."""
+    if not isinstance(mapping, dict):
+        raise ValueError("mapping must be a dict of old name to new name")
+    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
+
+
+def cast_to_string(df: DataFrame, exclude=()) -> DataFrame:
+    """Every column but ``exclude`` as text (numbers in decimal)."""
+    return df.select(*[F.col(c) if c in exclude or t == "string" else F.col(c).cast("string").alias(c)
+                       for c, t in df.dtypes])
+
+
+def fill_strings(df: DataFrame, cols, value: str = NULL_LEVEL) -> DataFrame:
+    """Replace nulls in ``cols`` by ``value``, whatever the column type."""
+    return df.withColumns({c: F.coalesce(F.col(c).cast("string"), F.lit(value)) for c in cols})
+
+
+def blank_to_sentinel(df: DataFrame, cols, value: str = NULL_LEVEL) -> DataFrame:
+    """Replace the empty text in ``cols`` by ``value`` (no trimming)."""
+    return df.withColumns({c: F.when(F.col(c) == "", F.lit(value)).otherwise(F.col(c)) for c in cols})
+
+
+def fill_numbers(df: DataFrame, defaults: dict) -> DataFrame:
+    """Replace nulls by per-column defaults (``{'hr': 21, ...}``)."""
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
+
+
+# Columns read from a labelled impression, under their log and payload names.
+def _source_paths(secs) -> dict:
+    return {
+        "mainDSrowID": "_meta.mainDSrowID", "modelType": "modelType", "rowID": "_meta.rowID",
+        "campaignid": "campaignid", "adid": "adid", "devicename": "devicename",
+        "LI_NAME": "_li", "referer": "referer", "browser": "browser", "os": "os",
+        "zipcode": "zipcode", "city": "city", "region": "region",
+        "createdtime": "createdtime", "advertiserid": "advertiserid",
+        "adformatId": "adformatId", "contentHash": "contentHash", "zoneid": "zoneid",
+        "adrequestid": "adrequestid", "html": "_first.html", "adSize": "_first.adSize",
+        "dayofweek": "_first.dayofweek", "heading": "_first.heading", "url": "_first.url",
+        "hour": time.hour_of(secs), "minute": time.minute_of(secs), "day": time.weekday_of(secs),
+        "click": F.col("click").cast("int"),
+    }
 
 
 def example_columns(df: DataFrame, config: JobConfig = JobConfig(), keep=()) -> DataFrame:
@@ -79,7 +126,8 @@ def example_columns(df: DataFrame, config: JobConfig = JobConfig(), keep=()) ->
     Features are text; numbers become decimal text.  modeltype, zip, city and
     reg read null as 'null', ref reads null or '' as 'null', and the local
     hour, minute and weekday fall back to fixed defaults.  Other nulls stay
-    null.  Text is never trimmed or case-folded.
+    null.  Text is never trimmed or case-folded.  The steps are separate
+    operators; the optimiser runs them as one projection.
     """
     # Each payload is parsed once into a struct column; the leaves are then
     # read from it (the optimiser keeps the two projections apart rather
@@ -91,42 +139,15 @@ def example_columns(df: DataFrame, config: JobConfig = JobConfig(), keep=()) ->
         payloads.first_element(payloads.parse_creative_rows(
             "dsData", payloads.CREATIVE_FEATURE_LEAVES)).alias("_first"),
         time.epoch_seconds(time.local_epoch_millis("createdtime", time.lenient_int("tzo"))).alias("_secs"))
-    meta, first, secs = F.col("_meta"), F.col("_first"), F.col("_secs")
-    d = config.time_defaults
-    s = lambda c: F.col(c).cast("string")
-    ref = F.col("referer")
-    cols = {
-        "maindsrowid": meta["mainDSrowID"],
-        "modeltype": _null_to_level(F.col("modelType")),
-        "rowid": meta["rowID"],
-        "camp": s("campaignid"),
-        "adid": s("adid"),
-        "dev": F.col("devicename"),
-        "li": F.col("_li"),
-        "ref": F.when(ref.isNull() | (ref == ""), F.lit(NULL_LEVEL)).otherwise(ref),
-        "br": F.col("browser"),
-        "os": F.col("os"),
-        "zip": _null_to_level(F.col("zipcode")),
-        "city": _null_to_level(F.col("city")),
-        "reg": _null_to_level(F.col("region")),
-        "createdtime": s("createdtime"),
-        "adv": s("advertiserid"),
-        "adf": s("adformatId"),
-        "content": F.col("contentHash"),
-        "zid": s("zoneid"),
-        "adrequestid": F.col("adrequestid"),
-        "html": first["html"],
-        "adSize": first["adSize"],
-        "dayofweek": first["dayofweek"],
-        "heading": first["heading"],
-        "url": first["url"],
-        "hr": F.coalesce(time.hour_of(secs), F.lit(d["hr"])).cast("string"),
-        "minute": F.coalesce(time.minute_of(secs), F.lit(d["minute"])).cast("string"),
-        "day": F.coalesce(time.weekday_of(secs), F.lit(d["day"])).cast("string"),
-        "click": F.col("click").cast("int"),
-    }
-    df = parsed
-    return df.select(*[cols[c].alias(c) for c in EXAMPLE_COLUMNS], *[F.col(k) for k in keep])
+    paths = _source_paths(F.col("_secs"))
+    paths.update({k: k for k in keep})
+    ex = project_paths(parsed, paths)
+    ex = rename_columns(ex, RENAMES)
+    ex = fill_strings(ex, ("modeltype", "ref", "zip", "city", "reg"))
+    ex = blank_to_sentinel(ex, ("ref",))
+    ex = fill_numbers(ex, config.time_defaults)
+    ex = cast_to_string(ex, exclude=("click", *keep))
+    return ex.select(*EXAMPLE_COLUMNS, *keep)
 
 
 def labelled_examples(impressions: DataFrame, clicks: DataFrame,

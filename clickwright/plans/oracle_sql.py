@@ -402,6 +402,25 @@ p AS (
          WHEN kd = 'ARRAY' AND json_array_length(dsData) = 0 THEN 'empty' END FROM k)
 SELECT * FROM p WHERE problem IS NOT NULL"""
 
+PUBLISHED_MODEL_CALIBRATION = f"""WITH {_SCORED}
+SELECT segment, model_id, CAST(least(floor(probability * 10), 9) AS INTEGER) AS bucket, count(*) AS rows,
+  avg(probability) AS mean_probability, CAST(sum(click) AS BIGINT) AS clicks,
+  sum(click) / count(*) AS click_rate FROM scored GROUP BY ALL"""
+
+PUBLISHED_WEIGHT_DRIFT = """WITH w AS (SELECT DISTINCT ON (model_id, token) * FROM model_weights),
+runs AS (SELECT segment, model_id, max(trained_at) AS t FROM w GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY segment ORDER BY t DESC, model_id DESC) AS rk FROM runs),
+two AS (SELECT * FROM ranked WHERE rk <= 2 AND segment IN
+  (SELECT segment FROM ranked GROUP BY segment HAVING count(*) >= 2)),
+tagged AS (SELECT w.segment, w.token, w.weight, two.rk FROM w JOIN two USING (segment, model_id)),
+ids AS (SELECT segment, max(CASE WHEN rk = 1 THEN model_id END) AS latest_model_id,
+  max(CASE WHEN rk = 2 THEN model_id END) AS previous_model_id FROM two GROUP BY segment)
+SELECT t.segment, t.token, latest_model_id, previous_model_id,
+  max(CASE WHEN rk = 1 THEN weight END) AS latest_weight,
+  max(CASE WHEN rk = 2 THEN weight END) AS previous_weight,
+  max(CASE WHEN rk = 1 THEN weight END) - max(CASE WHEN rk = 2 THEN weight END) AS delta
+FROM tagged t JOIN ids USING (segment) GROUP BY t.segment, t.token, latest_model_id, previous_model_id"""
+
 ORACLE_SQL = {
     "labelled_examples": LABELLED_EXAMPLES,
     "impressions_for_log_day": IMPRESSIONS_FOR_LOG_DAY,
@@ -439,6 +458,8 @@ ORACLE_SQL = {
     "roc_auc_from_published_weights": ROC_AUC_FROM_PUBLISHED_WEIGHTS,
     "segment_summary_from_published_weights": SEGMENT_SUMMARY_FROM_PUBLISHED_WEIGHTS,
     "split_model_tokens": SPLIT_MODEL_TOKENS,
+    "published_model_calibration": PUBLISHED_MODEL_CALIBRATION,
+    "published_weight_drift": PUBLISHED_WEIGHT_DRIFT,
     "creative_click_counts": CREATIVE_CLICK_COUNTS,
     "orphan_clicks": ORPHAN_CLICKS,
     "double_click_counts": DOUBLE_CLICK_COUNTS,

@@ -162,3 +162,42 @@ def split_model_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     known = F.coalesce(F.col("field").isin(list(FEATURES)), F.lit(False))
     return out.withColumn("known", known).select(
         "model_id", "segment", "token", "is_bias", "field", "value", "known", "weight")
+
+
+def published_model_calibration(spark: SparkSession, tables_dir: str, buckets: int = 10) -> DataFrame:
+    """Per creative and probability bucket (tenths by default) of the current
+    published models: rows, mean predicted probability, clicks and observed
+    click rate.  A calibrated model has mean probability close to the
+    observed rate in every bucket; negative removal before training shows up
+    as probabilities above the observed rates."""
+    scored = score_with_published_weights(spark, tables_dir)
+    bucket = F.least(F.floor(F.col("probability") * buckets), F.lit(buckets - 1)).cast("int")
+    agg = scored.groupBy("segment", "model_id", bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("probability").alias("mean_probability"),
+        F.sum("click").cast("long").alias("clicks"))
+    return agg.withColumn("click_rate", metrics.ratio(F.col("clicks"), F.col("rows")))
+
+
+def published_weight_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per creative with at least two published runs, the weight of every
+    token in its latest and previous run (null where a run lacks the token)
+    and the change between them, to spot unstable tokens."""
+    w = published_weights(spark, tables_dir).dropDuplicates(["model_id", "token"])
+    runs = w.groupBy("segment", "model_id").agg(F.max("trained_at").alias("trained_at"))
+    ranked = dense_index(runs, [F.col("trained_at").desc(), F.col("model_id").desc()], "run_rank",
+                         by=["segment"], start=1)
+    two = ranked.where(F.col("run_rank") <= 2)
+    multi = two.groupBy("segment").agg(F.count(F.lit(1)).alias("_runs")).where(F.col("_runs") == 2)
+    two = two.join(multi.select("segment"), "segment", "left_semi")
+    tagged = w.join(two.select("segment", "model_id", "run_rank"), ["segment", "model_id"])
+    wide = tagged.groupBy("segment", "token").agg(
+        F.max(F.when(F.col("run_rank") == 1, F.col("weight"))).alias("latest_weight"),
+        F.max(F.when(F.col("run_rank") == 2, F.col("weight"))).alias("previous_weight"))
+    ids = two.groupBy("segment").agg(
+        F.max(F.when(F.col("run_rank") == 1, F.col("model_id"))).alias("latest_model_id"),
+        F.max(F.when(F.col("run_rank") == 2, F.col("model_id"))).alias("previous_model_id"))
+    return (wide.join(ids, "segment")
+            .withColumn("delta", F.col("latest_weight") - F.col("previous_weight"))
+            .select("segment", "token", "latest_model_id", "previous_model_id",
+                    "latest_weight", "previous_weight", "delta"))
