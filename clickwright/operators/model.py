@@ -11,6 +11,7 @@ else stays in DataFrames.
 
 from __future__ import annotations
 
+import bisect
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import LogisticRegression
@@ -97,9 +98,14 @@ def fit_segment_models(train_rows: DataFrame, blocks: DataFrame, keys=("segment"
         m = _lr(config).fit(data.repartition(parts) if parts > 1 else data.coalesce(1))
         coef = m.coefficients.toArray()
         nz = coef.nonzero()[0]
+        starts = [0]
+        for size in sizes:
+            starts.append(starts[-1] + size)
+        field_of = [int(bisect.bisect_right(starts, int(p)) - 1) for p in nz]
         # Only non-zero weights return; an active token without one has 0.
-        return (*mk, float(m.intercept), [int(i) for i in nz], [float(coef[i]) for i in nz],
-                int(m.summary.totalIterations))
+        return (*mk, float(m.intercept), field_of,
+                [int(p) - starts[f] for p, f in zip(nz, field_of)],
+                [float(coef[p]) for p in nz], int(m.summary.totalIterations))
 
     workers = max(1, min(config.fit_parallelism, len(model_keys)))
     with ThreadPoolExecutor(max_workers=workers) as pool:
@@ -108,23 +114,28 @@ def fit_segment_models(train_rows: DataFrame, blocks: DataFrame, keys=("segment"
 
 
 def coefficient_schema(key_fields) -> T.StructType:
-    """One row per model: keys, intercept, the indices and values of its
-    non-zero weights, and the optimiser's iteration count."""
+    """One row per model: keys, intercept, its non-zero weights as parallel
+    arrays of field position, block position and value, and the optimiser's
+    iteration count."""
     return T.StructType(list(key_fields) + [
         T.StructField("intercept", T.DoubleType()),
-        T.StructField("nonzero_index", T.ArrayType(T.IntegerType())),
+        T.StructField("nonzero_field", T.ArrayType(T.IntegerType())),
+        T.StructField("nonzero_local", T.ArrayType(T.IntegerType())),
         T.StructField("nonzero_weight", T.ArrayType(T.DoubleType())),
         T.StructField("iterations", T.IntegerType())])
 
 
-def model_weights(coefs: DataFrame, active: DataFrame, keys=("segment",)) -> DataFrame:
+def model_weights(coefs: DataFrame, positions: DataFrame, keys=("segment",)) -> DataFrame:
     """Weight rows of each model: 'bias' (null index) and every active token
-    with its coefficient, zero weights kept: ``keys, token, index, weight``."""
+    with its coefficient, zero weights kept: ``keys, token, index, weight``.
+    ``positions`` maps each model's tokens (``field_pos, local``) to their
+    vocabulary ``index`` and ``token``."""
     keys = list(keys)
     nonzero = coefs.select(*keys, F.inline(F.arrays_zip(
-        F.col("nonzero_index").alias("index"), F.col("nonzero_weight").alias("w"))))
-    tok = (active.join(coefs.select(*keys), on=keys, how="left_semi")
-           .join(nonzero, on=[*keys, "index"], how="left")
+        F.col("nonzero_field").alias("field_pos"), F.col("nonzero_local").alias("local"),
+        F.col("nonzero_weight").alias("w"))))
+    tok = (positions.join(coefs.select(*keys), on=keys, how="left_semi")
+           .join(nonzero, on=[*keys, "field_pos", "local"], how="left")
            .select(*keys, "token", F.col("index").cast("int"),
                    F.coalesce(F.col("w"), F.lit(0.0)).alias("weight")))
     bias = coefs.select(*keys, F.lit("bias").alias("token"),

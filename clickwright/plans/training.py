@@ -47,21 +47,21 @@ class ClickModelRun:
 
     @cached_property
     def prepared(self) -> DataFrame:
-        """Example rows after the negative removal, with ``segment`` and
-        ``split``, pinned once in the checkpoint folder."""
+        """Example rows after the negative removal, with ``segment``,
+        ``split`` and a ``row_id`` of their own, pinned once in the
+        checkpoint folder (request ids repeat, so jobs that explode examples
+        into tokens and regroup them need the row id)."""
         ex = self.examples
         if self.remove_negatives and self.config.negatives_to_remove > 0:
             ex = sampling.drop_negatives(ex, self.config.negatives_to_remove,
                                          salt=self.config.drop_salt, by=self.by,
                                          broadcast_rows=self.config.broadcast_rows)
         ex = sampling.with_split(ex, salt=self.config.split_salt, cut=self.config.train_cut)
-        return materialize(ex.withColumn("segment", F.col("maindsrowid")), "examples")
+        return encode.with_row_ids(ex.withColumn("segment", F.col("maindsrowid")))
 
-    @cached_property
+    @property
     def rows(self) -> DataFrame:
-        """``prepared`` with a pinned ``row_id`` per example row, for the
-        jobs that explode examples into tokens and regroup them."""
-        return encode.with_row_ids(self.prepared)
+        return self.prepared
 
     @cached_property
     def levels(self) -> DataFrame:
@@ -105,15 +105,27 @@ class ClickModelRun:
     def n_trainable(self) -> int:
         return self.trainable.count()
 
+    @cached_property
+    def positions(self) -> DataFrame:
+        """Per fitted creative, its training tokens renumbered within each
+        field block (``local``); its model vector has one position each."""
+        active = self.active_tokens.join(F.broadcast(self.trainable), on=self.keys, how="left_semi")
+        return encode.model_positions(active, keys=self.keys).cache()
+
     @cached_property
     def coefficients(self) -> DataFrame:
-        train = (self.indexed.where(F.col("split") == "train")
-                 .join(F.broadcast(self.trainable), on=self.keys, how="left_semi"))
-        blocks = encode.field_blocks(self.vocabulary, by=self.by)
         if self.n_trainable == 0:
             return self._no_models()
-        return model.fit_segment_models(
-            train, blocks, keys=self.keys, run_keys=self.by, config=self.config)
+        train = (self.tokens.where(F.col("split") == "train")
+                 .join(F.broadcast(self.trainable), on=self.keys, how="left_semi")
+                 .join(self.positions.select(*self.keys, "index", "local"), on=[*self.keys, "index"]))
+        rows = train.groupBy("row_id", *self.keys, "click").agg(
+            F.sort_array(F.collect_list(F.struct("field_pos", "local"))).alias("_loc"))
+        rows = rows.withColumn("local_idx", F.transform("_loc", lambda x: x["local"])).drop("_loc")
+        blocks = self.positions.groupBy(*self.keys, "field_pos").agg(
+            F.count(F.lit(1)).alias("block_size"))
+        return model.fit_segment_models(rows, blocks, keys=self.keys, run_keys=self.keys,
+                                        config=self.config)
 
     def _no_models(self) -> DataFrame:
         spark = self.prepared.sparkSession
@@ -134,9 +146,8 @@ class ClickModelRun:
                 [self.prepared.schema[k] for k in self.keys]
                 + [T.StructField("token", T.StringType()), T.StructField("index", T.IntegerType()),
                    T.StructField("weight", T.DoubleType())]))
-        active = self.active_tokens.join(F.broadcast(self.trainable), on=self.keys,
-                                         how="left_semi")
-        return materialize(model.model_weights(self.coefficients, active, keys=self.keys), "weights")
+        return materialize(model.model_weights(self.coefficients, self.positions, keys=self.keys),
+                           "weights")
 
     @cached_property
     def scored(self) -> DataFrame:
