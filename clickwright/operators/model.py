@@ -5,8 +5,9 @@ tokens of its examples.  Training rows are written once to the shared
 checkpoint folder, partitioned by model key, so a fit reads only its own
 creative's files.  Fits are MLlib's distributed L-BFGS (any creative size
 works, the largest included) and several are submitted at once from a small
-thread pool.  Only the coefficient vectors return to the driver; everything
-else stays in DataFrames.
+thread pool.  Each creative's tokens are renumbered first, so its vector has
+one position per token it has seen.  Only non-zero weights return to the
+driver; everything else stays in DataFrames.
 """
 
 from __future__ import annotations

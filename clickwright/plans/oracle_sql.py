@@ -1,5 +1,5 @@
-"""Reference SQL (DuckDB dialect) for the jobs whose result plain SQL can
-state.  Each constant is named for what it computes; tests compare the Spark
+"""Expected-result SQL (DuckDB dialect) for the jobs whose result plain SQL
+can state.  Each constant is named for what it computes; tests compare the Spark
 jobs with it over the same tables, registered as views under their names
 (impression_log, click_log, creative_feed, model_weights).
 """

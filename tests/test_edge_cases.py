@@ -50,6 +50,7 @@ def test_payload_parsing_is_permissive(spark):
 
 
 def _impression(rid, adid=7529, **kw):
+    """A made-up impression row for the tests."""
     row = dict(adrequestid=rid, createdtime=1772410644747, tzo="300", adid=adid, campaignid=1,
                advertiserid=2, adformatId=3, zoneid=4, devicename="Mobile", browser="b", os="o",
                contentHash="c", modelType=None, referer="", zipcode="02134", city=None, region="R",
@@ -87,6 +88,7 @@ def test_level_order_and_null_token(spark):
 
 
 def test_split_and_sample_do_not_depend_on_partitioning(spark):
+    # Made-up request ids.
     rows = [(f"id{i}", i % 3 == 0) for i in range(400)] + [(None, False)]
     df = spark.createDataFrame([(k, int(c)) for k, c in rows], "adrequestid string, click int")
     a = sampling.sample_keys(df.repartition(1), "adrequestid", 50, "drop:42:").collect()
@@ -108,6 +110,7 @@ def test_escape_keeps_one_value_per_line(spark):
 
 @pytest.mark.parametrize("n,small", [(10, None), (900, None), (1500, None), (900, 10**6)])
 def test_sample_equals_full_ranking(spark, n, small):
+    # Made-up request ids in two groups.
     df = spark.range(2000).select(F.concat(F.lit("id"), F.col("id").cast("string")).alias("adrequestid"),
                                   (F.col("id") % 2).alias("g"), F.lit(0).alias("click"))
     got = sorted(map(tuple, sampling.sample_keys(df, "adrequestid", n, "drop:42:", by=["g"],
