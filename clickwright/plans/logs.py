@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickwright.config import JobConfig
 from clickwright.functions import payloads, time
 from clickwright.operators import prepare
+from clickwright.session import scratch_path
 from clickwright.sources import logs
 
 # The log day of the daily job.
@@ -118,9 +119,14 @@ def parse_creative_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
                      z["data"]["zipcode"].alias("store_zip"))
 
 
-def labelled_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 28-column labelled example table over the whole logs."""
-    return examples(spark, tables_dir)
+def labelled_examples(spark: SparkSession, tables_dir: str, out_path: str | None = None,
+                      config: JobConfig = JobConfig()) -> DataFrame:
+    """Build the 28-column labelled example table over the whole logs, write
+    it as parquet to ``out_path`` (replacing an earlier write) and return
+    the written table."""
+    path = out_path or scratch_path(spark, "labelled-examples")
+    examples(spark, tables_dir, config).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def read_multiline_json_logs(spark: SparkSession, path: str) -> DataFrame:
