@@ -77,11 +77,12 @@ def _paths(tables_dir):
     return (logs.table_path(tables_dir, "impression_log"), logs.table_path(tables_dir, "click_log"))
 
 
-def stream_dedupe_clicks(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_dedupe_clicks(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                         files_per_batch: int | None = None) -> DataFrame:
     """Distinct (request id, click time) pairs of the click stream with the
     number of copies: replays collapse, real double clicks stay apart."""
     out = out_dir or scratch_path(spark, "stream-dedupe-clicks")
-    clicks = read_stream(spark, _paths(tables_dir)[1], logs.CLICK_SCHEMA)
+    clicks = read_stream(spark, _paths(tables_dir)[1], logs.CLICK_SCHEMA, files_per_batch)
     agg = (clicks.withColumn("_ts", event_time()).withWatermark("_ts", LATENESS)
            .groupBy("adrequestid", "createdtime", "_ts")
            .agg(F.count(F.lit(1)).alias("copies")).drop("_ts"))
@@ -92,14 +93,15 @@ def stream_dedupe_clicks(spark: SparkSession, tables_dir: str, out_dir: str | No
     return latest_rows(spark, out, ["adrequestid", "createdtime"], schema)
 
 
-def stream_hourly_ad_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_hourly_ad_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                            files_per_batch: int | None = None) -> DataFrame:
     """Impression and click rows per ad and UTC event hour, updated as the
     logs stream in."""
     out = out_dir or scratch_path(spark, "stream-hourly-ad-counts")
     imp_path, clk_path = _paths(tables_dir)
-    imp = read_stream(spark, imp_path, logs.IMPRESSION_SCHEMA).select(
+    imp = read_stream(spark, imp_path, logs.IMPRESSION_SCHEMA, files_per_batch).select(
         "adid", "createdtime", F.lit(1).alias("_imp"), F.lit(0).alias("_clk"))
-    clk = read_stream(spark, clk_path, logs.CLICK_SCHEMA).select(
+    clk = read_stream(spark, clk_path, logs.CLICK_SCHEMA, files_per_batch).select(
         "adid", "createdtime", F.lit(0).alias("_imp"), F.lit(1).alias("_clk"))
     both = imp.unionByName(clk).withColumn("_ts", event_time()).withWatermark("_ts", LATENESS)
     agg = (both.groupBy("adid", F.window("_ts", "1 hour").alias("_w"))
@@ -115,12 +117,12 @@ def stream_hourly_ad_counts(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def stream_new_tokens(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                      config: JobConfig = JobConfig()) -> DataFrame:
+                      config: JobConfig = JobConfig(), files_per_batch: int | None = None) -> DataFrame:
     """When each feature level was first seen and on how many examples, as
     impressions stream in.  The state holds one row per level, the size of
     the vocabulary."""
     out = out_dir or scratch_path(spark, "stream-new-tokens")
-    imp = read_stream(spark, _paths(tables_dir)[0], logs.IMPRESSION_SCHEMA)
+    imp = read_stream(spark, _paths(tables_dir)[0], logs.IMPRESSION_SCHEMA, files_per_batch)
     kept = prepare.require_not_null(prepare.filter_in(imp, "adid", config.allowed_ads), prepare.PAYLOADS)
     ex = prepare.example_columns(kept.withColumn("click", F.lit(0)), config)
     vals = encode.field_values(ex, FEATURES, carry=("createdtime",))
@@ -135,7 +137,8 @@ def stream_new_tokens(spark: SparkSession, tables_dir: str, out_dir: str | None
     return latest_rows(spark, out, ["field", "value"], schema)
 
 
-def stream_label_impressions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_label_impressions(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                             files_per_batch: int | None = None) -> DataFrame:
     """Label impressions as clicks arrive: a click counts when it comes from
     the impression's time to 24 hours after it.  One row per impression row.
 
@@ -150,14 +153,14 @@ def stream_label_impressions(spark: SparkSession, tables_dir: str, out_dir: str
     imp_path, clk_path = _paths(tables_dir)
 
     def impressions_stream():
-        return (read_stream(spark, imp_path, logs.IMPRESSION_SCHEMA)
+        return (read_stream(spark, imp_path, logs.IMPRESSION_SCHEMA, files_per_batch)
                 .select("adrequestid", "createdtime")
                 .withColumn("_its", event_time()).withWatermark("_its", LATENESS))
 
     rows = impressions_stream().drop("_its")
     run_until_caught_up(rows, f"{out}/impressions", output_mode="append")
 
-    clk = (read_stream(spark, clk_path, logs.CLICK_SCHEMA)
+    clk = (read_stream(spark, clk_path, logs.CLICK_SCHEMA, files_per_batch)
            .where(F.col("adrequestid").isNotNull())
            .select(F.col("adrequestid").alias("_cid"), F.col("createdtime").alias("click_ms"))
            .withColumn("_cts", F.timestamp_millis("click_ms")).withWatermark("_cts", LATENESS))
