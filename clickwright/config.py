@@ -71,6 +71,10 @@ class JobConfig:
     # Training rows per task of a fit, and the most tasks one fit uses.
     fit_rows_per_partition: int = 500_000
     fit_max_partitions: int = 2_000
+    # Penalised fits of creatives with at most this many training rows and
+    # tokens are solved together in one grouped job instead of by MLlib.
+    small_fit_rows: int = 50_000
+    small_fit_width: int = 1_500
     # Largest row count of a small table that may be broadcast to every
     # executor; bigger tables are joined with a shuffle.
     broadcast_rows: int = 2_000_000

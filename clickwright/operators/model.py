@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickwright.config import JobConfig
+from clickwright.operators import small_fits
 from clickwright.session import scratch_path
 
 
@@ -108,10 +109,36 @@ def fit_segment_models(train_rows: DataFrame, blocks: DataFrame, keys=("segment"
                 [int(p) - starts[f] for p, f in zip(nz, field_of)],
                 [float(coef[p]) for p in nz], int(m.summary.totalIterations))
 
-    workers = max(1, min(config.fit_parallelism, len(model_keys)))
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        results = list(pool.map(fit, model_keys))
-    return spark.createDataFrame(results, coefficient_schema([schema[k] for k in keys]))
+    out_schema = coefficient_schema([schema[k] for k in keys])
+    # Penalised fits have one optimum, so small creatives (bounded rows and
+    # tokens, counted above) are solved together in one grouped job; the
+    # rest, and every unpenalised fit, go to MLlib.
+    def width(mk):
+        run = tuple(v for k, v in zip(keys, mk) if k in run_keys)
+        return sum(sizes_by_run[run].values())
+
+    small = [mk for mk in model_keys if config.reg_param > 0
+             and rows_of[mk] <= config.small_fit_rows and width(mk) <= config.small_fit_width]
+    large = [mk for mk in model_keys if mk not in set(small)]
+    parts = []
+    if small:
+        sizes_by_model = {}
+        for mk in small:
+            run = tuple(v for k, v in zip(keys, mk) if k in run_keys)
+            sizes_by_model[mk] = [sizes_by_run[run][i] for i in range(len(sizes_by_run[run]))]
+        chosen = spark.createDataFrame(small, T.StructType([schema[k] for k in keys]))
+        fitter = small_fits.grouped_fitter(keys, sizes_by_model, config.reg_param, config.max_iter)
+        parts.append(written.join(F.broadcast(chosen), on=keys, how="left_semi")
+                     .groupBy(*keys).applyInPandas(fitter, out_schema))
+    if large:
+        workers = max(1, min(config.fit_parallelism, len(large)))
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            results = list(pool.map(fit, large))
+        parts.append(spark.createDataFrame(results, out_schema))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def coefficient_schema(key_fields) -> T.StructType:

@@ -1,0 +1,101 @@
+"""Grouped fits of small penalised click models.
+
+For a positive L2 penalty the model has one optimum, so any exact solver
+returns the same weights as MLlib.  Creatives whose training rows and token
+count are below proven bounds are fitted together in one grouped job: each
+group (one creative) is solved by damped Newton steps in NumPy.  The design
+matrix is one-hot with one entry per field, so the Hessian is accumulated
+from the row's index pairs, never from a dense matrix.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+
+_CHUNK = 8_192
+
+
+def newton_fit(local_idx: np.ndarray, y: np.ndarray, sizes, reg: float,
+               max_iter: int = 100, tol: float = 1e-10):
+    """Minimise mean log-loss + reg/2 * sum(var_j * w_j^2) with an
+    unpenalised intercept; ``var_j`` is the unbiased sample variance of
+    column j, and constant columns get weight 0 (as MLlib's standardised
+    fit does).  ``local_idx`` is n x fields of block positions.  Returns the
+    intercept, the weight vector over the concatenated blocks and the number
+    of iterations."""
+    n = len(y)
+    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]]).astype(np.int64)
+    cols = local_idx.astype(np.int64) + starts[None, :]
+    width = int(np.sum(sizes))
+    counts = np.bincount(cols.ravel(), minlength=width).astype(float)
+    mean = counts / n
+    var = (counts - n * mean ** 2) / max(n - 1, 1)
+    live = var > 1e-12
+    pen = reg * np.where(live, var, 0.0)
+    w = np.zeros(width)
+    b = 0.0
+
+    def objective(w, b):
+        z = w[cols].sum(axis=1) + b
+        return float(np.mean(np.logaddexp(0.0, z) - y * z) + 0.5 * np.sum(pen * w * w)), z
+
+    f, z = objective(w, b)
+    it = 0
+    for it in range(1, max_iter + 1):
+        p = 1.0 / (1.0 + np.exp(-z))
+        r = p - y
+        s = p * (1.0 - p)
+        g = np.bincount(cols.ravel(), weights=np.repeat(r, cols.shape[1]), minlength=width) / n + pen * w
+        g0 = float(r.mean())
+        h = np.zeros(width * width)
+        for lo in range(0, n, _CHUNK):
+            c = cols[lo:lo + _CHUNK]
+            pair = (c[:, :, None] * width + c[:, None, :]).reshape(len(c), -1)
+            h += np.bincount(pair.ravel(), weights=np.repeat(s[lo:lo + _CHUNK], pair.shape[1]),
+                             minlength=width * width)
+        h = h.reshape(width, width) / n + np.diag(pen)
+        h0 = np.bincount(cols.ravel(), weights=np.repeat(s, cols.shape[1]), minlength=width) / n
+        full = np.zeros((width + 1, width + 1))
+        full[:width, :width] = h
+        full[:width, width] = full[width, :width] = h0
+        full[width, width] = s.mean()
+        grad = np.append(g, g0)
+        idx = np.append(np.flatnonzero(live), width)
+        step = np.zeros(width + 1)
+        sub = full[np.ix_(idx, idx)]
+        step[idx] = np.linalg.solve(sub + 1e-12 * np.eye(len(idx)), grad[idx])
+        t = 1.0
+        while True:
+            w_new, b_new = w - t * step[:width], b - t * step[width]
+            f_new, z_new = objective(w_new, b_new)
+            if f_new <= f - 1e-4 * t * float(grad @ step) or t < 1e-8:
+                break
+            t *= 0.5
+        w, b, f, z = w_new, b_new, f_new, z_new
+        if np.max(np.abs(t * step)) < tol:
+            break
+    w[~live] = 0.0
+    return b, w, it
+
+
+def grouped_fitter(keys, sizes_by_model: dict, reg: float, max_iter: int):
+    """A function for ``applyInPandas`` that fits one creative per group and
+    returns its row of the coefficient table."""
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        mk = tuple(pdf[k].iloc[0] for k in keys)
+        sizes = sizes_by_model[mk]
+        local = np.stack(pdf["local_idx"].to_numpy())
+        y = pdf["click"].to_numpy(dtype=float)
+        b, w, it = newton_fit(local, y, sizes, reg, max_iter=max_iter)
+        starts = np.concatenate([[0], np.cumsum(sizes)])
+        nz = np.flatnonzero(w)
+        field = np.searchsorted(starts, nz, side="right") - 1
+        row = {k: [v] for k, v in zip(keys, mk)}
+        row.update(intercept=[float(b)], nonzero_field=[field.astype(int).tolist()],
+                   nonzero_local=[(nz - starts[field]).astype(int).tolist()],
+                   nonzero_weight=[w[nz].tolist()], iterations=[int(it)])
+        return pd.DataFrame(row)
+
+    return fit
