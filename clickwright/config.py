@@ -75,6 +75,9 @@ class JobConfig:
     # tokens are solved together in one grouped job instead of by MLlib.
     small_fit_rows: int = 50_000
     small_fit_width: int = 1_500
+    # Also solve small unpenalised fits that way (with a negligible 1e-9
+    # penalty for stability); for jobs whose answer is the exact optimum.
+    small_fit_unpenalised: bool = False
     # Largest row count of a small table that may be broadcast to every
     # executor; bigger tables are joined with a shuffle.
     broadcast_rows: int = 2_000_000

@@ -117,7 +117,8 @@ def fit_segment_models(train_rows: DataFrame, blocks: DataFrame, keys=("segment"
         run = tuple(v for k, v in zip(keys, mk) if k in run_keys)
         return sum(sizes_by_run[run].values())
 
-    small = [mk for mk in model_keys if config.reg_param > 0
+    grouped_ok = config.reg_param > 0 or config.small_fit_unpenalised
+    small = [mk for mk in model_keys if grouped_ok
              and rows_of[mk] <= config.small_fit_rows and width(mk) <= config.small_fit_width]
     large = [mk for mk in model_keys if mk not in set(small)]
     parts = []
@@ -127,7 +128,8 @@ def fit_segment_models(train_rows: DataFrame, blocks: DataFrame, keys=("segment"
             run = tuple(v for k, v in zip(keys, mk) if k in run_keys)
             sizes_by_model[mk] = [sizes_by_run[run][i] for i in range(len(sizes_by_run[run]))]
         chosen = spark.createDataFrame(small, T.StructType([schema[k] for k in keys]))
-        fitter = small_fits.grouped_fitter(keys, sizes_by_model, config.reg_param, config.max_iter)
+        fitter = small_fits.grouped_fitter(keys, sizes_by_model, max(config.reg_param, 1e-9),
+                                           config.max_iter)
         parts.append(written.join(F.broadcast(chosen), on=keys, how="left_semi")
                      .groupBy(*keys).applyInPandas(fitter, out_schema))
     if large:

@@ -72,8 +72,11 @@ def newton_fit(local_idx: np.ndarray, y: np.ndarray, sizes, reg: float,
             if f_new <= f - 1e-4 * t * float(grad @ step) or t < 1e-8:
                 break
             t *= 0.5
+        gain = f - f_new
         w, b, f, z = w_new, b_new, f_new, z_new
-        if np.max(np.abs(t * step)) < tol:
+        # Stop when steps or gains vanish; with a separable level the
+        # weights only creep on while its probability is already ~0 or ~1.
+        if np.max(np.abs(t * step)) < tol or gain < 1e-15:
             break
     w[~live] = 0.0
     return b, w, it
@@ -88,7 +91,7 @@ def grouped_fitter(keys, sizes_by_model: dict, reg: float, max_iter: int):
         sizes = sizes_by_model[mk]
         local = np.stack(pdf["local_idx"].to_numpy())
         y = pdf["click"].to_numpy(dtype=float)
-        b, w, it = newton_fit(local, y, sizes, reg, max_iter=max_iter)
+        b, w, it = newton_fit(local, y, sizes, reg, max_iter=min(max_iter, 100))
         starts = np.concatenate([[0], np.cumsum(sizes)])
         nz = np.flatnonzero(w)
         field = np.searchsorted(starts, nz, side="right") - 1
