@@ -9,6 +9,7 @@ from clickwright.config import FEATURES, NULL_LEVEL
 from clickwright.operators import encode
 from clickwright.plans.logs import clicks, examples, impressions
 from clickwright.functions import payloads
+from clickwright.session import materialize
 
 ID = "adrequestid"
 
@@ -28,7 +29,9 @@ def approx_frequent_levels(spark: SparkSession, tables_dir: str, share: float =
     1/``support`` candidates per field; only those candidates are then
     counted, in one pass with the small candidate table broadcast.
     """
-    ex = examples(spark, tables_dir)
+    # Three passes read the examples (frequent items, candidate counts, the
+    # total), so the feature columns are pinned once.
+    ex = materialize(examples(spark, tables_dir).select(*FEATURES), "feature-values")
     filled = ex.select(*[F.coalesce(F.col(f), F.lit(NULL_LEVEL)).alias(f) for f in FEATURES])
     freq = filled.stat.freqItems(list(FEATURES), support)
     cands = freq.select(F.inline(F.array(*[
