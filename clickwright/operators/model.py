@@ -60,10 +60,11 @@ def fit_segment_models(train_rows: DataFrame, blocks: DataFrame, keys=("segment"
 
     ``train_rows`` holds the training examples of the creatives to fit:
     ``keys``, ``click`` and ``local_idx`` (block positions in field order).
-    ``blocks`` holds the vocabulary blocks (``run_keys, field_pos,
-    block_size``) of each run.  Returns one row per model: ``keys``,
-    ``intercept``, ``coefficients`` (array indexed by vocabulary index) and
-    ``iterations``.
+    ``blocks`` holds the block sizes (``run_keys, field_pos, block_size``)
+    that apply to each model; ``run_keys`` equals ``keys`` when every model
+    has its own blocks.  Returns one row per model (``coefficient_schema``):
+    the intercept and each non-zero weight as (field position, block
+    position, weight); only those reach the driver.
     """
     spark = train_rows.sparkSession
     keys, run_keys = list(keys), list(run_keys)
@@ -121,7 +122,7 @@ def fit_segment_models(train_rows: DataFrame, blocks: DataFrame, keys=("segment"
     small = [mk for mk in model_keys if grouped_ok
              and rows_of[mk] <= config.small_fit_rows and width(mk) <= config.small_fit_width]
     large = [mk for mk in model_keys if mk not in set(small)]
-    parts = []
+    tables = []
     if small:
         sizes_by_model = {}
         for mk in small:
@@ -130,16 +131,16 @@ def fit_segment_models(train_rows: DataFrame, blocks: DataFrame, keys=("segment"
         chosen = spark.createDataFrame(small, T.StructType([schema[k] for k in keys]))
         fitter = small_fits.grouped_fitter(keys, sizes_by_model, max(config.reg_param, 1e-9),
                                            config.max_iter)
-        parts.append(written.join(F.broadcast(chosen), on=keys, how="left_semi")
-                     .groupBy(*keys).applyInPandas(fitter, out_schema))
+        tables.append(written.join(F.broadcast(chosen), on=keys, how="left_semi")
+                      .groupBy(*keys).applyInPandas(fitter, out_schema))
     if large:
         workers = max(1, min(config.fit_parallelism, len(large)))
         with ThreadPoolExecutor(max_workers=workers) as pool:
             results = list(pool.map(fit, large))
-        parts.append(spark.createDataFrame(results, out_schema))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        tables.append(spark.createDataFrame(results, out_schema))
+    out = tables[0]
+    for t in tables[1:]:
+        out = out.unionByName(t)
     return out
 
 
