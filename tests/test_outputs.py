@@ -119,3 +119,18 @@ def test_vocabulary_does_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert sorted(a, key=str) == sorted(b, key=str)
+
+
+def test_rerun_of_one_day_leaves_other_days(spark, sf0001):
+    out = _fresh()
+    cfg = JobConfig(negatives_to_remove=20)
+    models.weekly_backfill_summary(spark, sf0001, out_dir=out, config=cfg).collect()
+    days = sorted(os.path.basename(p) for p in glob.glob(f"{out}/log_date=*"))
+    assert len(days) >= 7
+    before = {p: os.path.getmtime(p) for p in glob.glob(f"{out}/log_date=*/*/**/part-*", recursive=True)}
+    models.click_model_daily_run(spark, sf0001, day="2026-03-04", out_dir=out, config=cfg).collect()
+    after = {p: os.path.getmtime(p) for p in glob.glob(f"{out}/log_date=*/*/**/part-*", recursive=True)}
+    for p, t in before.items():
+        if "log_date=2026-03-04" not in p:
+            assert after.get(p) == t
+    assert glob.glob(f"{out}/log_date=2026-03-04/vocabulary/part-*")
