@@ -155,3 +155,21 @@ def test_grouped_and_mllib_ridge_fits_agree(examples):
     assert a.keys() == b.keys() and a
     for k, v in b.items():
         assert a[k] == pytest.approx(v, rel=1e-3, abs=1e-5)
+
+
+def test_fitted_model_calibration_covers_test_rows(spark, sf001):
+    cfg = JobConfig(negatives_to_remove=50, reg_param=0.01)
+    cal = models.fitted_model_calibration(spark, sf001, config=cfg).collect()
+    assert cal
+    for r in cal:
+        assert 0 <= r["bucket"] <= 9 and 0.0 <= r["mean_probability"] <= 1.0
+        assert r["bucket"] / 10 <= r["mean_probability"] <= (r["bucket"] + 1) / 10 + 1e-12
+    from clickwright.operators import prepare
+    from clickwright.plans.training import ClickModelRun
+    imp, clk = models.day_logs(spark, sf001, "2026-03-04")
+    run = ClickModelRun(prepare.labelled_examples(imp, clk, cfg), cfg)
+    ok = {r["segment"]: r["test_dp"] for r in run.summary.collect() if r["status"] == "ok"}
+    got = {}
+    for r in cal:
+        got[r["segment"]] = got.get(r["segment"], 0) + r["rows"]
+    assert got == {k: v for k, v in ok.items() if v > 0}
