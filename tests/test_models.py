@@ -173,3 +173,26 @@ def test_fitted_model_calibration_covers_test_rows(spark, sf001):
     for r in cal:
         got[r["segment"]] = got.get(r["segment"], 0) + r["rows"]
     assert got == {k: v for k, v in ok.items() if v > 0}
+
+
+def test_token_coverage_matches_brute_force(spark, sf0001):
+    from clickwright.operators import prepare
+    from clickwright.plans.training import ClickModelRun
+    got = {r["segment"]: r for r in models.segment_token_coverage(spark, sf0001).collect()}
+    imp, clk = models.day_logs(spark, sf0001, "2026-03-04")
+    run = ClickModelRun(prepare.labelled_examples(imp, clk))
+    rows = run.indexed.where(F.col("segment").isNotNull()).select("segment", "split", "indices").collect()
+    train = {}
+    for r in rows:
+        if r["split"] == "train":
+            train.setdefault(r["segment"], set()).update(r["indices"])
+    want = {}
+    for r in rows:
+        if r["split"] == "test":
+            unseen = sum(1 for i in r["indices"] if i not in train.get(r["segment"], set()))
+            t, f, u = want.get(r["segment"], (0, 0, 0))
+            want[r["segment"]] = (t + 1, f + (unseen == 0), u + unseen)
+    assert set(got) == set(want)
+    for seg, (t, f, u) in want.items():
+        assert (got[seg]["test_rows"], got[seg]["fully_seen_rows"]) == (t, f)
+        assert got[seg]["mean_unseen_tokens"] == pytest.approx(u / t)
