@@ -215,3 +215,29 @@ def unknown_creatives(spark: SparkSession, tables_dir: str) -> DataFrame:
     unknown = imp.join(pairs, ["segment", "adid"], "left_anti")
     return (unknown.join(listed, "segment", "left")
             .select("segment", "adid", "rows", F.coalesce("in_feed", F.lit(False)).alias("in_feed")))
+
+
+def creative_feed_drift(spark: SparkSession, tables_dir: str, broadcast_rows: int = 2_000_000) -> DataFrame:
+    """Per creative listed in the feed, how often the first creative row
+    served in an impression differs from the feed's main row in heading,
+    adSize or url (null equals null), to spot stale feed data."""
+    first = payloads.first_element(payloads.parse_creative_rows("dsData", ("heading", "adSize", "url")))
+    imp = (impressions(spark, tables_dir)
+           .select(payloads.segment_of("dsMetaData_v2").alias("segment"), first.alias("_f"))
+           .where(F.col("segment").isNotNull()))
+    feed = logs.read_named(spark, tables_dir, "creative_feed")
+    main = feed.where(F.col("rowid") == F.col("main_ds_row_id")).select(
+        F.col("main_ds_row_id").alias("segment"), F.col("heading").alias("_h"),
+        F.col("adSize").alias("_a"), F.col("url").alias("_u"))
+    # The feed is broadcast only when its counted size is small.
+    if main.count() <= broadcast_rows:
+        main = F.broadcast(main)
+    j = imp.join(main, "segment")
+    differs = {n: ~F.col("_f")[n].eqNullSafe(F.col(c)) for n, c in
+               (("heading", "_h"), ("adSize", "_a"), ("url", "_u"))}
+    return j.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(differs["heading"]).cast("long").alias("heading_differs"),
+        F.count_if(differs["adSize"]).cast("long").alias("adsize_differs"),
+        F.count_if(differs["url"]).cast("long").alias("url_differs"),
+        F.count_if(~(differs["heading"] | differs["adSize"] | differs["url"])).cast("long").alias("all_match"))

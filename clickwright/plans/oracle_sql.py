@@ -421,6 +421,19 @@ SELECT t.segment, t.token, latest_model_id, previous_model_id,
   max(CASE WHEN rk = 1 THEN weight END) - max(CASE WHEN rk = 2 THEN weight END) AS delta
 FROM tagged t JOIN ids USING (segment) GROUP BY t.segment, t.token, latest_model_id, previous_model_id"""
 
+CREATIVE_FEED_DRIFT = f"""WITH i AS (SELECT {_SEGMENT} AS segment,
+  CASE WHEN json_valid(dsData) THEN CASE json_type(dsData) WHEN 'ARRAY' THEN json_extract(dsData, '$[0]')
+    WHEN 'OBJECT' THEN json_extract(dsData, '$') END END AS f FROM impression_log),
+m AS (SELECT main_ds_row_id AS segment, heading, adSize, url FROM creative_feed WHERE rowid = main_ds_row_id),
+j AS (SELECT i.segment,
+  json_extract_string(f, '$.heading') IS DISTINCT FROM m.heading AS dh,
+  json_extract_string(f, '$.adSize') IS DISTINCT FROM m.adSize AS da,
+  json_extract_string(f, '$.url') IS DISTINCT FROM m.url AS du
+  FROM i JOIN m ON i.segment = m.segment)
+SELECT segment, count(*) AS rows, count(*) FILTER (WHERE dh) AS heading_differs,
+  count(*) FILTER (WHERE da) AS adsize_differs, count(*) FILTER (WHERE du) AS url_differs,
+  count(*) FILTER (WHERE NOT (dh OR da OR du)) AS all_match FROM j GROUP BY segment"""
+
 ORACLE_SQL = {
     "labelled_examples": LABELLED_EXAMPLES,
     "impressions_for_log_day": IMPRESSIONS_FOR_LOG_DAY,
@@ -470,6 +483,7 @@ ORACLE_SQL = {
     "late_logged_impressions": LATE_LOGGED_IMPRESSIONS,
     "tzo_value_audit": TZO_VALUE_AUDIT,
     "unknown_creatives": UNKNOWN_CREATIVES,
+    "creative_feed_drift": CREATIVE_FEED_DRIFT,
     "stream_dedupe_clicks": STREAM_DEDUPE_CLICKS,
     "stream_hourly_ad_counts": STREAM_HOURLY_AD_COUNTS,
     "stream_new_tokens": STREAM_NEW_TOKENS,
