@@ -67,3 +67,20 @@ def approx_requests_per_segment(spark: SparkSession, tables_dir: str,
     return imp.groupBy("segment").agg(
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct(ID, rsd).cast("long").alias("approx_requests"))
+
+
+def hourly_click_delay_by_device(spark: SparkSession, tables_dir: str,
+                                 accuracy: int = 10_000) -> DataFrame:
+    """Per device and user-local hour of the examples, the clicked requests
+    and the approximate median and 90th percentile delay from impression to
+    first click, to see how far past a day cut clicks still arrive."""
+    ex = examples(spark, tables_dir).where(F.col("click") == 1).select(
+        "adrequestid", "dev", "hr", F.col("createdtime").cast("long").alias("_imp"))
+    first = (ex.groupBy("adrequestid", "dev", "hr").agg(F.min("_imp").alias("_imp")))
+    clk = clicks(spark, tables_dir).where(F.col(ID).isNotNull()).groupBy(ID).agg(
+        F.min("createdtime").alias("_clk"))
+    d = first.join(clk, ID).select("dev", "hr", (F.col("_clk") - F.col("_imp")).alias("delay_ms"))
+    q = F.percentile_approx("delay_ms", [0.5, 0.9], accuracy)
+    agg = d.groupBy("dev", "hr").agg(F.count(F.lit(1)).alias("clicked"), q.alias("_q"))
+    return agg.select("dev", "hr", "clicked", F.col("_q")[0].cast("long").alias("p50_ms"),
+                      F.col("_q")[1].cast("long").alias("p90_ms"))

@@ -134,3 +134,26 @@ def test_rerun_of_one_day_leaves_other_days(spark, sf0001):
         if "log_date=2026-03-04" not in p:
             assert after.get(p) == t
     assert glob.glob(f"{out}/log_date=2026-03-04/vocabulary/part-*")
+
+
+def test_hourly_click_delays_within_rank_tolerance(spark, sf001):
+    import math
+
+    got = sketches.hourly_click_delay_by_device(spark, sf001).collect()
+    ex = logs.examples(spark, sf001).where("click = 1").toPandas()
+    clk = spark.read.parquet(f"{sf001}/click_log.parquet").toPandas()
+    first_click = clk.dropna(subset=["adrequestid"]).groupby("adrequestid")["createdtime"].min()
+    ex["imp"] = ex["createdtime"].astype("int64")
+    per = ex.groupby(["adrequestid", "dev", "hr"], dropna=False)["imp"].min().reset_index()
+    per = per[per["adrequestid"].isin(first_click.index)]
+    per["delay"] = per["adrequestid"].map(first_click) - per["imp"]
+    assert sum(r["clicked"] for r in got) == len(per)
+    for r in got:
+        sel = per[(per["dev"].isna() if r["dev"] is None else per["dev"] == r["dev"]) & (per["hr"] == r["hr"])]
+        delays = sorted(sel["delay"])
+        n = len(delays)
+        assert r["clicked"] == n
+        for q, v in ((0.5, r["p50_ms"]), (0.9, r["p90_ms"])):
+            rank = math.ceil(q * n)
+            lo, hi = max(1, rank - max(1, round(0.01 * n))), min(n, rank + max(1, round(0.01 * n)))
+            assert delays[lo - 1] <= v <= delays[hi - 1]
