@@ -11,7 +11,7 @@ from clickwright.functions.text import double_text, escape_text, feature_token
 from clickwright.operators import encode, metrics, model
 from clickwright.operators.ranking import dense_index
 from clickwright.plans.logs import examples
-from clickwright.session import materialize, scratch_path
+from clickwright.session import materialize, path_exists, scratch_path
 from clickwright.sources import logs
 
 REGISTRY_COLUMNS = ("segment", "token", "model_id", "weight", "trained_at")
@@ -51,10 +51,7 @@ def model_registry_upsert(spark: SparkSession, tables_dir: str,
     ``registry_path`` (created when absent) and return the table."""
     path = registry_path or scratch_path(spark, "model-registry")
     incoming = published_weights(spark, tables_dir)
-    try:
-        current = spark.read.parquet(path)
-    except Exception:
-        current = None
+    current = spark.read.parquet(path) if path_exists(spark, path) else None
     merged = materialize(merge_runs(current, incoming))
     merged.write.mode("overwrite").parquet(path)
     return merged

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from clickwright.config import FEATURES, JobConfig
 from clickwright.operators import encode, prepare
-from clickwright.session import scratch_path
+from clickwright.session import path_exists, scratch_path
 from clickwright.sources import logs
 
 LATENESS = "48 hours"
@@ -61,9 +61,7 @@ def run_until_caught_up(stream: DataFrame, out_dir: str, output_mode: str = "upd
 def latest_rows(spark: SparkSession, out_dir: str, keys, schema: T.StructType) -> DataFrame:
     """For every key, its row from the latest batch that emitted it."""
     path = f"{out_dir}/batches"
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    if not hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     batches = spark.read.schema(T.StructType(list(schema.fields) + [
         T.StructField("batch_id", T.LongType())])).parquet(path)
@@ -182,7 +180,6 @@ def stream_label_impressions(spark: SparkSession, tables_dir: str, out_dir: str
 def _batches(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     """All rows written by an append-mode stream to ``out_dir``."""
     path = f"{out_dir}/batches"
-    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    if not hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema + ", batch_id bigint").parquet(path).drop("batch_id")
