@@ -1,7 +1,8 @@
-"""Connected components of a link table, computed as Spark joins."""
+"""Connected components of a link table, computed as Spark joins, and of a block of links within a task."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,3 +39,17 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         edges = materialize(
             small.where("to > least").select("to", "least").union(small.select("node", "least"))
             .toDF("node", "to").distinct(), "links")
+
+
+def lowest_linked(count: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """For each of ``count`` positions the lowest one reachable by the links (i, j)."""
+    low = np.arange(count)
+    while True:
+        least = np.minimum(low[i], low[j])
+        new = low.copy()
+        np.minimum.at(new, i, least)
+        np.minimum.at(new, j, least)
+        new = new[new]
+        if (new == low).all():
+            return low
+        low = new

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickwright.llm.components import connected_components
+from clickwright.llm.components import connected_components, lowest_linked
 from clickwright.session import materialize
 
 TILE = 8192  # vectors of one range of the first axis
@@ -73,20 +73,6 @@ def linked_pairs(left: np.ndarray, right: np.ndarray, axes: np.ndarray, least: f
     return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int))
 
 
-def lowest_linked(count: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """For each of ``count`` positions the lowest one reachable by the links (i, j)."""
-    low = np.arange(count)
-    while True:
-        least = np.minimum(low[i], low[j])
-        new = low.copy()
-        np.minimum.at(new, i, least)
-        np.minimum.at(new, j, least)
-        new = new[new]
-        if (new == low).all():
-            return low
-        low = new
-
-
 def link_embeddings(embeddings: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
                     least: float = 0.95) -> DataFrame:
     """(id, n_links, component_id, kept) for every row of ``embeddings``.

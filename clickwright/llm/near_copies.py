@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwright.llm.components import connected_components
+from clickwright.llm.components import connected_components, lowest_linked
 from clickwright.llm.words import blocks, mix, shingles, unit
 from clickwright.session import materialize
 
@@ -30,6 +30,7 @@ SIMILARITY = 0.8
 # 20 bands of 5 coordinates: texts at similarity 0.8 share a band with a
 # probability of 99.96 %.
 BANDS, BAND_ROWS = 20, 5
+BLOCK_TEXTS = 256  # texts of a large group that are compared with as many others in one go
 # Chance that a unit of area holds at most 0, 1, 2, ... darts (Poisson, mean 1).
 DARTS_AT_MOST = np.cumsum(np.exp(-1) / np.cumprod([1.0, *range(1, 18)]))
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -130,14 +131,50 @@ def _check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield rows.loc[found, ["left", "right"]]
 
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (left, right) of digests whose texts are similar enough."""
-    needed = pairs.select(F.explode(F.array("left", "right")).alias("digest")).distinct()
-    held = texts.join(needed, "digest", "left_semi").select("digest", "text").dropDuplicates(["digest"])
-    held = materialize(held, "texts")
-    full = (pairs.join(held.toDF("left", "left_text"), "left")
-            .join(held.toDF("right", "right_text"), "right"))
-    return materialize(full.mapInPandas(_check, "left string, right string"), "near")
+def _links_between(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links that connect all similar texts of two blocks, at most one per text.
+
+    Only pairs with a stray on the left side and another class on the right are compared."""
+    rows = rows.drop_duplicates("digest").reset_index(drop=True)
+    elements, owner, weights = bags(*shingles(rows["text"], SHINGLE_WORDS))
+    # The n-th occurrence of a run is a thing of its own, so shared weight is a number of shared things.
+    many = weights.astype(np.int64)
+    nth = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+    owner = np.repeat(owner, many)
+    things = np.unique(mix(np.repeat(elements, many) + STEP * nth.astype(np.uint64)), return_inverse=True)[1]
+    starts, total = np.searchsorted(owner, np.arange(len(rows) + 1)), np.bincount(owner, minlength=len(rows))
+    own, classes, found = np.zeros(len(things), dtype=bool), rows["class"].to_numpy(), []
+    for i in np.flatnonzero(rows["stray"]):
+        mine = things[starts[i]:starts[i + 1]]
+        own[mine] = True
+        shared = np.bincount(owner[own[things]], minlength=len(rows))
+        own[mine] = False
+        near = (shared >= SIMILARITY * np.maximum(total[i] + total - shared, 1)) & (classes != classes[i])
+        found += [(i, j) for j in np.flatnonzero(near)]
+    pairs = np.array(found, dtype=np.int64).reshape(-1, 2)
+    low = lowest_linked(len(rows), pairs[:, 0], pairs[:, 1])
+    moved = low != np.arange(len(rows))
+    return pd.DataFrame({"left": rows["digest"][moved], "right": rows["digest"].to_numpy()[low[moved]]})
+
+
+def _stray_links(met: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links of texts outside their hub's class to others that met the same hub."""
+    rows = (met.join(classes, "digest", "left").withColumn("class", F.coalesce("class", "digest"))
+            .join(classes.toDF("hub", "hub_class"), "hub", "left")
+            .withColumn("stray", F.col("class") != F.coalesce("hub_class", "hub")).drop("hub_class"))
+    rows = materialize(rows, "met")
+    groups = rows.groupBy("hub").agg(F.count("*").alias("met"), F.count_if("stray").alias("strays"))
+    groups = groups.where("strays > 0 and met > 1").select(
+        "hub", *[F.ceil(F.col(c) / BLOCK_TEXTS).cast("int").alias(c) for c in ("met", "strays")])
+    rows = rows.join(groups, "hub")
+    place = F.xxhash64("digest")
+    every = [F.sequence(F.lit(0), F.col(c) - 1) for c in ("strays", "met")]
+    lefts = rows.where("stray").withColumn("a", F.pmod(place, F.col("strays"))).withColumn("b", F.explode(every[1]))
+    rights = rows.withColumn("b", F.pmod(place, F.col("met"))).withColumn("a", F.explode(every[0]))
+    # A stray may stand on both sides; as one of the right it is not compared anew.
+    rights = rights.withColumn("stray", F.lit(False))
+    blocks_ = lefts.unionByName(rights).groupBy("hub", "a", "b", "digest", "class").agg(F.max("stray").alias("stray"))
+    return blocks_.join(texts, "digest").groupBy("hub", "a", "b").applyInPandas(_links_between, "left string, right string")
 
 
 def near_copy_classes(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -153,8 +190,10 @@ def near_copy_classes(documents: DataFrame, id_col: str = "doc_id", text_col: st
     Texts that share a band are candidates.  To avoid all pairs of a large
     group, each band's texts are first compared with one of them only: the hub,
     which meets most others over all bands.  Once those links have formed
-    classes, texts left outside the hub's class are compared with every text of
-    the band that is not in their own class, so no link between classes is lost.
+    classes, texts left outside their hub's class are compared with every text
+    of another class that met the same hub, so no link between classes is lost.
+    That happens in blocks spread over the tasks, which return only the links
+    that connect something.
     """
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("digest", F.md5("text"))
     full = texts.where("text is not null")
@@ -167,20 +206,16 @@ def near_copy_classes(documents: DataFrame, id_col: str = "doc_id", text_col: st
     rows = materialize(rows.join(shared, "band"), "bands")
     meets = rows.groupBy("digest").agg(F.sum("size").alias("meets"))
     hubs = rows.join(meets, "digest").groupBy("band").agg(F.max(F.struct("meets", "digest"))["digest"].alias("hub"))
-    rows = rows.select("digest", "band").join(hubs, "band")
-    pair = [F.least("digest", "other").alias("left"), F.greatest("digest", "other").alias("right")]
-    tried = materialize(rows.withColumnRenamed("hub", "other").where("digest != other").select(*pair).distinct(), "pairs")
-    near = _verified(tried, full)
-
+    met = rows.join(hubs, "band").where("digest != hub").select("digest", "hub").distinct()
+    met = materialize(met, "met")
+
+    needed = rows.select("digest").distinct()
+    held = materialize(full.select("digest", "text").join(needed, "digest", "left_semi").dropDuplicates(["digest"]), "texts")
+    pairs = (met.toDF("left", "right").join(held.toDF("left", "left_text"), "left")
+             .join(held.toDF("right", "right_text"), "right"))
+    near = materialize(pairs.mapInPandas(_check, "left string, right string"), "near")
     classes = connected_components(near, "left", "right").toDF("digest", "class")
-    rows = (rows.join(classes, "digest", "left").withColumn("class", F.coalesce("class", "digest"))
-            .join(classes.toDF("hub", "hub_class"), "hub", "left")
-            .withColumn("stray", F.col("class") != F.coalesce("hub_class", "hub")))
-    rows = materialize(rows.select("band", "digest", "class", "stray"), "bands")
-    strays = rows.where("stray").select("band", F.col("digest").alias("other"), F.col("class").alias("other_class"))
-    more = (rows.join(strays, "band").where("class != other_class").select(*pair).distinct()
-            .join(tried, ["left", "right"], "left_anti"))
-    near = near.union(_verified(materialize(more, "pairs"), full))
+    near = near.union(materialize(_stray_links(met, classes, held), "near"))
 
     classes = connected_components(near, "left", "right").toDF("digest", "class")
     members = (sketches.groupBy("digest").agg(F.min_by("id", F.struct("id")).alias("id"))
