@@ -110,7 +110,8 @@ def judge_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url
     split = with_grams(urls)
     grams = split.groupBy("gram").agg(*[F.count(F.when(F.col("learns") == c, 1)).alias(c) for c in CLASSES])
     ratios = materialize(gram_ratios(materialize(grams, "grams")), "ratios")
-    scores = split.select("url", "gram").join(ratios, "gram").groupBy("url").agg(F.avg("ratio").alias("score"))
+    # Spark takes the exploded rows for as small as the URLs and would broadcast them.
+    scores = split.select("url", "gram").hint("merge").join(ratios, "gram").groupBy("url").agg(F.avg("ratio").alias("score"))
     scores = materialize(urls.join(scores, "url"), "scores")
 
     limit = calibrated_limit(scores.where(held_out & F.col("known").isNotNull()))
