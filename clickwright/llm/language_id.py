@@ -90,7 +90,8 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     receives the centroids, ``CENTROIDS`` x ``WIDTH`` numbers a language."""
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull())
-    share = rows.groupBy("lang").agg((F.lit(float(SAMPLE)) / F.count("*")).alias("share"))
+    # One small row per language: once written, its size is known and the texts need no shuffle to meet it.
+    share = materialize(rows.groupBy("lang").agg((F.lit(float(SAMPLE)) / F.count("*")).alias("share")), "share")
     drawn = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 30)) < F.col("share") * (1 << 30)
     sample = materialize(rows.join(share, "lang").where(drawn).select("lang", "text"), "sample")
 
