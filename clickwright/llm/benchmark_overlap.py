@@ -59,7 +59,7 @@ class Index:
         weight = idf[number] * count * (K1 + 1) / (count + norm[item])
         weight /= np.bincount(item, weight, len(items))[item]
         self.item_starts = np.searchsorted(item, np.arange(len(items) + 1))
-        self.item_terms, self.item_weights = term, weight
+        self.items, self.item_terms, self.item_weights = item, term, weight
 
         # Keep each item's rarest terms until they hold enough weight.
         order = np.lexsort((held_by[number], item))
@@ -110,15 +110,15 @@ class Index:
         for text, first, block in self.candidates(words, starts):
             passage = words[first:min(first + 2 * self.window, starts[text + 1])]
             terms, runs = np.unique(passage), None
-            for item in range(block * BLOCK_ITEMS, min((block + 1) * BLOCK_ITEMS, len(self.ids))):
-                own = slice(self.item_starts[item], self.item_starts[item + 1])
-                score = self.item_weights[own][np.isin(self.item_terms[own], terms)].sum()
-                if score < SCORE:
-                    continue
+            items = np.arange(block * BLOCK_ITEMS, min((block + 1) * BLOCK_ITEMS, len(self.ids)))
+            own = slice(self.item_starts[items[0]], self.item_starts[items[-1] + 1])
+            held = terms[np.minimum(np.searchsorted(terms, self.item_terms[own]), len(terms) - 1)] == self.item_terms[own]
+            scores = np.bincount(self.items[own] - items[0], self.item_weights[own] * held, len(items))
+            for item, score in zip(items[scores >= SCORE], scores[scores >= SCORE]):
                 runs = windows(passage, np.array([0, len(passage)]), RUN_WORDS)[0] if runs is None else runs
                 shares = [np.isin(x[item], runs).mean() if len(x[item]) else None for x in self.runs]
                 if all(s is None or s >= OVERLAP for s in shares):
-                    yield text, item, float(score), *shares
+                    yield text, int(item), float(score), *shares
 
 
 FOUND = ["item_id", "score", "question_overlap", "answer_overlap"]
