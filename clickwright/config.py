@@ -68,17 +68,6 @@ class JobConfig:
     standardization: bool = True
     # Parallel model fits submitted to the cluster at once.
     fit_parallelism: int = 8
-    # Training rows per task of a fit, and the most tasks one fit uses.
+    # Training rows per task of a fit.
     fit_rows_per_partition: int = 500_000
-    fit_max_partitions: int = 2_000
-    # Penalised fits of creatives with at most this many training rows and
-    # tokens are solved together in one grouped job instead of by MLlib.
-    small_fit_rows: int = 50_000
-    small_fit_width: int = 1_500
-    # Also solve small unpenalised fits that way (with a negligible 1e-9
-    # penalty for stability); for jobs whose answer is the exact optimum.
-    small_fit_unpenalised: bool = False
-    # Largest row count of a small table that may be broadcast to every
-    # executor; bigger tables are joined with a shuffle.
-    broadcast_rows: int = 2_000_000
     time_defaults: dict = field(default_factory=lambda: dict(TIME_DEFAULTS))

@@ -1,8 +1,8 @@
 """Parsers of the three JSON payloads embedded in every impression.
 
-``from_json`` is permissive: malformed text gives null leaves, keys are
-case-sensitive, a JSON number read into a string leaf gives its text and a
-lone object read as an array gives a one-element array.
+Text that is not one complete JSON value gives nulls, keys are case-sensitive,
+a JSON number read into a string leaf gives its text and a lone object read as
+an array gives a one-element array.
 """
 
 from __future__ import annotations
@@ -42,11 +42,7 @@ def exchange_config_schema(pdata_leaves=EXCHANGE_PDATA_LEAVES,
                            intent_leaves=EXCHANGE_INTENT_LEAVES) -> str:
     inner = [f"`intent`: {_struct(intent_leaves)}"] if intent_leaves else []
     inner += [f"`{x}`: string" for x in pdata_leaves]
-    return f"pdata struct<{', '.join(inner)}>"
-
-
-def creative_rows_schema(leaves=CREATIVE_ROW_LEAVES) -> str:
-    return f"array<{_struct(leaves)}>"
+    return f"struct<pdata: struct<{', '.join(inner)}>>"
 
 
 def creative_metadata_schema(zip_leaves=METADATA_ZIP_LEAVES,
@@ -54,28 +50,42 @@ def creative_metadata_schema(zip_leaves=METADATA_ZIP_LEAVES,
     inner = [f"`{x}`: string" for x in zip_leaves]
     if data_leaves:
         inner.append(f"`data`: {_struct(data_leaves)}")
-    return f"ZIP struct<{', '.join(inner)}>"
+    return f"struct<ZIP: struct<{', '.join(inner)}>>"
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _complete(text, schema: str) -> Column:
+    """``from_json`` of a text that must be one complete value.
+
+    Read as the only element of an array, text followed by anything else is
+    malformed or gives a second element."""
+    held = F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), f"array<{schema}>", {"allowSingleQuotes": "false"})
+    return F.get(F.get(F.filter(F.array(held), lambda a: F.size(a) == 1), 0), 0)
+
+
 def parse_exchange_config(text, pdata_leaves=EXCHANGE_PDATA_LEAVES,
                           intent_leaves=EXCHANGE_INTENT_LEAVES) -> Column:
     """``exconfig`` text as a struct ``pdata{intent{...}, ...}``."""
-    return F.from_json(_col(text), exchange_config_schema(pdata_leaves, intent_leaves))
+    return _complete(text, exchange_config_schema(pdata_leaves, intent_leaves))
 
 
 def parse_creative_rows(text, leaves=CREATIVE_ROW_LEAVES) -> Column:
-    """``dsData`` text as an array of creative-row structs."""
-    return F.from_json(_col(text), creative_rows_schema(leaves))
+    """``dsData`` text as an array of creative-row structs.
+
+    Elements are read one by one, so one that is no object has null leaves and
+    leaves the others as they are."""
+    text = F.trim(_col(text))
+    rows = F.when(text.startswith("{"), F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
+    return F.transform(_complete(rows, "array<string>"), lambda row: F.from_json(row, _struct(leaves)))
 
 
 def parse_creative_metadata(text, zip_leaves=METADATA_ZIP_LEAVES,
                             data_leaves=METADATA_DATA_LEAVES) -> Column:
     """``dsMetaData_v2`` text as a struct ``ZIP{..., data{...}}``."""
-    return F.from_json(_col(text), creative_metadata_schema(zip_leaves, data_leaves))
+    return _complete(text, creative_metadata_schema(zip_leaves, data_leaves))
 
 
 def first_element(array) -> Column:
@@ -95,8 +105,10 @@ def json_kind(text) -> Column:
     JSON value (truncated, bad syntax, empty).
     """
     t = _col(text)
+    held = F.concat(F.lit("["), t, F.lit("]"))
+    complete = (F.json_array_length(held) == 1) & F.try_parse_json(held).isNotNull()
     return (F.when(t.isNull(), F.lit(None).cast("string"))
+            .when(~F.coalesce(complete, F.lit(False)), "malformed")
             .when(F.json_object_keys(t).isNotNull(), "object")
             .when(F.json_array_length(t).isNotNull(), "array")
-            .when(F.try_parse_json(t).isNotNull(), "scalar")
-            .otherwise("malformed"))
+            .otherwise("scalar"))

@@ -19,8 +19,10 @@ def lenient_int(text) -> Column:
     Surrounding blanks are ignored; null, empty, non-numeric or out-of-range
     text gives null instead of an error ('330.0' -> 330, '300.5' -> 300).
     """
-    number = F.trim(_col(text)).try_cast("double")
-    return number.try_cast("int")
+    trimmed = F.trim(_col(text))
+    # A cast alone would also read '300d' and hexadecimal notation.
+    decimal = trimmed.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
+    return F.when(decimal, trimmed.try_cast("double").try_cast("int"))
 
 
 def local_epoch_millis(ms, offset_minutes) -> Column:

@@ -60,8 +60,7 @@ def build_vocabulary(levels: DataFrame, by=()) -> DataFrame:
                          "index", by=by)
     ranked = ranked.withColumn("index", F.col("index").cast("int"))
     starts = ranked.groupBy(*by, "field_pos").agg(F.min("index").alias("block_start"))
-    # One row per field (times groups): a proven small table.
-    vocab = ranked.join(F.broadcast(starts), on=[*by, "field_pos"])
+    vocab = ranked.join(starts, on=[*by, "field_pos"])
     return vocab.select(*by, "index", "field", "value",
                         feature_token("field", "value").alias("token"),
                         F.col("count").cast("long"), "field_pos", "block_start")
@@ -83,17 +82,13 @@ def field_blocks(vocab: DataFrame, by=()) -> DataFrame:
 
 
 def example_tokens(examples: DataFrame, vocab: DataFrame, fields=FEATURES,
-                   carry=("row_id",), by=(), vocab_rows: int | None = None,
-                   broadcast_rows: int = 2_000_000) -> DataFrame:
+                   carry=("row_id",), by=()) -> DataFrame:
     """Explode examples into their tokens: ``carry``, ``by``, ``field_pos``,
     ``index``, ``local_idx`` (position within the field's block) and
-    ``token``.  The vocabulary is broadcast only when ``vocab_rows`` shows it
-    is small; otherwise the join shuffles on (field, value)."""
+    ``token``."""
     values = field_values(examples, fields, carry=[*carry, *by])
     v = vocab.select(*by, "field_pos", "value", "index", "token",
                      (F.col("index") - F.col("block_start")).cast("int").alias("local_idx"))
-    if vocab_rows is not None and vocab_rows <= broadcast_rows:
-        v = F.broadcast(v)
     return values.join(v, on=[*by, "field_pos", "value"], how="inner").drop("value")
 
 
@@ -109,13 +104,10 @@ def active_indices(tokens: DataFrame, key: str = "row_id", carry=()) -> DataFram
 
 
 def resolve_tokens(indexed: DataFrame, vocab: DataFrame, key: str = "row_id",
-                   indices: str = "indices", by=(), carry=(),
-                   vocab_rows: int | None = None, broadcast_rows: int = 2_000_000) -> DataFrame:
+                   indices: str = "indices", by=(), carry=()) -> DataFrame:
     """Names of each row's active indices, looked up by index: ``tokens``."""
     ex = indexed.select(key, *by, *carry, F.explode(indices).alias("index"))
     v = vocab.select(*by, "index", "token")
-    if vocab_rows is not None and vocab_rows <= broadcast_rows:
-        v = F.broadcast(v)
     j = ex.join(v, on=[*by, "index"], how="left")
     agg = j.groupBy(key, *by, *carry).agg(
         F.sort_array(F.collect_list(F.struct("index", "token"))).alias("_t"))

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickwright.config import JobConfig
-from clickwright.operators import small_fits
 from clickwright.session import scratch_path
 
 
@@ -69,18 +68,17 @@ def fit_segment_models(train_rows: DataFrame, blocks: DataFrame, keys=("segment"
     spark = train_rows.sparkSession
     keys, run_keys = list(keys), list(run_keys)
     path = scratch_path(spark, "train-rows")
-    rows = train_rows.select(*keys, "click", "local_idx")
-    schema = rows.schema
-    # Each task writes its own rows per creative, so a creative holding a
-    # large share of the rows is still written by many tasks.
-    rows.write.partitionBy(*keys).parquet(path)
-    # The declared schema keeps creative ids as text: folder names are never
-    # re-read as numbers (which would also drop leading zeros).
-    written = spark.read.schema(schema).parquet(path)
+    # Folders are named by a hash, as creative ids may be empty, hold slashes or look like numbers.
+    # Rebalancing gives each model few files and still splits a large one.
+    rows = (train_rows.select(F.xxhash64(*keys).alias("_model"), *keys, "click", "local_idx")
+            .hint("rebalance", F.col("_model")))
+    rows.write.partitionBy("_model").parquet(path)
+    written = spark.read.schema(rows.schema).parquet(path)
     # One row per model: the model list and sizes are bounded by the
     # number of creatives, not by the rows.
-    rows_of = {tuple(r[k] for k in keys): r["n"] for r in
-               written.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).collect()}
+    counted = written.groupBy("_model", *keys).agg(F.count(F.lit(1)).alias("n")).collect()
+    rows_of = {tuple(r[k] for k in keys): r["n"] for r in counted}
+    folder_of = {tuple(r[k] for k in keys): r["_model"] for r in counted}
     model_keys = sorted(rows_of, key=lambda k: -rows_of[k])
     size_rows = blocks.select(*run_keys, "field_pos", "block_size").collect()
     sizes_by_run: dict = {}
@@ -89,15 +87,15 @@ def fit_segment_models(train_rows: DataFrame, blocks: DataFrame, keys=("segment"
         sizes_by_run.setdefault(run, {})[r["field_pos"]] = r["block_size"]
 
     def fit(mk):
-        cond = F.lit(True)
+        own = F.col("_model") == folder_of[mk]
         for k, v in zip(keys, mk):
-            cond = cond & (F.col(k) == F.lit(v))
+            own = own & (F.col(k) == F.lit(v))
         run = tuple(v for k, v in zip(keys, mk) if k in run_keys)
         sizes = [sizes_by_run[run][i] for i in range(len(sizes_by_run[run]))]
-        data = _onehot_vectors(written.where(cond), sizes)
+        data = _onehot_vectors(written.where(own), sizes)
         # Each L-BFGS iteration is one Spark job over the creative's rows;
         # small creatives run as few tasks, large ones spread over many.
-        parts = max(1, min(config.fit_max_partitions, -(-rows_of[mk] // config.fit_rows_per_partition)))
+        parts = -(-rows_of[mk] // config.fit_rows_per_partition)
         m = _lr(config).fit(data.repartition(parts) if parts > 1 else data.coalesce(1))
         coef = m.coefficients.toArray()
         nz = coef.nonzero()[0]
@@ -110,38 +108,9 @@ def fit_segment_models(train_rows: DataFrame, blocks: DataFrame, keys=("segment"
                 [int(p) - starts[f] for p, f in zip(nz, field_of)],
                 [float(coef[p]) for p in nz], int(m.summary.totalIterations))
 
-    out_schema = coefficient_schema([schema[k] for k in keys])
-    # Penalised fits have one optimum, so small creatives (bounded rows and
-    # tokens, counted above) are solved together in one grouped job; the
-    # rest, and every unpenalised fit, go to MLlib.
-    def width(mk):
-        run = tuple(v for k, v in zip(keys, mk) if k in run_keys)
-        return sum(sizes_by_run[run].values())
-
-    grouped_ok = config.reg_param > 0 or config.small_fit_unpenalised
-    small = [mk for mk in model_keys if grouped_ok
-             and rows_of[mk] <= config.small_fit_rows and width(mk) <= config.small_fit_width]
-    large = [mk for mk in model_keys if mk not in set(small)]
-    tables = []
-    if small:
-        sizes_by_model = {}
-        for mk in small:
-            run = tuple(v for k, v in zip(keys, mk) if k in run_keys)
-            sizes_by_model[mk] = [sizes_by_run[run][i] for i in range(len(sizes_by_run[run]))]
-        chosen = spark.createDataFrame(small, T.StructType([schema[k] for k in keys]))
-        fitter = small_fits.grouped_fitter(keys, sizes_by_model, max(config.reg_param, 1e-9),
-                                           config.max_iter)
-        tables.append(written.join(F.broadcast(chosen), on=keys, how="left_semi")
-                      .groupBy(*keys).applyInPandas(fitter, out_schema))
-    if large:
-        workers = max(1, min(config.fit_parallelism, len(large)))
-        with ThreadPoolExecutor(max_workers=workers) as pool:
-            results = list(pool.map(fit, large))
-        tables.append(spark.createDataFrame(results, out_schema))
-    out = tables[0]
-    for t in tables[1:]:
-        out = out.unionByName(t)
-    return out
+    with ThreadPoolExecutor(max_workers=config.fit_parallelism) as pool:
+        results = list(pool.map(fit, model_keys))
+    return spark.createDataFrame(results, coefficient_schema([train_rows.schema[k] for k in keys]))
 
 
 def coefficient_schema(key_fields) -> T.StructType:
@@ -177,22 +146,18 @@ def model_weights(coefs: DataFrame, positions: DataFrame, keys=("segment",)) ->
 
 def score_tokens(tokens: DataFrame, weights: DataFrame, keys=("segment",),
                  row_key: str = "row_id", carry=(), on: str = "index",
-                 threshold: float = 0.5, weight_rows: int | None = None,
-                 broadcast_rows: int = JobConfig.broadcast_rows) -> DataFrame:
+                 threshold: float = 0.5) -> DataFrame:
     """Logistic scores of exploded example tokens.
 
     ``z`` = the model's bias plus the weights of the row's tokens, a token
     without a weight counting 0; ``probability = 1 / (1 + exp(-z))`` and
     ``prediction`` is 1 when the probability exceeds ``threshold``.  Rows
-    whose key has no model are dropped.  The weight table is broadcast only
-    when ``weight_rows`` shows it is small.
+    whose key has no model are dropped.
     """
     keys = list(keys)
     w = weights.where(F.col("token") != "bias").select(*keys, on, F.col("weight").alias("_w"))
     b = weights.where(F.col("token") == "bias").select(*keys, F.col("weight").alias("_b"))
     models = weights.select(*keys).distinct()
-    if weight_rows is not None and weight_rows <= broadcast_rows:
-        w, b, models = F.broadcast(w), F.broadcast(b), F.broadcast(models)
     t = tokens.join(models, on=keys, how="left_semi")
     z = (t.join(w, on=[*keys, on], how="left")
          .groupBy(row_key, *keys, *carry)

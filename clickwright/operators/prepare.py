@@ -129,16 +129,23 @@ def example_columns(df: DataFrame, config: JobConfig = JobConfig(), keep=()) ->
     null.  Text is never trimmed or case-folded.  The steps are separate
     operators; the optimiser runs them as one projection.
     """
-    # Each payload is parsed once into a struct column; the leaves are then
-    # read from it (the optimiser keeps the two projections apart rather
-    # than repeat a parse per leaf).
-    parsed = df.select(
-        "*",
+    return project_examples(parse_payloads(df), config, keep)
+
+
+def parse_payloads(df: DataFrame) -> DataFrame:
+    """Replace the payload texts by the leaves that examples need.  Each payload
+    is parsed once; its leaves are read in a later projection."""
+    return df.select(
+        *[c for c in df.columns if c not in PAYLOADS],
         payloads.parse_creative_metadata("dsMetaData_v2", ("mainDSrowID", "rowID"), ())["ZIP"].alias("_meta"),
         payloads.parse_exchange_config("exconfig", ("LI_NAME",), ())["pdata"]["LI_NAME"].alias("_li"),
         payloads.first_element(payloads.parse_creative_rows(
             "dsData", payloads.CREATIVE_FEATURE_LEAVES)).alias("_first"),
         time.epoch_seconds(time.local_epoch_millis("createdtime", time.lenient_int("tzo"))).alias("_secs"))
+
+
+def project_examples(parsed: DataFrame, config: JobConfig = JobConfig(), keep=()) -> DataFrame:
+    """The example columns of impressions with parsed payloads and ``click``."""
     paths = _source_paths(F.col("_secs"))
     paths.update({k: k for k in keep})
     ex = project_paths(parsed, paths)
@@ -161,5 +168,6 @@ def labelled_examples(impressions: DataFrame, clicks: DataFrame,
     equal for a click to count, so each log day is labelled by its own clicks.
     """
     kept = require_not_null(filter_in(impressions, "adid", config.allowed_ads), PAYLOADS)
-    labelled = attach_outcomes(kept, clicks, key=[*by, "adrequestid"])
-    return example_columns(labelled, config, [*by, *[k for k in keep if k not in by]])
+    # Payload texts are large: they are parsed first and take no part in the join.
+    labelled = attach_outcomes(parse_payloads(kept), clicks, key=[*by, "adrequestid"])
+    return project_examples(labelled, config, [*by, *[k for k in keep if k not in by]])

@@ -4,9 +4,8 @@ A window partitioned by a group sorts each whole group in one task, which
 stalls when one group (one field's levels, one creative's scores) holds a
 large share of the rows.  ``running_total`` instead range-partitions the
 rows by the full order, takes running sums inside each range partition and
-adds the totals of all earlier partitions of the same group.  Only the small
-per-partition totals table (at most one row per partition and group boundary)
-is broadcast.
+adds the totals of all earlier partitions of the same group.  The totals
+table has at most one row per partition and group boundary.
 """
 
 from __future__ import annotations
@@ -16,10 +15,6 @@ from pyspark.sql import functions as F
 
 from clickwright.session import materialize
 
-# Inputs with at most this many rows (counted first) are ranked with a plain
-# window; only larger ones take the distributed path.
-SMALL_ROWS = 1_000_000
-
 _PID = "_range_part"
 _LOCAL = "_local_total"
 _OFFSET = "_earlier_total"
@@ -30,23 +25,14 @@ def _as_col(c) -> Column:
 
 
 def running_total(df: DataFrame, order, value, out: str, by=(),
-                  num_partitions: int | None = None,
-                  small_rows: int | None = SMALL_ROWS) -> DataFrame:
+                  num_partitions: int | None = None) -> DataFrame:
     """Add ``out``: the inclusive running sum of ``value`` within each group
     of ``by``, in the order of ``order`` (which must be unique per row within
     a group for a deterministic result).
-
-    When a count shows the input has at most ``small_rows`` rows, a plain
-    window does the work (every group is then provably small); pass
-    ``small_rows=None`` to always take the distributed path.
     """
     by = list(by)
     order = [_as_col(c) for c in order]
     value = _as_col(value)
-    if small_rows is not None and df.count() <= small_rows:
-        w = (Window.partitionBy(*by).orderBy(*order)
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        return df.withColumn(out, F.sum(value).over(w))
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = (df.withColumn("_value", value)
              .repartitionByRange(n, *[F.col(b) for b in by], *order)
@@ -67,16 +53,15 @@ def running_total(df: DataFrame, order, value, out: str, by=(),
     cond = local[_PID] == offsets["_o_pid"]
     for b in by:
         cond = cond & local[b].eqNullSafe(offsets[f"_o_{b}"])
-    joined = local.join(F.broadcast(offsets), cond, how="inner")
+    joined = local.join(offsets, cond, how="inner")
     return (joined.withColumn(out, F.col(_OFFSET) + F.col(_LOCAL))
             .drop(_PID, _LOCAL, _OFFSET, "_value", "_o_pid", *[f"_o_{b}" for b in by]))
 
 
 def dense_index(df: DataFrame, order, out: str, by=(), start: int = 0,
-                num_partitions: int | None = None,
-                small_rows: int | None = SMALL_ROWS) -> DataFrame:
+                num_partitions: int | None = None) -> DataFrame:
     """Number the rows of each ``by`` group ``start, start+1, ...`` in the
     order of ``order`` (unique per row), without sorting a large group in
     one task."""
-    ranked = running_total(df, order, F.lit(1), "_rank", by, num_partitions, small_rows)
+    ranked = running_total(df, order, F.lit(1), "_rank", by, num_partitions)
     return ranked.withColumn(out, (F.col("_rank") - 1 + start).cast("long")).drop("_rank")

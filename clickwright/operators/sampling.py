@@ -12,86 +12,36 @@ from pyspark.sql import functions as F
 
 from clickwright.config import JobConfig
 from clickwright.functions.text import in_training, salted_md5
-from clickwright.operators.ranking import SMALL_ROWS, dense_index
-from clickwright.session import materialize
-
-
-# Hex digits of the salted md5 used as a uniform number for the pre-filter.
-_PREFIX_DIGITS = 12
-_PREFIX_RANGE = 16 ** _PREFIX_DIGITS
+from clickwright.operators.ranking import dense_index
 
 
 def sample_keys(df: DataFrame, key: str, n: int, salt: str, label: str = "click",
-                by=(), small_rows: int | None = SMALL_ROWS) -> DataFrame:
+                by=()) -> DataFrame:
     """Choose up to ``n`` distinct non-null negative keys per ``by`` group.
 
     Candidates are the keys of rows with ``label`` 0, ordered by
     ``md5(salt || key)`` and then by key; the first ``n`` are chosen (all of
     them if fewer).  ``rank`` is the position from 1.
-
-    The hash is uniform, so the first ``n`` of ``N`` candidates lie below
-    about ``n / N`` of the hash range.  Only candidates below a generous cut
-    are ranked (a distributed sort of about ``1.1 n`` rows instead of all
-    ``N``); a group whose cut kept fewer than ``n`` is ranked in full, so the
-    result is always exact.  At most ``small_rows`` candidates in all are
-    ranked directly.
     """
     by = list(by)
-    groups = by or ["_all"]
-    base = df if by else df.withColumn("_all", F.lit(0))
-    cands = materialize(
-        base.where((F.col(label) == 0) & F.col(key).isNotNull())
-        .select(*groups, key).distinct()
-        .withColumn("_h", salted_md5(key, salt))
-        .withColumn("_u", F.conv(F.substring("_h", 1, _PREFIX_DIGITS), 16, 10).cast("decimal(20,0)")),
-        "negative-candidates")
-    # One row per group: a proven small table, broadcast below.
-    sizes = cands.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n")).cache()
-    if small_rows is not None and (sizes.agg(F.sum("_n")).first()[0] or 0) <= small_rows:
-        ranked = dense_index(cands, ["_h", key], "rank", by=groups, start=1)
-        return ranked.where(F.col("rank") <= F.lit(n)).select(*by, key, "rank")
-    frac = F.least(F.lit(1.0), (F.lit(float(n)) * 1.1 + 1000.0) / F.col("_n"))
-    cuts = materialize(sizes.withColumn(
-        "_cut", F.floor(frac * F.lit(float(_PREFIX_RANGE))).cast("decimal(20,0)")), "negative-cuts")
-    everything = F.col("_cut") >= F.lit(_PREFIX_RANGE)
-    sub = (cands.join(F.broadcast(cuts), on=groups)
-           .where((F.col("_u") < F.col("_cut")) | everything).select(*cands.columns))
-    kept = sub.groupBy(*groups).agg(F.count(F.lit(1)).alias("_k"))
-    short = (cuts.join(kept, on=groups, how="left")
-             .where(F.coalesce(F.col("_k"), F.lit(0)) < F.least(F.col("_n"), F.lit(n)))
-             .select(*groups))
-    if short.limit(1).count() > 0:
-        # The cut kept too few for some group: rank that group in full.
-        sub = (sub.join(F.broadcast(short), on=groups, how="left_anti")
-               .unionByName(cands.join(F.broadcast(short), on=groups, how="left_semi")))
-    ranked = dense_index(sub, ["_h", key], "rank", by=groups, start=1, small_rows=small_rows)
+    candidates = (df.where((F.col(label) == 0) & F.col(key).isNotNull())
+                  .select(*by, key).distinct().withColumn("_h", salted_md5(key, salt)))
+    ranked = dense_index(candidates, ["_h", key], "rank", by=by, start=1)
     return ranked.where(F.col("rank") <= F.lit(n)).select(*by, key, "rank")
 
 
-def exclude_keys(df: DataFrame, keys: DataFrame, key: str, by=(),
-                 n_keys: int | None = None, broadcast_rows: int = JobConfig.broadcast_rows) -> DataFrame:
-    """Rows of ``df`` whose key is not among ``keys``; null keys are kept.
-
-    The key list is broadcast only when its size is known to be small.
-    """
+def exclude_keys(df: DataFrame, keys: DataFrame, key: str, by=()) -> DataFrame:
+    """Rows of ``df`` whose key is not among ``keys``; null keys are kept."""
     on = [*by, key]
-    k = keys.select(*on)
-    if n_keys is not None and n_keys <= broadcast_rows:
-        k = F.broadcast(k)
-    return df.join(k, on=on, how="left_anti")
+    return df.join(keys.select(*on), on=on, how="left_anti")
 
 
 def drop_negatives(df: DataFrame, n: int, key: str = "adrequestid",
-                   salt: str = JobConfig.drop_salt, label: str = "click", by=(),
-                   broadcast_rows: int = JobConfig.broadcast_rows) -> DataFrame:
+                   salt: str = JobConfig.drop_salt, label: str = "click", by=()) -> DataFrame:
     """Remove every row of the ``n`` sampled negative keys (per ``by`` group).
 
-    Positives and rows with a null key are never removed.  At most ``n`` keys
-    per group are chosen, which bounds the broadcast key list.
-    """
-    chosen = sample_keys(df, key, n, salt, label, by)
-    return exclude_keys(df, chosen, key, by, n_keys=n if not by else None,
-                        broadcast_rows=broadcast_rows)
+    Positives and rows with a null key are never removed."""
+    return exclude_keys(df, sample_keys(df, key, n, salt, label, by), key, by)
 
 
 def with_split(df: DataFrame, key: str = "adrequestid", salt: str = JobConfig.split_salt,

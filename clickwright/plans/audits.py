@@ -155,13 +155,14 @@ def quarantine(impressions_df: DataFrame):
 
 
 def payload_quarantine(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """Validate the three payloads of every impression, write the problem
-    rows to their own table and return them.  The clean rows are what
-    ``quarantine`` passes on, unchanged, to the jobs that read them."""
-    _, problems = quarantine(impressions(spark, tables_dir))
+    """Validate the three payloads of every impression.  Writes the problem
+    rows to ``problems`` and the clean rows, unchanged, to ``clean`` below
+    ``out_path``, and returns the problem rows."""
+    clean, problems = quarantine(impressions(spark, tables_dir))
     path = out_path or scratch_path(spark, "payload-quarantine")
-    problems.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    clean.write.mode("overwrite").parquet(f"{path}/clean")
+    problems.write.mode("overwrite").parquet(f"{path}/problems")
+    return spark.read.parquet(f"{path}/problems")
 
 
 def repeated_impressions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,9 +172,9 @@ def repeated_impressions(spark: SparkSession, tables_dir: str) -> DataFrame:
     content = [c for c in cols if c not in ("log_date", "log_hour")]
 
     def row_hash(cs):
-        # Two independent 64-bit hashes: distinct counts shuffle 16 bytes
-        # per row instead of the row, with negligible collision odds.
-        return F.struct(F.xxhash64(*cs), F.hash(*cs), F.xxhash64(F.lit("salt"), *cs))
+        # Distinct counts shuffle a digest instead of the row.  Nulls are written
+        # out: a value that moves to another column makes another row.
+        return F.sha2(F.to_json(F.struct(*cs), {"ignoreNullFields": "false"}), 256)
 
     hashed = imp.select(ID, row_hash(cols).alias("_row"), row_hash(content).alias("_content"),
                         F.struct("log_date", "log_hour").alias("_hour"))
@@ -217,7 +218,7 @@ def unknown_creatives(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("segment", "adid", "rows", F.coalesce("in_feed", F.lit(False)).alias("in_feed")))
 
 
-def creative_feed_drift(spark: SparkSession, tables_dir: str, broadcast_rows: int = 2_000_000) -> DataFrame:
+def creative_feed_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per creative listed in the feed, how often the first creative row
     served in an impression differs from the feed's main row in heading,
     adSize or url (null equals null), to spot stale feed data."""
@@ -229,9 +230,6 @@ def creative_feed_drift(spark: SparkSession, tables_dir: str, broadcast_rows: in
     main = feed.where(F.col("rowid") == F.col("main_ds_row_id")).select(
         F.col("main_ds_row_id").alias("segment"), F.col("heading").alias("_h"),
         F.col("adSize").alias("_a"), F.col("url").alias("_u"))
-    # The feed is broadcast only when its counted size is small.
-    if main.count() <= broadcast_rows:
-        main = F.broadcast(main)
     j = imp.join(main, "segment")
     differs = {n: ~F.col("_f")[n].eqNullSafe(F.col(c)) for n, c in
                (("heading", "_h"), ("adSize", "_a"), ("url", "_u"))}

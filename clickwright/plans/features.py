@@ -30,8 +30,7 @@ def downsample_negatives(spark: SparkSession, tables_dir: str,
                          config: JobConfig = JobConfig()) -> DataFrame:
     """Example rows left after removing the sampled negative ids."""
     kept = sampling.drop_negatives(examples(spark, tables_dir, config),
-                                   config.negatives_to_remove, salt=config.drop_salt,
-                                   broadcast_rows=config.broadcast_rows)
+                                   config.negatives_to_remove, salt=config.drop_salt)
     return kept.select("adrequestid", "maindsrowid", "click")
 
 

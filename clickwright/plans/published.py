@@ -65,17 +65,15 @@ def score_with_published_weights(spark: SparkSession, tables_dir: str,
                                  config: JobConfig = JobConfig()) -> DataFrame:
     """Score every example of a creative with a current published run."""
     reg = materialize(_registry(spark, tables_dir))
-    n_weights = reg.count()
     ex = encode.with_row_ids(examples(spark, tables_dir, config)
                              .withColumnRenamed("maindsrowid", "segment"))
     vals = encode.field_values(ex, FEATURES, carry=("row_id", "segment", "click", "adrequestid"))
     tokens = vals.withColumn("token", feature_token("field", "value"))
     weights = reg.select("segment", "token", "weight")
     scored = model.score_tokens(tokens, weights, keys=("segment",), carry=("click", "adrequestid"),
-                                on="token", threshold=config.threshold, weight_rows=n_weights,
-                                broadcast_rows=config.broadcast_rows)
+                                on="token", threshold=config.threshold)
     ids = reg.select("segment", "model_id").distinct()
-    return (scored.join(F.broadcast(ids) if n_weights <= config.broadcast_rows else ids, "segment")
+    return (scored.join(ids, "segment")
             .select("adrequestid", "segment", "model_id", "click", "probability", "prediction"))
 
 

@@ -27,7 +27,7 @@ def approx_frequent_levels(spark: SparkSession, tables_dir: str, share: float =
 
     A frequent-items pass (bounded counters per field) proposes at most
     1/``support`` candidates per field; only those candidates are then
-    counted, in one pass with the small candidate table broadcast.
+    counted.
     """
     # Three passes read the examples (frequent items, candidate counts, the
     # total), so the feature columns are pinned once.
@@ -38,7 +38,7 @@ def approx_frequent_levels(spark: SparkSession, tables_dir: str, share: float =
         F.struct(F.lit(f).alias("field"), F.col(f"{f}_freqItems").alias("items")) for f in FEATURES])))
     cands = cands.select("field", F.explode("items").alias("value"))
     v = encode.field_values(ex, FEATURES)
-    counted = v.join(F.broadcast(cands), ["field", "value"]).groupBy("field", "value").agg(
+    counted = v.join(cands, ["field", "value"]).groupBy("field", "value").agg(
         F.count(F.lit(1)).alias("est_rows"))
     total = ex.count()
     return counted.where(F.col("est_rows") >= F.lit(share * total))

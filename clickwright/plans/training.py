@@ -54,8 +54,7 @@ class ClickModelRun:
         ex = self.examples
         if self.remove_negatives and self.config.negatives_to_remove > 0:
             ex = sampling.drop_negatives(ex, self.config.negatives_to_remove,
-                                         salt=self.config.drop_salt, by=self.by,
-                                         broadcast_rows=self.config.broadcast_rows)
+                                         salt=self.config.drop_salt, by=self.by)
         ex = sampling.with_split(ex, salt=self.config.split_salt, cut=self.config.train_cut)
         return encode.with_row_ids(ex.withColumn("segment", F.col("maindsrowid")))
 
@@ -73,17 +72,12 @@ class ClickModelRun:
         # the same way after a lost executor) is enough.
         return encode.build_vocabulary(self.levels, by=self.by).cache()
 
-    @cached_property
-    def vocabulary_rows(self) -> int:
-        return self.vocabulary.count()
-
     @cached_property
     def tokens(self) -> DataFrame:
         """One row per (example row, field) with its vocabulary index."""
         return encode.example_tokens(
             self.rows, self.vocabulary, self.features,
-            carry=("row_id", "segment", "split", "click", "adrequestid"), by=self.by,
-            vocab_rows=self.vocabulary_rows, broadcast_rows=self.config.broadcast_rows)
+            carry=("row_id", "segment", "split", "click", "adrequestid"), by=self.by)
 
     @cached_property
     def indexed(self) -> DataFrame:
@@ -109,7 +103,7 @@ class ClickModelRun:
     def positions(self) -> DataFrame:
         """Per fitted creative, its training tokens renumbered within each
         field block (``local``); its model vector has one position each."""
-        active = self.active_tokens.join(F.broadcast(self.trainable), on=self.keys, how="left_semi")
+        active = self.active_tokens.join(self.trainable, on=self.keys, how="left_semi")
         return encode.model_positions(active, keys=self.keys).cache()
 
     @cached_property
@@ -117,7 +111,7 @@ class ClickModelRun:
         if self.n_trainable == 0:
             return self._no_models()
         train = (self.tokens.where(F.col("split") == "train")
-                 .join(F.broadcast(self.trainable), on=self.keys, how="left_semi")
+                 .join(self.trainable, on=self.keys, how="left_semi")
                  .join(self.positions.select(*self.keys, "index", "local"), on=[*self.keys, "index"]))
         rows = train.groupBy("row_id", *self.keys, "click").agg(
             F.sort_array(F.collect_list(F.struct("field_pos", "local"))).alias("_loc"))
@@ -155,8 +149,7 @@ class ClickModelRun:
         prediction."""
         return model.score_tokens(
             self.tokens, self.weights, keys=self.keys,
-            carry=("split", "click", "adrequestid"), threshold=self.config.threshold,
-            weight_rows=self.weights.count(), broadcast_rows=self.config.broadcast_rows)
+            carry=("split", "click", "adrequestid"), threshold=self.config.threshold)
 
     @cached_property
     def evaluation(self) -> DataFrame:

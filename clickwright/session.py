@@ -27,8 +27,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unique folder path below the shared checkpoint folder."""
-    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    """A new, unique folder path below the shared checkpoint folder.  Whatever
+    is written there is removed when the application ends."""
+    path = f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    # Only paths that exist can be marked, and writers expect a new or an empty folder.
+    files.mkdirs(hpath)
+    files.deleteOnExit(hpath)
+    files.delete(hpath, False)
+    return path
 
 
 def materialize(df: DataFrame, name: str = "pinned") -> DataFrame:

@@ -98,11 +98,11 @@ def stream_hourly_ad_counts(spark: SparkSession, tables_dir: str, out_dir: str |
     out = out_dir or scratch_path(spark, "stream-hourly-ad-counts")
     imp_path, clk_path = _paths(tables_dir)
     imp = read_stream(spark, imp_path, logs.IMPRESSION_SCHEMA, files_per_batch).select(
-        "adid", "createdtime", F.lit(1).alias("_imp"), F.lit(0).alias("_clk"))
+        "adid", "createdtime", F.lit(1).alias("_imp"), F.lit(0).alias("_clk"), event_time().alias("_ts")).withWatermark("_ts", LATENESS)
     clk = read_stream(spark, clk_path, logs.CLICK_SCHEMA, files_per_batch).select(
-        "adid", "createdtime", F.lit(0).alias("_imp"), F.lit(1).alias("_clk"))
-    both = imp.unionByName(clk).withColumn("_ts", event_time()).withWatermark("_ts", LATENESS)
-    agg = (both.groupBy("adid", F.window("_ts", "1 hour").alias("_w"))
+        "adid", "createdtime", F.lit(0).alias("_imp"), F.lit(1).alias("_clk"), event_time().alias("_ts")).withWatermark("_ts", LATENESS)
+    # Each log has its own watermark, so one that runs ahead does not make the other late.
+    agg = (imp.unionByName(clk).groupBy("adid", F.window("_ts", "1 hour").alias("_w"))
            .agg(F.sum("_imp").cast("long").alias("impressions"),
                 F.sum("_clk").cast("long").alias("clicks")))
     run_until_caught_up(agg.select("adid", F.col("_w.start").alias("window_start"),

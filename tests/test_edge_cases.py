@@ -94,7 +94,7 @@ def test_split_and_sample_do_not_depend_on_partitioning(spark):
     a = sampling.sample_keys(df.repartition(1), "adrequestid", 50, "drop:42:").collect()
     b = sampling.sample_keys(df.repartition(7), "adrequestid", 50, "drop:42:").collect()
     assert sorted(a) == sorted(b) and len(a) == 50
-    kept = sampling.drop_negatives(df, 50, broadcast_rows=JobConfig.broadcast_rows)
+    kept = sampling.drop_negatives(df, 50)
     assert kept.where(F.col("adrequestid").isNull()).count() == 1
     assert kept.where("click = 1").count() == df.where("click = 1").count()
     s1 = sampling.with_split(df.repartition(2)).collect()
@@ -108,13 +108,12 @@ def test_escape_keeps_one_value_per_line(spark):
     assert df.select(escape_text("t")).collect()[0][0] == "a\\tb\\nc\\\\d\\re"
 
 
-@pytest.mark.parametrize("n,small", [(10, None), (900, None), (1500, None), (900, 10**6)])
-def test_sample_equals_full_ranking(spark, n, small):
+@pytest.mark.parametrize("n", [10, 900, 1500])
+def test_sample_equals_full_ranking(spark, n):
     # Made-up request ids in two groups.
     df = spark.range(2000).select(F.concat(F.lit("id"), F.col("id").cast("string")).alias("adrequestid"),
                                   (F.col("id") % 2).alias("g"), F.lit(0).alias("click"))
-    got = sorted(map(tuple, sampling.sample_keys(df, "adrequestid", n, "drop:42:", by=["g"],
-                                                 small_rows=small).collect()))
+    got = sorted(map(tuple, sampling.sample_keys(df, "adrequestid", n, "drop:42:", by=["g"]).collect()))
     full = (df.select("g", "adrequestid", F.md5(F.concat(F.lit("drop:42:"), "adrequestid")).alias("h"))
             .toPandas().sort_values(["g", "h", "adrequestid"]))
     full["rank"] = full.groupby("g").cumcount() + 1

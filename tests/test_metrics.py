@@ -55,7 +55,7 @@ def test_roc_auc_equals_pair_count(spark):
 def test_small_input_path_matches(spark):
     rows = [(g, i, i % 4) for g in ("x", None) for i in range(50)]
     df = spark.createDataFrame(rows, "g string, k int, v int")
-    a = running_total(df, ["k"], "v", "t", by=["g"], small_rows=None).collect()
+    a = running_total(df, ["k"], "v", "t", by=["g"]).collect()
     b = running_total(df, ["k"], "v", "t", by=["g"]).collect()
     assert sorted(a, key=str) == sorted(b, key=str)
 
@@ -65,7 +65,7 @@ def test_running_total_matches_window(spark, parts):
     rnd = random.Random(parts)
     rows = [(rnd.choice(["x", "y", "z"]), i, rnd.randint(0, 5)) for i in range(500)]
     df = spark.createDataFrame(rows, "g string, k int, v int")
-    got = running_total(df, ["k"], "v", "t", by=["g"], num_partitions=parts, small_rows=None)
+    got = running_total(df, ["k"], "v", "t", by=["g"], num_partitions=parts)
     w = Window.partitionBy("g").orderBy("k")
     want = df.withColumn("t", F.sum("v").over(w))
     assert sorted(got.select("g", "k", "t").collect()) == sorted(want.select("g", "k", "t").collect())
@@ -73,6 +73,5 @@ def test_running_total_matches_window(spark, parts):
 
 def test_dense_index_numbers_from_start(spark):
     df = spark.createDataFrame([(f"v{i:03d}",) for i in range(100)], "value string")
-    got = [r["i"] for r in dense_index(df, ["value"], "i", start=5, num_partitions=4,
-                                       small_rows=None).orderBy("value").collect()]
+    got = [r["i"] for r in dense_index(df, ["value"], "i", start=5, num_partitions=4).orderBy("value").collect()]
     assert got == list(range(5, 105))

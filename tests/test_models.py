@@ -147,16 +147,6 @@ def test_summary_statuses_and_quality(examples):
             assert r["roc"] is None and r["tp"] is None
 
 
-def test_grouped_and_mllib_ridge_fits_agree(examples):
-    grouped = JobConfig(negatives_to_remove=300, reg_param=0.01, small_fit_rows=10**6, small_fit_width=10**5)
-    mllib = JobConfig(negatives_to_remove=300, reg_param=0.01, small_fit_rows=0)
-    a = {(r["segment"], r["token"]): r["weight"] for r in ClickModelRun(examples, grouped).weights.collect()}
-    b = {(r["segment"], r["token"]): r["weight"] for r in ClickModelRun(examples, mllib).weights.collect()}
-    assert a.keys() == b.keys() and a
-    for k, v in b.items():
-        assert a[k] == pytest.approx(v, rel=1e-3, abs=1e-5)
-
-
 def test_fitted_model_calibration_covers_test_rows(spark, sf001):
     cfg = JobConfig(negatives_to_remove=50, reg_param=0.01)
     cal = models.fitted_model_calibration(spark, sf001, config=cfg).collect()

@@ -31,7 +31,8 @@ def test_examples_stay_on_the_jvm_and_parse_each_payload_once(spark, sf001):
     plan = _plan(ex)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     optimized = ex._jdf.queryExecution().optimizedPlan().toString()
-    assert optimized.count("from_json(") == 3
+    # One read per payload, and one of the first element of the creative array.
+    assert optimized.count("from_json(") == 4
 
 
 def test_label_join_never_multiplies_rows(spark, sf001):
