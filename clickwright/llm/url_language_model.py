@@ -136,10 +136,11 @@ def calibrated_limit(decided: DataFrame) -> float:
     if not good or not bad:
         return 0.0
     right, best, limits = 1.0, 1.0, [bins[0][0]]
-    for (_, allowed, blocked), following in zip(bins, [b[0] for b in bins[1:]] + [bins[-1][0] + 1]):
+    for (number, allowed, blocked), following in zip(bins, [b[0] for b in bins[1:]] + [bins[-1][0] + 1]):
         right += blocked / bad - allowed / good
+        between = (number + 1 + following) / 2  # the middle of the gap to the next score
         if right > best + 1e-12:
-            best, limits = right, [following]
+            best, limits = right, [between]
         elif right > best - 1e-12:
-            limits.append(following)
+            limits.append(between)
     return STEP * (min(limits) + max(limits)) / 2
