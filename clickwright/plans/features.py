@@ -79,8 +79,7 @@ def active_feature_indices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resolve_token_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each example's active indices resolved to token names by index."""
     run = _run(spark, tables_dir)
-    return encode.resolve_tokens(run.indexed, run.vocabulary, carry=("adrequestid",),
-                                 vocab_rows=run.vocabulary_rows).select("adrequestid", "tokens")
+    return encode.resolve_tokens(run.indexed, run.vocabulary, carry=("adrequestid",)).select("adrequestid", "tokens")
 
 
 def segment_active_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

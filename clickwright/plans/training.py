@@ -72,6 +72,10 @@ class ClickModelRun:
         # the same way after a lost executor) is enough.
         return encode.build_vocabulary(self.levels, by=self.by).cache()
 
+    @cached_property
+    def vocabulary_rows(self) -> int:
+        return self.vocabulary.count()
+
     @cached_property
     def tokens(self) -> DataFrame:
         """One row per (example row, field) with its vocabulary index."""
