@@ -27,6 +27,7 @@ UNIT = re.compile(r"\w+|[^\w\s]+")
 BUCKETS = 1 << 16
 SMOOTHING = 5.0
 SEED = 42
+GOOD_SAMPLE = 20_000  # ids of good documents, drawn by hash, that the target model is counted on
 REPEAT = np.uint64(0)
 # Documents are measured by their mean log ratio, as sums would rank by length.
 # SHARPNESS sets how much a difference in it counts beside the Gumbel numbers.
@@ -64,8 +65,11 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def log_ratios(documents: DataFrame, good_ids: DataFrame, id_col: str, text_col: str) -> np.ndarray:
     """Log of target over raw probability for each of the ``BUCKETS`` buckets.
 
-    All texts are counted.  What reaches the driver is one row per bucket."""
-    good = good_ids.toDF("id").where("id is not null").distinct().withColumn("good", F.lit(True))
+    The raw model counts all texts, the target model those of up to ``GOOD_SAMPLE``
+    good documents.  What reaches the driver is one row per bucket."""
+    good = good_ids.toDF("id").where("id is not null").distinct().orderBy(F.xxhash64("id"), "id").limit(GOOD_SAMPLE)
+    # The sample's size is bounded, so it can go to every task and the texts stay where they are.
+    good = F.broadcast(good.withColumn("good", F.lit(True)))
     rows = (documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(good, "id", "left")
             .select("text", F.coalesce("good", F.lit(False)).alias("good")))
     counts = (rows.mapInPandas(_count, "bucket int, raw long, target long")
