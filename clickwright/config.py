@@ -49,6 +49,8 @@ TRAIN_CUT = "b3333333"
 
 # Number of negative request ids removed for class rebalancing.
 NEGATIVES_TO_REMOVE = 100_000
+# A model run removes at most this share of them, so that both classes remain.
+SHARE_TO_REMOVE = 0.5
 
 
 @dataclass(frozen=True)
@@ -58,6 +60,7 @@ class JobConfig:
     allowed_ads: tuple = ALLOWED_ADS
     features: tuple = FEATURES
     negatives_to_remove: int = NEGATIVES_TO_REMOVE
+    share_to_remove: float = SHARE_TO_REMOVE
     split_salt: str = SPLIT_SALT
     drop_salt: str = DROP_SALT
     train_cut: str = TRAIN_CUT

@@ -16,18 +16,26 @@ from clickwright.operators.ranking import dense_index
 
 
 def sample_keys(df: DataFrame, key: str, n: int, salt: str, label: str = "click",
-                by=()) -> DataFrame:
+                by=(), share: float = 1.0) -> DataFrame:
     """Choose up to ``n`` distinct non-null negative keys per ``by`` group.
 
     Candidates are the keys of rows with ``label`` 0, ordered by
     ``md5(salt || key)`` and then by key; the first ``n`` are chosen (all of
-    them if fewer).  ``rank`` is the position from 1.
+    them if fewer), but at most ``share`` of the group's candidates, rounded
+    down.  ``rank`` is the position from 1.
     """
     by = list(by)
     candidates = (df.where((F.col(label) == 0) & F.col(key).isNotNull())
                   .select(*by, key).distinct().withColumn("_h", salted_md5(key, salt)))
     ranked = dense_index(candidates, ["_h", key], "rank", by=by, start=1)
-    return ranked.where(F.col("rank") <= F.lit(n)).select(*by, key, "rank")
+    chosen = ranked.where(F.col("rank") <= F.lit(n))
+    if share < 1:
+        candidates_of = ranked.groupBy(*by).agg(F.count(F.lit(1)).alias("_candidates"))
+        if by:
+            chosen = chosen.join(candidates_of, by).where(F.col("rank") <= F.floor(F.col("_candidates") * share))
+        else:
+            chosen = chosen.where(F.col("rank") <= int(candidates_of.first()[0] * share))
+    return chosen.select(*by, key, "rank")
 
 
 def exclude_keys(df: DataFrame, keys: DataFrame, key: str, by=()) -> DataFrame:
@@ -37,11 +45,12 @@ def exclude_keys(df: DataFrame, keys: DataFrame, key: str, by=()) -> DataFrame:
 
 
 def drop_negatives(df: DataFrame, n: int, key: str = "adrequestid",
-                   salt: str = JobConfig.drop_salt, label: str = "click", by=()) -> DataFrame:
-    """Remove every row of the ``n`` sampled negative keys (per ``by`` group).
+                   salt: str = JobConfig.drop_salt, label: str = "click", by=(),
+                   share: float = 1.0) -> DataFrame:
+    """Remove every row of the negative keys that ``sample_keys`` chooses.
 
     Positives and rows with a null key are never removed."""
-    return exclude_keys(df, sample_keys(df, key, n, salt, label, by), key, by)
+    return exclude_keys(df, sample_keys(df, key, n, salt, label, by, share), key, by)
 
 
 def with_split(df: DataFrame, key: str = "adrequestid", salt: str = JobConfig.split_salt,

@@ -129,6 +129,14 @@ def labelled_examples(spark: SparkSession, tables_dir: str, out_path: str | None
     return spark.read.parquet(path)
 
 
+def examples_from_json_logs(spark: SparkSession, impressions_path: str, clicks_path: str,
+                            config: JobConfig = JobConfig()) -> DataFrame:
+    """The labelled example table from logs kept as the ad server writes
+    them: JSON Lines files in hourly folders."""
+    return prepare.labelled_examples(logs.read_json_logs(spark, impressions_path, logs.IMPRESSION_SCHEMA),
+                                     logs.read_json_logs(spark, clicks_path, logs.CLICK_SCHEMA), config)
+
+
 def read_multiline_json_logs(spark: SparkSession, path: str) -> DataFrame:
     """Impression logs stored as whole JSON documents, one per file."""
     return logs.read_json_documents(spark, path, logs.IMPRESSION_SCHEMA)

@@ -3,6 +3,8 @@ published weights and its evaluation, and model-file rendering."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from clickwright.functions.text import double_text, escape_text, feature_token
 from clickwright.operators import encode, metrics, model
 from clickwright.operators.ranking import dense_index
 from clickwright.plans.logs import examples
-from clickwright.session import materialize, path_exists, scratch_path
+from clickwright.session import checkpoint_root, materialize, path_exists, scratch_path
 from clickwright.sources import logs
 
 REGISTRY_COLUMNS = ("segment", "token", "model_id", "weight", "trained_at")
@@ -45,16 +47,32 @@ def merge_runs(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     return kept.dropDuplicates(["segment", "model_id", "token"]).select(*cols)
 
 
+def table_versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the ``version=<n>`` folders below ``path``, complete or not."""
+    if not path_exists(spark, path):
+        return []
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    names = [f.getPath().getName() for f in hpath.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(hpath)]
+    return [int(n.removeprefix("version=")) for n in names if n.startswith("version=")]
+
+
 def model_registry_upsert(spark: SparkSession, tables_dir: str,
                           registry_path: str | None = None) -> DataFrame:
     """Merge the published runs into the current-model table at
-    ``registry_path`` (created when absent) and return the table."""
-    path = registry_path or scratch_path(spark, "model-registry")
-    incoming = published_weights(spark, tables_dir)
-    current = spark.read.parquet(path) if path_exists(spark, path) else None
-    merged = materialize(merge_runs(current, incoming))
-    merged.write.mode("overwrite").parquet(path)
-    return merged
+    ``registry_path`` (created when absent) and return the table.
+
+    Every upsert writes a new ``version=<n>`` folder and the latest complete
+    one is the table, so a stop halfway loses nothing.  By default each tables
+    folder has its own registry in the shared folder."""
+    shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    name = hashlib.md5(tables_dir.rstrip("/").encode()).hexdigest()
+    path = registry_path or f"{shared.rstrip('/')}/model-registry-{name}"
+    versions = table_versions(spark, path)
+    complete = [v for v in versions if path_exists(spark, f"{path}/version={v}/_SUCCESS")]
+    current = spark.read.parquet(f"{path}/version={max(complete)}") if complete else None
+    written = f"{path}/version={max(versions, default=0) + 1}"
+    merge_runs(current, published_weights(spark, tables_dir)).write.parquet(written)
+    return spark.read.parquet(written)
 
 
 def _registry(spark, tables_dir) -> DataFrame:
@@ -82,14 +100,10 @@ def confusion_from_published_weights(spark: SparkSession, tables_dir: str) -> Da
     return metrics.confusion(score_with_published_weights(spark, tables_dir), by=["segment"])
 
 
-def _metric_columns(conf: DataFrame) -> DataFrame:
-    return metrics.classification_metrics(conf)
-
-
 def classification_metrics_from_published_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per creative, accuracy, precision, recall, F1 and the legacy recall
     and F1 of published-model predictions."""
-    m = _metric_columns(confusion_from_published_weights(spark, tables_dir))
+    m = metrics.classification_metrics(confusion_from_published_weights(spark, tables_dir))
     return m.select("segment", "accuracy", "precision", "recall", "f1", "legacy_recall", "legacy_f1")
 
 
@@ -113,7 +127,7 @@ def _areas(scored: DataFrame) -> DataFrame:
 def segment_summary_from_published_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One evaluation row per creative for the published models."""
     scored = materialize(score_with_published_weights(spark, tables_dir))
-    conf = _metric_columns(metrics.confusion(scored, by=["segment"]))
+    conf = metrics.classification_metrics(metrics.confusion(scored, by=["segment"]))
     ids = scored.select("segment", "model_id").distinct()
     out = conf.join(ids, "segment").join(_areas(scored), "segment")
     return out.select("segment", "model_id", "rows", (F.col("tp") + F.col("fn")).alias("clicks"),

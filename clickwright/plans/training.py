@@ -54,7 +54,8 @@ class ClickModelRun:
         ex = self.examples
         if self.remove_negatives and self.config.negatives_to_remove > 0:
             ex = sampling.drop_negatives(ex, self.config.negatives_to_remove,
-                                         salt=self.config.drop_salt, by=self.by)
+                                         salt=self.config.drop_salt, by=self.by,
+                                         share=self.config.share_to_remove)
         ex = sampling.with_split(ex, salt=self.config.split_salt, cut=self.config.train_cut)
         return encode.with_row_ids(ex.withColumn("segment", F.col("maindsrowid")))
 

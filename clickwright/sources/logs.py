@@ -10,6 +10,7 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 IMPRESSION_SCHEMA = (
     "adrequestid string, createdtime bigint, tzo string, adid bigint, "
@@ -84,17 +85,22 @@ def read_log_day(spark: SparkSession, path: str, schema: str, day) -> DataFrame:
     return restrict_to_log_day(read_table(spark, path, schema), day)
 
 
-def read_json_logs(spark: SparkSession, path: str, schema: str = IMPRESSION_SCHEMA,
-                   base_path: str | None = None) -> DataFrame:
+HOUR_FOLDERS = ("year", "month", "day", "hour")
+
+
+def read_json_logs(spark: SparkSession, path: str, schema: str = IMPRESSION_SCHEMA) -> DataFrame:
     """Read JSON Lines logs (one record per line) with a declared schema.
 
-    ``path`` may be a glob over hourly folders; ``base_path`` keeps the
-    folder names (``log_date=.../log_hour=...``) as partition columns.
+    ``path`` holds one folder per log hour, such as
+    ``year=2026/month=03/day=04/hour=07``.  ``log_date`` and ``log_hour`` come
+    from the folder names, so filters on them skip whole folders.
     """
-    reader = spark.read.schema(schema)
-    if base_path:
-        reader = reader.option("basePath", base_path)
-    return reader.json(path)
+    columns = T.StructType.fromDDL(schema)
+    stored = [c for c in columns if c.name not in ("log_date", "log_hour")]
+    folders = [T.StructField(name, T.IntegerType()) for name in HOUR_FOLDERS]
+    rows = spark.read.schema(T.StructType(stored + folders)).json(path)
+    return (rows.withColumns({"log_date": F.make_date("year", "month", "day"), "log_hour": F.col("hour")})
+            .select(*columns.names))
 
 
 def read_json_documents(spark: SparkSession, path: str,

@@ -7,12 +7,15 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from clickwright.config import FEATURES, JobConfig
 from clickwright.operators import encode
+from clickwright.operators.sampling import sample_keys
 from clickwright.plans import logs, models, published, sketches
 from clickwright.plans.features import field_level_counts
+from clickwright.sources.logs import CLICK_SCHEMA, IMPRESSION_SCHEMA, read_json_logs
 from clickwright.streaming import jobs as streaming
 
 
@@ -44,8 +47,12 @@ def test_daily_run_files_and_rerun(spark, sf001):
 
 
 def test_summary_write_refuses_existing_path(spark, sf001):
-    path = _fresh()
-    with pytest.raises(Exception):
+    path = _fresh() + "/summary"
+    rows = models.run_summary_tsv(spark, sf001, out_path=path).collect()
+    written = spark.read.option("sep", "\t").csv(path).collect()
+    assert rows and sorted(r[0] for r in written) == sorted(r["rowid"] for r in rows)
+    assert all(len(r) == 17 for r in written)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         models.run_summary_tsv(spark, sf001, out_path=path)
 
 
@@ -66,6 +73,44 @@ def test_registry_upsert_is_idempotent_and_replaces_by_creative(spark, sf001):
     a = published.model_registry_upsert(spark, sf001, registry_path=path).count()
     b = published.model_registry_upsert(spark, sf001, registry_path=path).count()
     assert a == b == once.count()
+    # An upsert that stopped halfway leaves a version without a success mark.
+    os.mkdir(f"{path}/version=3")
+    assert published.model_registry_upsert(spark, sf001, registry_path=path).count() == a
+    assert sorted(os.listdir(path)) == ["version=1", "version=2", "version=3", "version=4"]
+
+
+def test_examples_from_json_lines_equal_those_from_tables(spark, sf0001):
+    out = _fresh()
+    for name, log in (("impressions", logs.impressions(spark, sf0001)), ("clicks", logs.clicks(spark, sf0001))):
+        hours = {"year": F.year("log_date"), "month": F.month("log_date"), "day": F.day("log_date"),
+                 "hour": F.format_string("%02d", "log_hour")}
+        (log.withColumns(hours).drop("log_date", "log_hour").coalesce(1)
+         .write.partitionBy(*hours).json(f"{out}/{name}"))
+        schema = {"impressions": IMPRESSION_SCHEMA, "clicks": CLICK_SCHEMA}[name]
+        read = read_json_logs(spark, f"{out}/{name}", schema)
+        assert sorted(map(str, read.collect())) == sorted(map(str, log.collect()))
+    got = logs.examples_from_json_logs(spark, f"{out}/impressions", f"{out}/clicks").collect()
+    assert got and sorted(map(str, got)) == sorted(map(str, logs.examples(spark, sf0001).collect()))
+
+
+def test_negative_sample_leaves_half_of_each_group(spark):
+    rows = [("a", f"id{i}", 0) for i in range(5)] + [("b", f"id{i}", 0) for i in range(8)] + [("b", "c", 1)]
+    df = spark.createDataFrame(rows, "part string, id string, click int")
+    chosen = sample_keys(df, "id", 3, "salt:", by=["part"], share=0.5).groupBy("part").count().collect()
+    assert dict(map(tuple, chosen)) == {"a": 2, "b": 3}
+    assert sample_keys(df, "id", 100, "salt:", share=0.5).count() == 4
+    assert sample_keys(df, "id", 100, "salt:").count() == 8
+
+
+def test_day_left_without_examples_loses_its_old_outputs(spark, sf0001):
+    out = _fresh()
+    cfg = JobConfig(negatives_to_remove=0, reg_param=0.01, max_iter=5)
+    models.weekly_backfill_summary(spark, sf0001, out_dir=out, config=cfg).collect()
+    vocabulary = f"{out}/log_date=2026-03-04/vocabulary"
+    assert spark.read.text(vocabulary).count()
+    no_ads = JobConfig(allowed_ads=(-1,))
+    assert models.weekly_backfill_summary(spark, sf0001, out_dir=out, config=no_ads).count() == 0
+    assert spark.read.schema("value string").text(vocabulary).count() == 0
 
 
 def test_stream_restart_repeats_nothing(spark, sf001):
