@@ -24,6 +24,7 @@ from clickwright.session import materialize
 
 TILE = 8192  # vectors of one range of the first axis
 STRIP = 1024  # rows of a tile that are compared at once
+PAIRS = 1 << 18  # pairs that are computed in full at once
 LEADING = 16
 # Slack of the bound for rounding; what passes it is computed in full.
 SLACK = 1e-9
@@ -54,8 +55,10 @@ def principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
     return np.linalg.eigh(cells["value"].to_numpy().reshape(width, width))[1][:, ::-1]
 
 
-def linked_pairs(left: np.ndarray, right: np.ndarray, axes: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Positions (i, j) of all unit vectors of ``left`` and ``right`` with a cosine of at least ``least``."""
+def linked_pairs(left: np.ndarray, right: np.ndarray, axes: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions (i, j) of all unit vectors of ``left`` and ``right`` with a cosine of at least ``least``.
+
+    They come in parts of up to ``PAIRS``, so tiles full of near-copies need no more memory than others."""
     lead = min(LEADING, left.shape[1])
 
     def bounded(x: np.ndarray) -> np.ndarray:
@@ -63,14 +66,13 @@ def linked_pairs(left: np.ndarray, right: np.ndarray, axes: np.ndarray, least: f
         rest = np.sqrt((turned[:, lead:] ** 2).sum(axis=1, keepdims=True))
         return np.hstack([turned[:, :lead], rest])
 
-    near, far, found = bounded(left), bounded(right).T, []
+    near, far = bounded(left), bounded(right).T
     for start in range(0, len(left), STRIP):
         i, j = np.nonzero(near[start:start + STRIP] @ far >= least - SLACK)
-        for part in range(0, len(i), 1 << 18):
-            a, b = i[part:part + (1 << 18)] + start, j[part:part + (1 << 18)]
+        for part in range(0, len(i), PAIRS):
+            a, b = i[part:part + PAIRS] + start, j[part:part + PAIRS]
             same = np.einsum("ij,ij->i", left[a], right[b]) >= least
-            found.append((a[same], b[same]))
-    return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int))
+            yield a[same], b[same]
 
 
 def link_embeddings(embeddings: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -143,13 +145,14 @@ def _linked(vectors: DataFrame, width: int, least: float) -> DataFrame:
         x, key, copies = units(np.stack(rows["vector"])), rows["key"].to_numpy(), rows["copies"].to_numpy()
         left = np.flatnonzero(rows["side"] == 0)
         right = left if rows["a"].iloc[0] == rows["b"].iloc[0] else np.flatnonzero(rows["side"] == 1)
-        i, j = linked_pairs(x[left], x[right], axes, least)
-        i, j = left[i], right[j]
-        if right is left:
-            i, j = i[i < j], j[i < j]
-        links = np.bincount(i, copies[j], len(x)) + np.bincount(j, copies[i], len(x))
-        low = key[lowest_linked(len(x), i, j)]
+        links, low = np.zeros(len(x)), np.arange(len(x))
+        for i, j in linked_pairs(x[left], x[right], axes, least):
+            i, j = left[i], right[j]
+            if right is left:
+                i, j = i[i < j], j[i < j]
+            links += np.bincount(i, copies[j], len(x)) + np.bincount(j, copies[i], len(x))
+            low = lowest_linked(len(x), low[i], low[j])[low]
         some = links > 0
-        return pd.DataFrame({"key": key[some], "links": links[some].astype(np.int64), "low": low[some]})
+        return pd.DataFrame({"key": key[some], "links": links[some].astype(np.int64), "low": key[low[some]]})
 
     return meetings.groupBy("a", "b").applyInPandas(compare, "key long, links long, low long")
