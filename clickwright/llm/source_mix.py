@@ -110,7 +110,8 @@ def take_words(documents: DataFrame, wanted: dict, repeats: int = 2) -> DataFram
         full = min(repeats, int(flow[group] / size + 1e-9)) if size else 0
         plan.append((key, full, float(max(0.0, flow[group] - full * size)) if full < repeats else 0.0))
     kind = dict(rows.dtypes)["group"]
-    plan = spark.createDataFrame(plan, f"`group` {kind}, full int, rest double")
+    # Small tables are written first: Spark then knows their size, and no large group is shuffled to meet its one row.
+    plan = materialize(spark.createDataFrame(plan, f"`group` {kind}, full int, rest double"), "plan")
 
     # Buckets of the seeded order are summed first; only the one where the rest runs out is sorted.
     bucket = F.pmod(F.shiftright("draw", 20), F.lit(BUCKETS)).alias("bucket")
@@ -119,7 +120,7 @@ def take_words(documents: DataFrame, wanted: dict, repeats: int = 2) -> DataFram
             .withColumn("before", F.coalesce(F.sum("held").over(before), F.lit(0)))
             .join(plan, "group"))
     border = sums.where("before < rest and before + held > rest").select("group", "bucket", "before", "rest")
-    cut = border.withColumnRenamed("bucket", "edge").select("group", "edge", "before")
+    cut = materialize(border.withColumnRenamed("bucket", "edge").select("group", "edge", "before"), "plan")
     rows = rows.withColumn("bucket", bucket).join(plan, "group").join(cut, "group", "left")
     inner = Window.partitionBy("group").orderBy("draw").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     edge = (rows.where("bucket = edge").withColumn("upto", F.col("before") + F.sum("size").over(inner))
@@ -130,9 +131,9 @@ def take_words(documents: DataFrame, wanted: dict, repeats: int = 2) -> DataFram
 
     # Fill what the border document left open with the largest ones that fit.
     for _ in range(TOP_UPS):
-        got = rows.groupBy("group").agg(F.sum(F.when(F.col("more"), F.col("size")).otherwise(0)).alias("got"))
+        got = materialize(rows.groupBy("group").agg(F.sum(F.when(F.col("more"), F.col("size")).otherwise(0)).alias("got")), "plan")
         free = rows.join(got, "group").where(~F.col("more") & (F.col("size") > 0) & (F.col("size") <= F.col("rest") - F.col("got")))
-        best = free.groupBy("group").agg(F.max(F.struct("size", "draw"))["draw"].alias("best"))
+        best = materialize(free.groupBy("group").agg(F.max(F.struct("size", "draw"))["draw"].alias("best")), "plan")
         rows = rows.join(best, "group", "left").withColumn(
             "more", F.col("more") | F.coalesce(F.col("draw") == F.col("best"), F.lit(False))).drop("best")
         rows = materialize(rows, "mix")
@@ -156,8 +157,8 @@ def mix_by_weight(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2),
     names = sorted(held, key=lambda s: (s is None, s or ""))
     sizes = [held[s] for s in names]
     shares = capped_shares(sizes, [weights[i % len(weights)] for i in range(len(names))], share * sum(sizes), repeats)
-    table = documents.sparkSession.createDataFrame(
-        [(s, int(n), float(t)) for s, n, t in zip(names, sizes, shares)], "name string, source_size long, target double")
+    table = materialize(documents.sparkSession.createDataFrame(
+        [(s, int(n), float(t)) for s, n, t in zip(names, sizes, shares)], "name string, source_size long, target double"), "plan")
     taken = take_words(rows, dict(zip(names, shares)), repeats)
     return taken.join(table, taken["source"].eqNullSafe(table["name"])).select(
         "id", "digest", "size", "source", "source_size", "target", "taken")
