@@ -26,8 +26,8 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def good_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Ids of the documents labelled as good."""
-    return _table(spark, folder, "labels").where("quality = 1").select("doc_id")
+    """Ids of the documents labelled as good and not as toxic."""
+    return _table(spark, folder, "labels").where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id")
 
 
 def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
