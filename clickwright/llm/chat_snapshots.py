@@ -50,9 +50,9 @@ def maximal_conversations(turns: DataFrame, id_col: str = "conv_id", turn_col: s
     ends = hashed.groupBy("id").agg(F.max(F.struct(*HASH)).alias("end"))
     whole = ends.select("id", "end.*")
     begun = hashed.join(ends, hashed["id"].eqNullSafe(ends["id"])).where(F.col("at") < F.col("end.at"))
-    longest = whole.join(begun.select(*HASH).distinct(), HASH, "left_anti")
-    kept = longest.groupBy(*HASH).agg(F.min("id").alias("kept"))
-    kept = kept.select(F.col("at").alias("n_turns"), "kept")
+    # Equal conversations become one row before the join, so a very common one is no hot key.
+    kept = whole.groupBy(*HASH).agg(F.min("id").alias("kept"))
+    kept = kept.join(begun.select(*HASH).distinct(), HASH, "left_anti").select(F.col("at").alias("n_turns"), "kept")
 
     marks = r"<\|(im_start|im_end)\|>"
     line = filled(template, F.coalesce("role", F.lit("unknown")), F.coalesce(F.regexp_replace("text", marks, "<$1>"), F.lit("")))
