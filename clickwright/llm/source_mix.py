@@ -108,7 +108,8 @@ def take_words(documents: DataFrame, wanted: dict, repeats: int = 2) -> DataFram
     plan = []
     for group, (key, size) in sizes.items():
         full = min(repeats, int(flow[group] / size + 1e-9)) if size else 0
-        plan.append((key, full, float(max(0.0, flow[group] - full * size)) if full < repeats else 0.0))
+        # Rounded, as a sum just below a whole number would shut out the document that ends there.
+        plan.append((key, full, round(float(max(0.0, flow[group] - full * size)), 6) if full < repeats else 0.0))
     kind = dict(rows.dtypes)["group"]
     # Small tables are written first: Spark then knows their size, and no large group is shuffled to meet its one row.
     plan = materialize(spark.createDataFrame(plan, f"`group` {kind}, full int, rest double"), "plan")
@@ -119,14 +120,15 @@ def take_words(documents: DataFrame, wanted: dict, repeats: int = 2) -> DataFram
     sums = (rows.groupBy("group", bucket).agg(F.sum("size").alias("held"))
             .withColumn("before", F.coalesce(F.sum("held").over(before), F.lit(0)))
             .join(plan, "group"))
-    border = sums.where("before < rest and before + held > rest").select("group", "bucket", "before", "rest")
+    border = sums.where("before < rest and before + held >= rest").select("group", "bucket", "before", "rest")
     cut = materialize(border.withColumnRenamed("bucket", "edge").select("group", "edge", "before"), "plan")
     rows = rows.withColumn("bucket", bucket).join(plan, "group").join(cut, "group", "left")
     inner = Window.partitionBy("group").orderBy("draw").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     edge = (rows.where("bucket = edge").withColumn("upto", F.col("before") + F.sum("size").over(inner))
             .withColumn("more", F.col("upto") <= F.col("rest")).drop("upto"))
+    # Without a border the group has no rest, and nothing is read once more.
     others = rows.where("edge is null or bucket != edge").withColumn(
-        "more", F.when(F.col("edge").isNull(), F.col("rest") > 0).otherwise(F.col("bucket") < F.col("edge")))
+        "more", F.coalesce(F.col("bucket") < F.col("edge"), F.lit(False)))
     rows = materialize(others.unionByName(edge).drop("edge", "before", "bucket"), "mix")
 
     # Fill what the border document left open with the largest ones that fit.

@@ -46,6 +46,13 @@ def test_mix_comes_near_the_targets(spark):
     assert source_mix.mix_by_weight(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("count", [2, 40])
+def test_equal_lengths_meet_the_target_exactly(spark, count):
+    docs = spark.createDataFrame([(i, "word " * 10, "A") for i in range(count)], "doc_id long, text string, source string")
+    got = source_mix.mix_by_weight(docs).collect()
+    assert sum(r["taken"] for r in got) == got[0]["target"] == 15 * count
+
+
 def test_snapshots_collapse_into_the_longest(spark):
     talk = [("user", "hi"), ("assistant", "hello"), ("user", "bye")]
     # Made-up conversations: snapshots, equal ones, one that only differs in a null, a repeated row, a faked mark.
