@@ -45,7 +45,11 @@ class Index:
         self.ids = items["id"].to_numpy()
         words, starts = word_hashes(full)
         lengths = np.diff(starts)
-        self.window = int(lengths.max(initial=1))
+        # Blocks hold items of one length class, each up to twice as long as the last; passages are cut for each class.
+        kind = np.ceil(np.log2(lengths)).astype(np.int64)
+        opens = (np.arange(len(items)) - np.searchsorted(kind, kind)) % BLOCK_ITEMS == 0
+        in_block = np.cumsum(opens) - 1
+        self.block_starts = np.append(np.flatnonzero(opens), len(items))
         runs = [windows(*word_hashes(items[c]), RUN_WORDS) for c in ("question", "answer")]
         self.runs = [[np.unique(x) for x in np.split(run, np.searchsorted(owner, np.arange(1, len(items))))]
                      for run, owner in runs]
@@ -67,50 +71,57 @@ class Index:
         before -= before[self.item_starts[:-1]][item[order]] if len(items) else 0
         kept = order[before < KEPT_WEIGHT]
         left_out = 1 - np.bincount(item[kept], weight[kept], len(items))
-        count_blocks = -(-len(items) // BLOCK_ITEMS)
+        count_blocks = len(self.block_starts) - 1
         self.left_out = np.zeros(count_blocks)
-        np.maximum.at(self.left_out, np.arange(len(items)) // BLOCK_ITEMS, left_out)
-        key = number[kept] * count_blocks + item[kept] // BLOCK_ITEMS
+        np.maximum.at(self.left_out, in_block, left_out)
+        key = number[kept] * count_blocks + in_block[item[kept]]
         posting, where = np.unique(key, return_inverse=True)
         self.highest = np.zeros(len(posting))
         np.maximum.at(self.highest, where, weight[kept])
         self.blocks = posting % max(count_blocks, 1)
-        self.posting_starts = np.searchsorted(posting, np.arange(len(self.terms) + 1) * count_blocks)
-
-    def candidates(self, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(text, first word, block) of the passages and blocks whose bound reaches the threshold."""
+        # For each class its longest item, and where each term's postings of the class start and end.
+        self.classes = []
+        for k in np.unique(kind):
+            held = np.flatnonzero(kind == k)
+            ends = [np.searchsorted(posting, np.arange(len(self.terms)) * count_blocks + b)
+                    for b in (in_block[held[0]], in_block[held[-1]] + 1)]
+            self.classes.append((int(lengths[held[-1]]), *ends))
+
+    def candidates(self, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """(text, first word, end, block) of the passages and blocks whose bound reaches the threshold."""
         at = np.minimum(np.searchsorted(self.terms, words), len(self.terms) - 1)
-        found = np.flatnonzero(self.terms[at] == words)
-        term = at[found]
-        some = self.posting_starts[term + 1] > self.posting_starts[term]
-        found, term = found[some], term[some]
-        text = np.searchsorted(starts, found, side="right") - 1
-        # Passages are two windows long and start at every window, so any item lies whole in one.
-        steps = -(-np.diff(starts) // self.window)
-        base = np.cumsum(steps) - steps
-        place = (found - starts[text]) // self.window
-        passage = np.concatenate([base[text] + place, (base[text] + place - 1)[place > 0]])
-        term = np.concatenate([term, term[place > 0]])
-        once = np.unique(passage * len(self.terms) + term)
-        passage, term = once // len(self.terms), once % len(self.terms)
-        many = self.posting_starts[term + 1] - self.posting_starts[term]
-        posting = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many - self.posting_starts[term], many)
-        key, where = np.unique(np.repeat(passage, many) * len(self.left_out) + self.blocks[posting], return_inverse=True)
-        bound = np.bincount(where, self.highest[posting], len(key)) + self.left_out[key % len(self.left_out)]
-        for k in key[bound >= SCORE - 1e-9]:
-            passage, block = divmod(int(k), len(self.left_out))
-            text = int(np.searchsorted(base, passage, side="right")) - 1
-            yield text, int(starts[text] + (passage - base[text]) * self.window), block
+        held = np.flatnonzero(self.terms[at] == words)
+        for window, first, end in self.classes:
+            found = held[end[at[held]] > first[at[held]]]
+            term = at[found]
+            text = np.searchsorted(starts, found, side="right") - 1
+            # Passages are two windows long and start at every window, so any item of the class lies whole in one.
+            steps = -(-np.diff(starts) // window)
+            base = np.cumsum(steps) - steps
+            place = (found - starts[text]) // window
+            passage = np.concatenate([base[text] + place, (base[text] + place - 1)[place > 0]])
+            term = np.concatenate([term, term[place > 0]])
+            once = np.unique(passage * len(self.terms) + term)
+            passage, term = once // len(self.terms), once % len(self.terms)
+            many = end[term] - first[term]
+            posting = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many - first[term], many)
+            key, where = np.unique(np.repeat(passage, many) * len(self.left_out) + self.blocks[posting], return_inverse=True)
+            bound = np.bincount(where, self.highest[posting], len(key)) + self.left_out[key % len(self.left_out)]
+            for k in key[bound >= SCORE - 1e-9]:
+                passage, block = divmod(int(k), len(self.left_out))
+                text = int(np.searchsorted(base, passage, side="right")) - 1
+                start = int(starts[text] + (passage - base[text]) * window)
+                yield text, start, min(start + 2 * window, int(starts[text + 1])), block
 
     def search(self, texts) -> Iterator[tuple[int, int, float, float, float | None]]:
         """(text, item, score, question overlap, answer overlap) of all confirmed finds."""
         words, starts = word_hashes(texts)
         if not len(self.ids) or not len(words):
             return
-        for text, first, block in self.candidates(words, starts):
-            passage = words[first:min(first + 2 * self.window, starts[text + 1])]
+        for text, first, end, block in self.candidates(words, starts):
+            passage = words[first:end]
             terms, runs = np.unique(passage), None
-            items = np.arange(block * BLOCK_ITEMS, min((block + 1) * BLOCK_ITEMS, len(self.ids)))
+            items = np.arange(self.block_starts[block], self.block_starts[block + 1])
             own = slice(self.item_starts[items[0]], self.item_starts[items[-1] + 1])
             held = terms[np.minimum(np.searchsorted(terms, self.item_terms[own]), len(terms) - 1)] == self.item_terms[own]
             scores = np.bincount(self.items[own] - items[0], self.item_weights[own] * held, len(items))

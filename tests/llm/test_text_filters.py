@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pandas as pd
 import pytest
 
 from clickwright.llm import benchmark_overlap, language_id, quality_resampling, url_language_model
@@ -69,6 +70,16 @@ def test_leaks_are_found_and_others_left_alone(spark):
     assert benchmark_overlap.drop_leaks(docs, table.limit(0)).count() == docs.count()
 
 
+def test_a_long_item_leaves_short_ones_strict():
+    draw = random.Random(5)
+    item = sentence(draw, "bb", 12).split()
+    items = pd.DataFrame({"id": [1, 2], "question": [" ".join(item), sentence(draw, "aa", 2000)], "answer": None})
+    scattered = " ".join([*item[:5], sentence(draw, "aa", 200), *item[5:10]])
+    whole = f"{sentence(draw, 'aa', 200)} {' '.join(item)} {sentence(draw, 'aa', 200)}"
+    index = benchmark_overlap.Index(items)
+    assert {(text, int(index.ids[i])) for text, i, *_ in index.search([scattered, whole, items["question"][1]])} == {(1, 1), (2, 2)}
+
+
 def test_url_rules_and_models(spark):
     rule = url_language_model.Rule
     rules = [rule("net", "/", "block"), rule("good.net", "/en/", "allow"), rule("ok.org", "/", "allow")]
