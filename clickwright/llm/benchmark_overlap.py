@@ -7,7 +7,8 @@ index keeps blocks of items with the highest weight of each term in the block,
 and leaves each item's commonest terms out.  A block is opened only if the
 weights found plus all that was left out can reach the threshold (block-max
 WAND).  What is retrieved is confirmed by the share of the question's and the
-answer's three-word runs that the passage holds.
+answer's three-word runs that the passage holds.  Items of a few words have too
+few runs for that and are looked up by their whole sequence of words.
 """
 
 from __future__ import annotations
@@ -27,12 +28,29 @@ K1, B = 1.2, 0.75
 SCORE = 0.5  # of the item's own score
 OVERLAP = 0.5  # of the runs of question and answer
 RUN_WORDS = 3
-LEAST_WORDS = 5  # shorter items are too common to prove anything
+LEAST_WORDS = 5  # shorter items must be held word for word, the answer at most so many words from the question
 BLOCK_ITEMS = 8
 KEPT_WEIGHT = 0.75  # share of an item's weight that its indexed, rarer terms hold
 ITEMS_AT_ONCE = 20_000  # items of one index; a larger benchmark takes several passes
 
 
+def places_of(words: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where the sequence ``wanted`` starts in ``words``."""
+    at = np.arange(max(len(words) - len(wanted) + 1, 0))
+    for i, word in enumerate(wanted):
+        at = at[words[at + i] == word]
+    return at
+
+
+def are_near(first: np.ndarray, first_size: int, second: np.ndarray, second_size: int) -> bool:
+    """Whether a sequence at one of the places ``first`` has one of ``second`` at most ``LEAST_WORDS`` words before or after it."""
+    after = np.searchsorted(second, first + first_size)
+    before = np.searchsorted(second, first - second_size, side="right") - 1
+    follows = np.append(second, np.iinfo(np.int64).max)[after] - first - first_size <= LEAST_WORDS
+    precedes = (before >= 0) & (first - second[before] - second_size <= LEAST_WORDS) if len(second) else follows
+    return bool((follows | precedes).any())
+
+
 class Index:
     """Postings of up to ``ITEMS_AT_ONCE`` items with columns id, question, answer."""
 
@@ -40,9 +58,13 @@ class Index:
         full = items["question"].fillna("") + " " + items["answer"].fillna("")
         words, starts = word_hashes(full)
         order = np.argsort(np.diff(starts), kind="stable")
-        order = order[np.diff(starts)[order] >= LEAST_WORDS]  # like lengths share a block
+        order = order[np.diff(starts)[order] > 0]
+        short = int((np.diff(starts)[order] < LEAST_WORDS).sum())
+        order = np.roll(order, -short)  # like lengths share a block; short items come last and are in none
+        self.ids = items["id"].to_numpy()[order]
+        self._keep_short(items.iloc[order[len(order) - short:]], len(order) - short)
+        order = order[:len(order) - short]
         items, full = items.iloc[order], full.iloc[order]
-        self.ids = items["id"].to_numpy()
         words, starts = word_hashes(full)
         lengths = np.diff(starts)
         # Blocks hold items of one length class, each up to twice as long as the last; passages are cut for each class.
@@ -87,6 +109,29 @@ class Index:
                     for b in (in_block[held[0]], in_block[held[-1]] + 1)]
             self.classes.append((int(lengths[held[-1]]), *ends))
 
+    def _keep_short(self, items: pd.DataFrame, number: int) -> None:
+        """Short items, numbered from ``number``, by the size and hash of the question, or of the answer if there is none."""
+        self.short: dict[int, dict[int, list]] = {}
+        columns = [word_hashes(items[c]) for c in ("question", "answer")]
+        for i in range(len(items)):
+            parts = [words[starts[i]:starts[i + 1]] for words, starts in columns]
+            lead = parts[0] if len(parts[0]) else parts[1]
+            run = int(windows(lead, np.array([0, len(lead)]), len(lead))[0][0])
+            self.short.setdefault(len(lead), {}).setdefault(run, []).append((number + i, *parts))
+
+    def short_finds(self, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, float, float | None, float | None]]:
+        """What ``search`` yields, for the short items."""
+        for size, known in self.short.items():
+            run, owner = windows(words, starts, size)
+            held = np.isin(run, np.fromiter(known, np.uint64, len(known)))
+            for text, key in pd.DataFrame({"text": owner[held], "run": run[held]}).drop_duplicates().itertuples(index=False):
+                for item, question, answer in known[int(key)]:
+                    if len(question) and len(answer):
+                        own = words[starts[text]:starts[text + 1]]
+                        if not are_near(places_of(own, question), len(question), places_of(own, answer), len(answer)):
+                            continue
+                    yield int(text), item, 1.0, *(1.0 if len(part) else None for part in (question, answer))
+
     def candidates(self, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """(text, first word, end, block) of the passages and blocks whose bound reaches the threshold."""
         at = np.minimum(np.searchsorted(self.terms, words), len(self.terms) - 1)
@@ -116,7 +161,10 @@ class Index:
     def search(self, texts) -> Iterator[tuple[int, int, float, float, float | None]]:
         """(text, item, score, question overlap, answer overlap) of all confirmed finds."""
         words, starts = word_hashes(texts)
-        if not len(self.ids) or not len(words):
+        if not len(words):
+            return
+        yield from self.short_finds(words, starts)
+        if not len(self.terms):
             return
         for text, first, end, block in self.candidates(words, starts):
             passage = words[first:end]
@@ -152,8 +200,9 @@ def find_benchmark_items(documents: DataFrame, items: DataFrame, id_col: str = "
 
     One row per row of ``documents`` and item, with the best passage.  An item
     without an answer is confirmed by its question alone (null overlap).  Null
-    or empty texts hold nothing; items under ``LEAST_WORDS`` words are not
-    looked for.  A task holds the index of at most about ``ITEMS_AT_ONCE``
+    or empty texts hold nothing, and items without words are in none.  Items
+    under ``LEAST_WORDS`` words count where all their words stand in sequence,
+    so a benchmark item of one common word is found in many texts.  A task holds the index of at most about ``ITEMS_AT_ONCE``
     items; a larger benchmark is split by hash and the texts are read once for
     each part.
     """

@@ -80,6 +80,17 @@ def test_a_long_item_leaves_short_ones_strict():
     assert {(text, int(index.ids[i])) for text, i, *_ in index.search([scattered, whole, items["question"][1]])} == {(1, 1), (2, 2)}
 
 
+def test_items_of_few_words_are_found_word_for_word():
+    # Made-up questions and answers.
+    items = pd.DataFrame([(1, "法国的首都是哪里？", None), (2, "Who wrote Faust?", None), (3, "2+2?", "4"), (4, None, "blue whale"), (5, "?", "")],
+                         columns=["id", "question", "answer"])
+    texts = ["问题：法国的首都是哪里？巴黎。", "Quiz: who wrote Faust? Goethe", "Faust, who never wrote", "2 + 2? Answer: 4", "4 = 2 + 2",
+             "2 + 2 is easy, " + "and " * 20 + "4", "a Blue  whale", "whale, blue", None, "", "2"]
+    for chosen in (items, pd.concat([items, pd.DataFrame({"id": [9], "question": ["one longer item of seven plain words"], "answer": [None]})])):
+        index = benchmark_overlap.Index(chosen)
+        assert {(text, int(index.ids[i])) for text, i, *_ in index.search(texts)} == {(0, 1), (1, 2), (3, 3), (4, 3), (6, 4)}
+
+
 def test_url_rules_and_models(spark):
     rule = url_language_model.Rule
     rules = [rule("net", "/", "block"), rule("good.net", "/en/", "allow"), rule("ok.org", "/", "allow")]
