@@ -85,15 +85,16 @@ def centroids(vectors: np.ndarray, count: int, rounds: int = 12) -> tuple[np.nda
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, np.ndarray]:
     """The model: ``idf``, and for each centroid its ``lang``, ``vector`` and ``range``.
 
-    Fitted on about ``SAMPLE`` texts of each language, drawn by a hash of the
-    text; rows without text, letters or language are left out.  The driver
+    Fitted on about ``SAMPLE`` distinct texts of each language, drawn by a hash of
+    the text, so that copies add nothing; rows without text, letters or language are left out.  The driver
     receives the centroids, ``CENTROIDS`` x ``WIDTH`` numbers a language."""
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull())
     # One small row per language: once written, its size is known and the texts need no shuffle to meet it.
-    share = materialize(rows.groupBy("lang").agg((F.lit(float(SAMPLE)) / F.count("*")).alias("share")), "share")
+    distinct = rows.select("lang", F.xxhash64("text")).distinct()
+    share = materialize(distinct.groupBy("lang").agg((F.lit(float(SAMPLE)) / F.count("*")).alias("share")), "share")
     drawn = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 30)) < F.col("share") * (1 << 30)
-    sample = materialize(rows.join(share, "lang").where(drawn).select("lang", "text"), "sample")
+    sample = materialize(rows.join(share, "lang").where(drawn).select("lang", "text").distinct(), "sample")
 
     def frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen, texts = np.zeros(WIDTH, dtype=np.int64), 0

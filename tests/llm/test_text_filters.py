@@ -53,6 +53,14 @@ def test_languages_of_unseen_texts(spark):
     assert {r["lang_pred"] for r in language_id.identify_languages(docs, empty).collect()} == {"und"}
 
 
+def test_copies_do_not_change_the_language_model(spark):
+    draw = random.Random(6)
+    texts = [("aa", sentence(draw, "aa")) for _ in range(40)]
+    once, often = (language_id.fit_languages(spark.createDataFrame(rows, "lang string, text string"))
+                   for rows in (texts, texts + texts[:1] * 3000))
+    assert once["idf"].tolist() == often["idf"].tolist()
+
+
 def test_leaks_are_found_and_others_left_alone(spark):
     draw = random.Random(3)
     items = [(i, sentence(draw, "bb", draw.randint(12, 50)), sentence(draw, "aa", 6)) for i in range(60)]
