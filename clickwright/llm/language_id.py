@@ -4,8 +4,8 @@ A text becomes a TF-IDF vector over hashed runs of one to three letters, scaled
 to length 1.  Each language is described by a few centroids, found by
 clustering its texts, so that unlike kinds of text (prose, tables, mixed pages)
 each have one of their own.  A new text gets the language of the centroid with
-the highest cosine, and counts as rejected when it lies further from it than
-the texts it was made of.
+the highest cosine, and counts as rejected when it lies further from every
+centroid than the texts that one was made of.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ ROWS = 512  # texts whose dense vectors are held at once
 UNKNOWN = "und"
 # A text is out of range below this share of the similarity that all but 1 % of a centroid's texts have.
 MARGIN = 0.7
+FEW = 20  # a centroid of fewer texts says little about their spread and gets the range of its language
 
 
 @cache
@@ -78,7 +79,7 @@ def centroids(vectors: np.ndarray, count: int, rounds: int = 12) -> tuple[np.nda
         chosen = scaled(np.stack([vectors[nearest == i].mean(axis=0) for i in used]))
     near = vectors @ chosen.T
     nearest, best = near.argmax(axis=1), near.max(axis=1)
-    ranges = [np.quantile(best[nearest == i], 0.01) if (nearest == i).any() else 1.0 for i in range(len(chosen))]
+    ranges = [np.quantile(best[nearest == i] if (nearest == i).sum() >= FEW else best, 0.01) for i in range(len(chosen))]
     return chosen, MARGIN * np.array(ranges)
 
 
@@ -129,13 +130,13 @@ def nearest_languages(texts: pd.Series, model: dict[str, np.ndarray]) -> pd.Data
         score = np.clip(near[np.arange(len(near)), best], 0, 1).astype(float)
         found.append(pd.DataFrame({
             "lang_pred": np.where(score > 0, np.append(model["lang"], UNKNOWN)[best], UNKNOWN), "score": score,
-            "in_range": (score > 0) & (score >= np.append(model["range"], 0)[best])}))
+            "in_range": (score > 0) & (near[:, :-1] >= model["range"]).any(axis=1)}))
     return pd.concat(found, ignore_index=True) if found else pd.DataFrame(columns=["lang_pred", "score", "in_range"])
 
 
 def identify_languages(documents: DataFrame, model: dict[str, np.ndarray], text_col: str = "text") -> DataFrame:
     """``documents`` with ``lang_pred``, ``score`` (the cosine, 0 to 1) and
-    ``in_range`` (false: rejected) in place of the text.
+    ``in_range`` (false: rejected by all centroids) in place of the text.
 
     A text that is null or has no letter gets ``und``, score 0 and is out of
     range, as does every text if the model knows no language.  Columns of

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -61,6 +62,23 @@ def test_copies_do_not_change_the_language_model(spark):
     assert once["idf"].tolist() == often["idf"].tolist()
 
 
+def test_one_odd_text_does_not_narrow_its_language():
+    draw = random.Random(7)
+    idf = np.ones(language_id.WIDTH)
+    vectors = language_id.tf_idf([sentence(draw, "aa") for _ in range(200)] + ["schu kei"], idf)
+    found, ranges = language_id.centroids(vectors, 2)
+    alone = (found @ vectors[-1]).argmax()
+    assert ranges[alone] == pytest.approx(ranges[1 - alone], abs=0.01)
+
+
+def test_any_centroid_in_range_accepts_a_text():
+    idf = np.ones(language_id.WIDTH)
+    model = {"idf": idf, "lang": np.array(["aa", "aa"]), "range": np.array([0.99, 0.1]),
+             "vector": language_id.tf_idf(["lomi rane balo", "lomi schukei"], idf)}
+    found = language_id.nearest_languages(pd.Series(["lomi rane", "zzz"]), model)
+    assert found["in_range"].tolist() == [True, False] and 0.1 < found["score"][0] < 0.99
+
+
 def test_leaks_are_found_and_others_left_alone(spark):
     draw = random.Random(3)
     items = [(i, sentence(draw, "bb", draw.randint(12, 50)), sentence(draw, "aa", 6)) for i in range(60)]
