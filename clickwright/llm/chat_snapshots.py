@@ -30,20 +30,22 @@ def maximal_conversations(turns: DataFrame, id_col: str = "conv_id", turn_col: s
     Turns are read by number, then role and text; null numbers come last.
     Repeated rows count once.  A null role is rendered as ``unknown``, a null
     text as nothing, and both differ from the written-out values when
-    conversations are compared.  A null id is an id like any other.  A
-    conversation without turns cannot occur.  The strings ``<|im_start|>`` and
+    conversations are compared.  Nothing tells which turns without an id belong
+    together, so each is a conversation of its own.  A conversation without turns cannot occur.  The strings ``<|im_start|>`` and
     ``<|im_end|>`` within a text lose their bars, so no text can fake a turn.
 
     The hash of a beginning is the exclusive or of its turns' hashes, each taken
     with its position; two 64-bit hashes with different seeds must agree.
     """
-    rows = turns.select(F.col(id_col).alias("id"), F.col(turn_col).alias("turn"), F.col(role_col).alias("role"),
-                        F.col(text_col).alias("text")).distinct()
+    turns = turns.select(F.col(id_col).alias("id"), F.col(turn_col).alias("turn"), F.col(role_col).alias("role"),
+                        F.col(text_col).alias("text"))
+    rows = turns.where("id is not null").distinct()
     order = Window.partitionBy("id").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
     content = [F.col("at"), F.col("role").isNull(), F.coalesce("role", F.lit("")), F.col("text").isNull(), F.coalesce("text", F.lit(""))]
     rows = rows.withColumn("at", F.row_number().over(order))
     upto = Window.partitionBy("id").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hashed = rows.select("id", "at", *[F.xxhash64(F.lit(i), *content).alias(c) for i, c in enumerate(HASH[1:])])
+    turn_hashes = [F.xxhash64(F.lit(i), *content).alias(c) for i, c in enumerate(HASH[1:])]
+    hashed = rows.select("id", "at", *turn_hashes)
     hashed = hashed.select("id", "at", *[F.bit_xor(c).over(upto).alias(c) for c in HASH[1:]])
     hashed = materialize(hashed, "prefixes")
 
@@ -58,4 +60,9 @@ def maximal_conversations(turns: DataFrame, id_col: str = "conv_id", turn_col: s
     line = filled(template, F.coalesce("role", F.lit("unknown")), F.coalesce(F.regexp_replace("text", marks, "<$1>"), F.lit("")))
     chosen = rows.join(kept, rows["id"].eqNullSafe(kept["kept"]))
     lines = chosen.groupBy("id", "n_turns").agg(F.array_sort(F.collect_list(F.struct("at", line.alias("line")))).alias("lines"))
-    return lines.select("id", "n_turns", F.array_join("lines.line", "").alias("text"))
+    texts = lines.select("id", "n_turns", F.array_join("lines.line", "").alias("text"))
+
+    # A turn without an id goes if a conversation begins with it; of equal ones a single one stays.
+    lone = turns.where("id is null").withColumn("at", F.lit(1)).select("id", F.col("at").alias("n_turns"), line.alias("text"), *turn_hashes)
+    first = hashed.where("at = 1").select(*HASH[1:]).distinct()
+    return texts.unionByName(lone.distinct().join(first, HASH[1:], "left_anti").select("id", "n_turns", "text"))

@@ -46,6 +46,14 @@ def test_mix_comes_near_the_targets(spark):
     assert source_mix.mix_by_weight(docs.limit(0)).count() == 0
 
 
+def test_turns_without_an_id_stay_apart(spark):
+    # Made-up turns: two equal ones, and one that begins a conversation.
+    rows = [(None, 0, "user", "one"), (None, 1, "user", "two"), (None, 2, "user", "two"), (None, 0, "user", "hi"),
+            (1, 0, "user", "hi"), (1, 1, "assistant", "hello")]
+    got = chat_snapshots.maximal_conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"))
+    assert sorted((r["id"] or 0, r["n_turns"], r["text"].count("<|im_start|>")) for r in got.collect()) == [(0, 1, 1), (0, 1, 1), (1, 2, 2)]
+
+
 @pytest.mark.parametrize("count", [2, 40])
 def test_equal_lengths_meet_the_target_exactly(spark, count):
     docs = spark.createDataFrame([(i, "word " * 10, "A") for i in range(count)], "doc_id long, text string, source string")
