@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwright.llm import (benchmark_overlap, chat_snapshots, embedding_links, language_id, near_copies,
-                             quality_resampling, source_mix, token_counts, url_language_model, warc)
+from clickwright.llm import (benchmark_overlap, byte_bpe, chat_snapshots, embedding_links, language_id, near_copies,
+                             quality_resampling, source_mix, target_sampling, token_counts, url_language_model, warc)
 from clickwright.session import scratch_path
 
 URL_RULES = [
@@ -99,3 +99,19 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """(doc_id, item_id, score, question_overlap, answer_overlap): documents that hold benchmark items."""
     found = benchmark_overlap.find_benchmark_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
     return found.withColumnRenamed("id", "doc_id")
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, n_features, weight, score, rank): documents drawn for their likeness to the benchmark texts,
+    which is how a general corpus is narrowed down to a subject."""
+    drawn = target_sampling.draw_like_target(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return drawn.select(F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank")
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256): every document as token ids and back, as digests."""
+    tokens = byte_bpe.default_vocabulary()
+    decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(_table(spark, folder, "documents"), tokens), tokens)
+    return decoded.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
