@@ -69,8 +69,6 @@ class JobConfig:
     max_iter: int = 100
     tol: float = 1e-6
     standardization: bool = True
-    # Parallel model fits submitted to the cluster at once.
-    fit_parallelism: int = 8
-    # Training rows per task of a fit.
-    fit_rows_per_partition: int = 500_000
+    # Training rows that one task fits in memory; larger models are fitted in blocks.
+    rows_per_block: int = 100_000
     time_defaults: dict = field(default_factory=lambda: dict(TIME_DEFAULTS))

@@ -121,12 +121,3 @@ def segment_active_tokens(tokens: DataFrame, keys=("segment",), split: str = "sp
     keys = list(keys)
     t = tokens.where((F.col(split) == "train") & F.col(keys[-1]).isNotNull())
     return t.groupBy(*keys, "field_pos", "index", "token").agg(F.count(F.lit(1)).alias("rows"))
-
-
-def model_positions(active: DataFrame, keys=("segment",)) -> DataFrame:
-    """Renumber each model's active tokens ``0, 1, ...`` within each field
-    (``local``), keeping vocabulary order.  A model's one-hot vector then has
-    one position per token it has seen, not one per vocabulary entry."""
-    keys = list(keys)
-    return dense_index(active, [F.col("index")], "local", by=[*keys, "field_pos"]).withColumn(
-        "local", F.col("local").cast("int"))

@@ -1,32 +1,14 @@
-"""Per-creative logistic click models: fitting, weights and scoring.
-
-Each creative gets its own binary logistic regression over the one-hot
-tokens of its examples.  Training rows are written once to the shared
-checkpoint folder, partitioned by model key, so a fit reads only its own
-creative's files.  Fits are MLlib's distributed L-BFGS (any creative size
-works, the largest included) and several are submitted at once from a small
-thread pool.  Each creative's tokens are renumbered first, so its vector has
-one position per token it has seen.  Only non-zero weights return to the
-driver; everything else stays in DataFrames.
-"""
+"""Per-creative logistic click models: weights, scores and MLlib vectors."""
 
 from __future__ import annotations
 
-import bisect
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from clickwright.config import JobConfig
-from clickwright.session import scratch_path
 
-
-def _onehot_vectors(rows: DataFrame, sizes) -> DataFrame:
-    """``features``: the concatenated one-hot vector of ``local_idx``.
+def one_hot_vectors(rows: DataFrame, sizes) -> DataFrame:
+    """``label`` and ``features`` for MLlib: the concatenated one-hot vector of ``local_idx``.
 
     Block ``i`` has ``sizes[i]`` positions and every level keeps one, so the
     vector position of a token is its vocabulary index.
@@ -45,103 +27,13 @@ def _onehot_vectors(rows: DataFrame, sizes) -> DataFrame:
     return out.select(F.col("click").cast("double").alias("label"), "features")
 
 
-def _lr(config: JobConfig) -> LogisticRegression:
-    return LogisticRegression(
-        featuresCol="features", labelCol="label", maxIter=config.max_iter,
-        tol=config.tol, regParam=config.reg_param, elasticNetParam=0.0,
-        standardization=config.standardization, fitIntercept=True,
-        threshold=config.threshold, family="binomial")
-
-
-def fit_segment_models(train_rows: DataFrame, blocks: DataFrame, keys=("segment",),
-                       run_keys=(), config: JobConfig = JobConfig()) -> DataFrame:
-    """Fit one model per value of ``keys`` and return its coefficients.
-
-    ``train_rows`` holds the training examples of the creatives to fit:
-    ``keys``, ``click`` and ``local_idx`` (block positions in field order).
-    ``blocks`` holds the block sizes (``run_keys, field_pos, block_size``)
-    that apply to each model; ``run_keys`` equals ``keys`` when every model
-    has its own blocks.  Returns one row per model (``coefficient_schema``):
-    the intercept and each non-zero weight as (field position, block
-    position, weight); only those reach the driver.
-    """
-    spark = train_rows.sparkSession
-    keys, run_keys = list(keys), list(run_keys)
-    path = scratch_path(spark, "train-rows")
-    # Folders are named by a hash, as creative ids may be empty, hold slashes or look like numbers.
-    # Rebalancing gives each model few files and still splits a large one.
-    rows = (train_rows.select(F.xxhash64(*keys).alias("_model"), *keys, "click", "local_idx")
-            .hint("rebalance", F.col("_model")))
-    rows.write.partitionBy("_model").parquet(path)
-    written = spark.read.schema(rows.schema).parquet(path)
-    # One row per model: the model list and sizes are bounded by the
-    # number of creatives, not by the rows.
-    counted = written.groupBy("_model", *keys).agg(F.count(F.lit(1)).alias("n")).collect()
-    rows_of = {tuple(r[k] for k in keys): r["n"] for r in counted}
-    folder_of = {tuple(r[k] for k in keys): r["_model"] for r in counted}
-    model_keys = sorted(rows_of, key=lambda k: -rows_of[k])
-    size_rows = blocks.select(*run_keys, "field_pos", "block_size").collect()
-    sizes_by_run: dict = {}
-    for r in size_rows:
-        run = tuple(r[k] for k in run_keys)
-        sizes_by_run.setdefault(run, {})[r["field_pos"]] = r["block_size"]
-
-    def fit(mk):
-        own = F.col("_model") == folder_of[mk]
-        for k, v in zip(keys, mk):
-            own = own & (F.col(k) == F.lit(v))
-        run = tuple(v for k, v in zip(keys, mk) if k in run_keys)
-        sizes = [sizes_by_run[run][i] for i in range(len(sizes_by_run[run]))]
-        data = _onehot_vectors(written.where(own), sizes)
-        # Each L-BFGS iteration is one Spark job over the creative's rows;
-        # small creatives run as few tasks, large ones spread over many.
-        parts = -(-rows_of[mk] // config.fit_rows_per_partition)
-        m = _lr(config).fit(data.repartition(parts) if parts > 1 else data.coalesce(1))
-        coef = m.coefficients.toArray()
-        nz = coef.nonzero()[0]
-        starts = [0]
-        for size in sizes:
-            starts.append(starts[-1] + size)
-        field_of = [int(bisect.bisect_right(starts, int(p)) - 1) for p in nz]
-        # Only non-zero weights return; an active token without one has 0.
-        return (*mk, float(m.intercept), field_of,
-                [int(p) - starts[f] for p, f in zip(nz, field_of)],
-                [float(coef[p]) for p in nz], int(m.summary.totalIterations))
-
-    with ThreadPoolExecutor(max_workers=config.fit_parallelism) as pool:
-        results = list(pool.map(fit, model_keys))
-    return spark.createDataFrame(results, coefficient_schema([train_rows.schema[k] for k in keys]))
-
-
-def coefficient_schema(key_fields) -> T.StructType:
-    """One row per model: keys, intercept, its non-zero weights as parallel
-    arrays of field position, block position and value, and the optimiser's
-    iteration count."""
-    return T.StructType(list(key_fields) + [
-        T.StructField("intercept", T.DoubleType()),
-        T.StructField("nonzero_field", T.ArrayType(T.IntegerType())),
-        T.StructField("nonzero_local", T.ArrayType(T.IntegerType())),
-        T.StructField("nonzero_weight", T.ArrayType(T.DoubleType())),
-        T.StructField("iterations", T.IntegerType())])
-
-
-def model_weights(coefs: DataFrame, positions: DataFrame, keys=("segment",)) -> DataFrame:
-    """Weight rows of each model: 'bias' (null index) and every active token
-    with its coefficient, zero weights kept: ``keys, token, index, weight``.
-    ``positions`` maps each model's tokens (``field_pos, local``) to their
-    vocabulary ``index`` and ``token``."""
-    keys = list(keys)
-    nonzero = coefs.select(*keys, F.inline(F.arrays_zip(
-        F.col("nonzero_field").alias("field_pos"), F.col("nonzero_local").alias("local"),
-        F.col("nonzero_weight").alias("w"))))
-    tok = (positions.join(coefs.select(*keys), on=keys, how="left_semi")
-           .join(nonzero, on=[*keys, "field_pos", "local"], how="left")
-           .select(*keys, "token", F.col("index").cast("int"),
-                   F.coalesce(F.col("w"), F.lit(0.0)).alias("weight")))
-    bias = coefs.select(*keys, F.lit("bias").alias("token"),
-                        F.lit(None).cast("int").alias("index"),
-                        F.col("intercept").alias("weight"))
-    return bias.unionByName(tok)
+def model_weights(coefficients: DataFrame, vocabulary: DataFrame, by=()) -> DataFrame:
+    """Name the tokens of fitted models: 'bias' (null index) and every token of
+    their training rows, zero weights kept.  ``by`` names the columns that give
+    each group of models a vocabulary of its own."""
+    names = vocabulary.select(*by, "index", "token")
+    return coefficients.join(names, [*by, "index"], "left").withColumn(
+        "token", F.when(F.col("index").isNull(), "bias").otherwise(F.col("token")))
 
 
 def score_tokens(tokens: DataFrame, weights: DataFrame, keys=("segment",),

@@ -13,10 +13,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from clickwright.config import FEATURES, JobConfig
-from clickwright.operators import encode, metrics, model, sampling
+from clickwright.operators import encode, logistic, metrics, model, sampling
 from clickwright.session import materialize
 
 SUMMARY_COLUMNS = (
@@ -86,9 +85,10 @@ class ClickModelRun:
 
     @cached_property
     def indexed(self) -> DataFrame:
-        """Per example row: ``indices`` and ``local_idx`` of its 23 tokens."""
-        return encode.active_indices(
-            self.tokens, carry=(*self.by, "segment", "split", "click", "adrequestid"))
+        """Per example row: ``indices`` and ``local_idx`` of its 23 tokens,
+        looked up once and pinned for the fits and the scores."""
+        return materialize(encode.active_indices(
+            self.tokens, carry=(*self.by, "segment", "split", "click", "adrequestid")), "indexed")
 
     @cached_property
     def counts(self) -> DataFrame:
@@ -100,36 +100,12 @@ class ClickModelRun:
     def trainable(self) -> DataFrame:
         return self.counts.where(F.col("status") == "ok").select(*self.keys)
 
-    @cached_property
-    def n_trainable(self) -> int:
-        return self.trainable.count()
-
-    @cached_property
-    def positions(self) -> DataFrame:
-        """Per fitted creative, its training tokens renumbered within each
-        field block (``local``); its model vector has one position each."""
-        active = self.active_tokens.join(self.trainable, on=self.keys, how="left_semi")
-        return encode.model_positions(active, keys=self.keys).cache()
-
     @cached_property
     def coefficients(self) -> DataFrame:
-        if self.n_trainable == 0:
-            return self._no_models()
-        train = (self.tokens.where(F.col("split") == "train")
-                 .join(self.trainable, on=self.keys, how="left_semi")
-                 .join(self.positions.select(*self.keys, "index", "local"), on=[*self.keys, "index"]))
-        rows = train.groupBy("row_id", *self.keys, "click").agg(
-            F.sort_array(F.collect_list(F.struct("field_pos", "local"))).alias("_loc"))
-        rows = rows.withColumn("local_idx", F.transform("_loc", lambda x: x["local"])).drop("_loc")
-        blocks = self.positions.groupBy(*self.keys, "field_pos").agg(
-            F.count(F.lit(1)).alias("block_size"))
-        return model.fit_segment_models(rows, blocks, keys=self.keys, run_keys=self.keys,
-                                        config=self.config)
-
-    def _no_models(self) -> DataFrame:
-        spark = self.prepared.sparkSession
-        key_fields = [self.prepared.schema[k] for k in self.keys]
-        return spark.createDataFrame([], model.coefficient_schema(key_fields))
+        """``keys, index, weight`` of every fitted model; a null index marks the bias."""
+        train = (self.indexed.where(F.col("split") == "train")
+                 .join(self.trainable, on=self.keys, how="left_semi"))
+        return logistic.fit_models(train, self.keys, self.config)
 
     @cached_property
     def active_tokens(self) -> DataFrame:
@@ -139,28 +115,21 @@ class ClickModelRun:
     @cached_property
     def weights(self) -> DataFrame:
         """``by, segment, token, index, weight`` of every fitted model."""
-        if self.n_trainable == 0:
-            spark = self.prepared.sparkSession
-            return spark.createDataFrame([], T.StructType(
-                [self.prepared.schema[k] for k in self.keys]
-                + [T.StructField("token", T.StringType()), T.StructField("index", T.IntegerType()),
-                   T.StructField("weight", T.DoubleType())]))
-        return materialize(model.model_weights(self.coefficients, self.positions, keys=self.keys),
-                           "weights")
+        named = model.model_weights(self.coefficients, self.vocabulary, self.by)
+        return materialize(named.select(*self.keys, "token", "index", "weight"), "weights")
 
     @cached_property
     def scored(self) -> DataFrame:
         """Train and test rows of fitted creatives with probability and
         prediction."""
+        tokens = self.indexed.withColumn("index", F.explode("indices"))
         return model.score_tokens(
-            self.tokens, self.weights, keys=self.keys,
+            tokens, self.weights, keys=self.keys,
             carry=("split", "click", "adrequestid"), threshold=self.config.threshold)
 
     @cached_property
     def evaluation(self) -> DataFrame:
         """Confusion cells, ratios and ROC areas of each fitted creative."""
-        if self.n_trainable == 0:
-            return self._no_evaluation()
         scored = materialize(self.scored)
         test = scored.where(F.col("split") == "test")
         train = scored.where(F.col("split") == "train")
@@ -174,14 +143,6 @@ class ClickModelRun:
             out = out.withColumn(c, F.coalesce(F.col(c), F.lit(0).cast("long")))
         return out
 
-    def _no_evaluation(self) -> DataFrame:
-        longs = ("tp", "tn", "fp", "fn")
-        doubles = ("accuracy", "precision", "recall", "f1", "legacy_recall", "legacy_f1",
-                   "roc", "legacy_roc", "train_roc", "legacy_train_roc")
-        return self.trainable.select(
-            *self.keys, *[F.lit(None).cast("long").alias(c) for c in longs],
-            *[F.lit(None).cast("double").alias(c) for c in doubles])
-
     @cached_property
     def summary(self) -> DataFrame:
         """One row per creative (null included): status, the six counts and,

@@ -3,11 +3,16 @@ Newton solve of the same objective."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from clickwright.config import JobConfig
+from clickwright.operators import encode, logistic
+from clickwright.operators.model import one_hot_vectors
 from clickwright.plans import logs, models
 from clickwright.plans.training import ClickModelRun
 
@@ -57,6 +62,16 @@ def _mean_log_loss(x, y, w, b):
     return float(np.mean(np.logaddexp(0, z) - y * z))
 
 
+def _dense(weights, segment, width):
+    """One creative's weights as a vector, and its bias."""
+    own = {r["index"]: r["weight"] for r in weights if r["segment"] == segment}
+    w = np.zeros(width)
+    for index, weight in own.items():
+        if index is not None:
+            w[index] = weight
+    return w, own[None]
+
+
 @pytest.fixture(scope="module")
 def examples(spark, sf001):
     return logs.examples(spark, sf001)
@@ -64,21 +79,38 @@ def examples(spark, sf001):
 
 @pytest.fixture(scope="module")
 def ridge_run(examples):
-    return ClickModelRun(examples, JobConfig(negatives_to_remove=300, reg_param=0.01))
+    return ClickModelRun(examples, replace(models.RIDGE, negatives_to_remove=300))
 
 
-def test_ridge_weights_match_newton_solution(ridge_run):
-    weights = ridge_run.weights.collect()
-    segs = sorted({r["segment"] for r in weights})
-    assert segs, "no creative was trainable"
-    for seg in segs[:3]:
-        x, y = _design(ridge_run, seg)
+@pytest.mark.parametrize("rows_per_block", [100_000, 15])
+def test_ridge_weights_match_newton_solution(ridge_run, rows_per_block):
+    """Of every creative, whether its rows lie in one block or in many."""
+    run = ClickModelRun(ridge_run.examples, replace(ridge_run.config, rows_per_block=rows_per_block))
+    weights = run.weights.collect()
+    assert len({r["segment"] for r in weights}) == run.trainable.count() > 0
+    for seg in {r["segment"] for r in weights}:
+        x, y = _design(run, seg)
         w_ref, b_ref = _newton(x, y, 0.01)
-        got = {r["index"]: r["weight"] for r in weights if r["segment"] == seg}
-        bias = got.pop(None)
-        assert bias == pytest.approx(b_ref, rel=1e-3, abs=1e-5)
-        for idx, wt in got.items():
-            assert wt == pytest.approx(w_ref[idx], rel=1e-3, abs=1e-5)
+        w, b = _dense(weights, seg, x.shape[1])
+        assert b == pytest.approx(b_ref, rel=1e-3, abs=1e-5)
+        active = x.any(axis=0)
+        assert w[active] == pytest.approx(w_ref[active], rel=1e-3, abs=1e-5)
+
+
+def test_number_of_jobs_does_not_grow_with_the_creatives(spark, ridge_run):
+    """Each creative's rows are also given to four others."""
+    rows = ridge_run.indexed.where("split = 'train'").join(ridge_run.trainable, "segment", "left_semi")
+    copies = rows.withColumn("copy", F.explode(F.array(*map(F.lit, range(5)))))
+    copies = copies.withColumn("segment", F.concat_ws("/", "segment", "copy"))
+
+    def jobs(name, data):
+        spark.sparkContext.setJobGroup(name, name)
+        fitted = logistic.fit_models(data, config=ridge_run.config).count()
+        spark.sparkContext.setJobGroup("", "")
+        return fitted, len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+    (few, few_jobs), (many, many_jobs) = jobs("few", rows), jobs("many", copies)
+    assert many == 5 * few and many_jobs <= few_jobs + 2
 
 
 def test_model_tokens_are_the_training_tokens(ridge_run):
@@ -89,21 +121,28 @@ def test_model_tokens_are_the_training_tokens(ridge_run):
     assert a == w
 
 
-def test_unpenalised_fit_is_near_the_optimum(examples):
+def test_unpenalised_log_loss_equals_that_of_mllib(examples):
     run = ClickModelRun(examples, JobConfig(negatives_to_remove=300))
     weights = run.weights.collect()
-    seg = sorted({r["segment"] for r in weights})[0]
-    x, y = _design(run, seg)
-    got = {r["index"]: r["weight"] for r in weights if r["segment"] == seg}
-    b = got.pop(None)
-    w = np.zeros(x.shape[1])
-    for idx, wt in got.items():
-        w[idx] = wt
-    ours = _mean_log_loss(x, y, w, b)
-    w_ref, b_ref = _newton(x, y, 1e-9)
-    best = _mean_log_loss(x, y, w_ref, b_ref)
-    assert ours >= best - 1e-9
-    assert ours < _mean_log_loss(x, y, np.zeros_like(w), np.log(y.mean() / (1 - y.mean())))
+    sizes = [r["block_size"] for r in encode.field_blocks(run.vocabulary).orderBy("field_pos").collect()]
+    for seg in sorted({r["segment"] for r in weights})[:3]:
+        rows = run.indexed.where((F.col("split") == "train") & (F.col("segment") == seg))
+        reference = LogisticRegression(maxIter=100, tol=1e-6).fit(one_hot_vectors(rows, sizes))
+        x, y = _design(run, seg)
+        best = _mean_log_loss(x, y, reference.coefficients.toArray(), reference.intercept)
+        assert _mean_log_loss(x, y, *_dense(weights, seg, x.shape[1])) == pytest.approx(best, rel=1e-3, abs=1e-4)
+
+
+def test_solver_reaches_a_finite_optimum_without_penalty():
+    """A larger problem without a penalty, whose optimum lies at finite weights."""
+    draw = np.random.default_rng(4)
+    rows = np.stack([draw.integers(0, 6, 5000), 6 + draw.integers(0, 9, 5000)], axis=1).astype(np.int32)
+    truth = draw.normal(size=15)
+    clicks = (draw.random(5000) < 1 / (1 + np.exp(-truth[rows].sum(axis=1)))).astype(float)
+    x = np.zeros((5000, 15))
+    np.put_along_axis(x, rows, 1.0, axis=1)
+    w, b = logistic.solve(rows, clicks, np.bincount(rows.ravel()), JobConfig())
+    assert _mean_log_loss(x, clicks, w, b) == pytest.approx(_mean_log_loss(x, clicks, *_newton(x, clicks, 1e-9)), rel=1e-6)
 
 
 def test_single_field_probability_is_training_click_rate(spark, sf001):
