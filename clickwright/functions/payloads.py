@@ -57,12 +57,16 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+WHITE_SPACE = " \t\n\r"  # that JSON allows around a value
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def _complete(text, schema: str) -> Column:
     """``from_json`` of a text that must be one complete value.
 
     Read as the only element of an array, text followed by anything else is
     malformed or gives a second element."""
-    held = F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), f"array<{schema}>", {"allowSingleQuotes": "false"})
+    held = F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), f"array<{schema}>", STRICT)
     return F.get(F.get(F.filter(F.array(held), lambda a: F.size(a) == 1), 0), 0)
 
 
@@ -75,11 +79,20 @@ def parse_exchange_config(text, pdata_leaves=EXCHANGE_PDATA_LEAVES,
 def parse_creative_rows(text, leaves=CREATIVE_ROW_LEAVES) -> Column:
     """``dsData`` text as an array of creative-row structs.
 
-    Elements are read one by one, so one that is no object has null leaves and
-    leaves the others as they are."""
-    text = F.trim(_col(text))
+    A lone object counts as an array of one.  Elements are read one by one, so
+    one that is no object has null leaves and leaves the others as they are.
+    """
+    text = F.btrim(_col(text), F.lit(WHITE_SPACE))
     rows = F.when(text.startswith("{"), F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
-    return F.transform(_complete(rows, "array<string>"), lambda row: F.from_json(row, _struct(leaves)))
+    # An element that is a text stays one, even if the text holds an object.  Types are only
+    # looked up where that is possible.
+    types = F.try_variant_get(F.try_parse_json(rows), "$", "array<variant>")
+
+    def leaves_of(row, i):
+        is_text = rows.rlike(r'[\[,]\s*"\s*\{') & (F.schema_of_variant(F.get(types, i)) == "STRING")
+        return F.when(~F.coalesce(is_text, F.lit(False)), F.from_json(row, _struct(leaves)))
+
+    return F.transform(_complete(rows, "array<string>"), leaves_of)
 
 
 def parse_creative_metadata(text, zip_leaves=METADATA_ZIP_LEAVES,
@@ -105,10 +118,8 @@ def json_kind(text) -> Column:
     JSON value (truncated, bad syntax, empty).
     """
     t = _col(text)
-    held = F.concat(F.lit("["), t, F.lit("]"))
-    complete = (F.json_array_length(held) == 1) & F.try_parse_json(held).isNotNull()
+    complete = F.size(F.from_json(F.concat(F.lit("["), t, F.lit("]")), "array<string>", STRICT)) == 1
+    first = F.substring(F.btrim(t, F.lit(WHITE_SPACE)), 1, 1)
     return (F.when(t.isNull(), F.lit(None).cast("string"))
             .when(~F.coalesce(complete, F.lit(False)), "malformed")
-            .when(F.json_object_keys(t).isNotNull(), "object")
-            .when(F.json_array_length(t).isNotNull(), "array")
-            .otherwise("scalar"))
+            .when(first == "{", "object").when(first == "[", "array").otherwise("scalar"))

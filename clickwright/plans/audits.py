@@ -10,7 +10,7 @@ from clickwright.functions import payloads
 from clickwright.functions.time import lenient_int
 from clickwright.operators import metrics
 from clickwright.plans.logs import clicks, impressions
-from clickwright.session import scratch_path
+from clickwright.session import materialize, scratch_path
 from clickwright.sources import logs
 
 ID = "adrequestid"
@@ -133,11 +133,7 @@ def _with_payload_checks(impressions_df: DataFrame) -> DataFrame:
 _PAYLOAD_ORDER = ("exconfig", "dsMetaData_v2", "dsData")
 
 
-def payload_problems(impressions_df: DataFrame) -> DataFrame:
-    """One row per (impression row, payload) whose payload is unusable, with
-    the first problem found: 'null', 'malformed', 'wrong_shape', 'empty'
-    (dsData '[]') or 'no_segment' (no text or number ZIP.mainDSrowID)."""
-    checked = _with_payload_checks(impressions_df)
+def _payload_problems(checked: DataFrame) -> DataFrame:
     items = F.array(*[F.struct(F.lit(n).alias("payload"), F.col(f"_problem_{n}").alias("problem"))
                       for n in _PAYLOAD_ORDER])
     exploded = checked.select(ID, "log_date", "log_hour", F.inline(items))
@@ -145,13 +141,16 @@ def payload_problems(impressions_df: DataFrame) -> DataFrame:
 
 
 def quarantine(impressions_df: DataFrame):
-    """Split impressions into (clean rows unchanged, problem rows)."""
-    checked = _with_payload_checks(impressions_df)
-    clean_cond = F.lit(True)
-    for n in _PAYLOAD_ORDER:
-        clean_cond = clean_cond & F.col(f"_problem_{n}").isNull()
-    clean = checked.where(clean_cond).select(*impressions_df.columns)
-    return clean, payload_problems(impressions_df)
+    """Split impressions into (clean rows unchanged, problems).
+
+    Problems are one row per (impression row, payload) whose payload is
+    unusable, with the first problem found: 'null', 'malformed', 'wrong_shape',
+    'empty' (dsData '[]') or 'no_segment' (no text or number ZIP.mainDSrowID).
+    The checked rows are written once, as a filter on them would otherwise
+    parse every payload again."""
+    checked = materialize(_with_payload_checks(impressions_df), "checked-payloads")
+    clean = checked.where(" AND ".join(f"_problem_{n} IS NULL" for n in _PAYLOAD_ORDER))
+    return clean.select(*impressions_df.columns), _payload_problems(checked)
 
 
 def payload_quarantine(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:

@@ -3,8 +3,6 @@ published weights and its evaluation, and model-file rendering."""
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from clickwright.functions.text import double_text, escape_text, feature_token
 from clickwright.operators import encode, metrics, model
 from clickwright.operators.ranking import dense_index
 from clickwright.plans.logs import examples
-from clickwright.session import checkpoint_root, materialize, path_exists, scratch_path
+from clickwright.session import lasting_path, materialize, path_exists, scratch_path
 from clickwright.sources import logs
 
 REGISTRY_COLUMNS = ("segment", "token", "model_id", "weight", "trained_at")
@@ -64,9 +62,7 @@ def model_registry_upsert(spark: SparkSession, tables_dir: str,
     Every upsert writes a new ``version=<n>`` folder and the latest complete
     one is the table, so a stop halfway loses nothing.  By default each tables
     folder has its own registry in the shared folder."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
-    name = hashlib.md5(tables_dir.rstrip("/").encode()).hexdigest()
-    path = registry_path or f"{shared.rstrip('/')}/model-registry-{name}"
+    path = registry_path or lasting_path(spark, "model-registry", tables_dir)
     versions = table_versions(spark, path)
     complete = [v for v in versions if path_exists(spark, f"{path}/version={v}/_SUCCESS")]
     current = spark.read.parquet(f"{path}/version={max(complete)}") if complete else None

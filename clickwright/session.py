@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,13 @@ def checkpoint_root(spark: SparkSession) -> str:
         "can reach (for example on the cluster's shared file system)")
 
 
+def lasting_path(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """A folder path in the shared folder that every run over ``tables_dir``,
+    of this application or a later one, finds again."""
+    shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return f"{shared.rstrip('/')}/{name}-{hashlib.md5(tables_dir.rstrip('/').encode()).hexdigest()}"
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path below the shared checkpoint folder.  Whatever
     is written there is removed when the application ends."""

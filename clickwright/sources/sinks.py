@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwright.functions.text import double_text, escape_text
+from clickwright.functions.text import double_text, escape_text, join_columns
 
 SUMMARY_LAYOUT = (
     "rowid", "train_dp", "train_non_click", "train_click", "test_dp",
@@ -22,8 +22,7 @@ SUMMARY_LAYOUT = (
 def vocabulary_lines(vocab: DataFrame, by=()) -> DataFrame:
     """``index, line``: the index in decimal, a tab, then the escaped token."""
     return vocab.select(*by, F.col("index").cast("int"),
-                        F.concat(F.col("index").cast("string"), F.lit("\t"),
-                                 escape_text("token")).alias("line"))
+                        join_columns(["index", escape_text("token")]).alias("line"))
 
 
 def write_vocabulary(vocab: DataFrame, path: str, mode: str = "overwrite") -> None:

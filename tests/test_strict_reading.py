@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickwright.config import JobConfig
 from clickwright.functions import payloads, time
-from clickwright.operators import model
+from clickwright.operators import logistic
 from clickwright.plans import audits
 from clickwright.streaming import jobs
 
@@ -24,6 +24,7 @@ def test_only_decimal_numbers_are_read(spark, text, want):
 @pytest.mark.parametrize("text,valid", [
     ('{"pdata":{"LI_NAME":"a"}}', True), ('{"pdata":{"LI_NAME":"a"}} junk', False),
     ('{"pdata":{"LI_NAME":"a"}}{"pdata":{}}', False), ('{"pdata":{"LI_NAME":"a"}},{"pdata":{}}', False),
+    ('{"pdata":{"LI_NAME":"b","LI_NAME":"a"}}', True), ('\n{"pdata":{"LI_NAME":"a"}} ', True),
     ("{'pdata':{'LI_NAME':'a'}}", False), ('{"pdata":{"LI_NAME":"a"}', False)])
 def test_only_complete_objects_are_read(spark, text, valid):
     # Made-up payloads, some deliberately corrupted.
@@ -34,7 +35,8 @@ def test_only_complete_objects_are_read(spark, text, valid):
 
 
 @pytest.mark.parametrize("text,want", [
-    ('[{"html":"a"},5]', ["a", None]), ('{"html":"a"}', ["a"]), ("[]", []), ('[{"html":"a"}] x', None), ('[5,{"html":"b"}]', [None, "b"])])
+    ('[{"html":"a"},5]', ["a", None]), ('{"html":"a"}', ["a"]), ('\n{"html":"a"}\t', ["a"]), ("[]", []),
+    ('["{\\"html\\":\\"a\\"}",{"html":"b"}]', [None, "b"]), ('[{"html":"c","html":"a"}]', ["a"]), ('[{"html":"a"}] x', None), ('[5,{"html":"b"}]', [None, "b"])])
 def test_creative_rows_are_read_one_by_one(spark, text, want):
     # Made-up payloads.
     rows = spark.createDataFrame([(text,)], "t string").select(payloads.parse_creative_rows("t", ("html",))).first()[0]
@@ -54,10 +56,9 @@ def test_value_in_another_column_is_another_row(spark, monkeypatch):
 def test_any_creative_id_can_be_fitted(spark):
     # Made-up training rows of creatives with awkward ids.
     ids = ["", "a/b=c", "007"]
-    rows = spark.createDataFrame([(s, i % 2, [i % 3 % 2]) for s in ids for i in range(12)],
-                                 "segment string, click int, local_idx array<int>")
-    blocks = spark.createDataFrame([(s, 0, 2) for s in ids], "segment string, field_pos int, block_size long")
-    fitted = model.fit_segment_models(rows, blocks, run_keys=("segment",), config=JobConfig(reg_param=0.1))
+    rows = spark.createDataFrame([(s, i, i % 2, [i % 3 % 2]) for s in ids for i in range(12)],
+                                 "segment string, row_id long, click int, indices array<int>")
+    fitted = logistic.fit_models(rows, config=JobConfig(reg_param=0.1)).where("index is null")
     assert sorted(r["segment"] for r in fitted.collect()) == sorted(ids)
 
 
