@@ -59,6 +59,13 @@ def confusion(scored: DataFrame, by=("segment",), label: str = "click",
         _n((y == 0) & (p == 1)).alias("fp"), _n((y == 1) & (p == 0)).alias("fn"))
 
 
+def log_loss(z, label: str = "click"):
+    """``-ln`` of the probability that the logistic score ``z`` gives the
+    observed label; finite for any finite ``z``."""
+    against = F.when(F.col(label) == 1, -z).otherwise(z)
+    return F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
+
+
 def ratio(num, den):
     """``num / den`` as a double, null when the denominator is 0 or null."""
     return F.try_divide(num.cast("double"), den.cast("double"))

@@ -44,7 +44,8 @@ def score_tokens(tokens: DataFrame, weights: DataFrame, keys=("segment",),
     ``z`` = the model's bias plus the weights of the row's tokens, a token
     without a weight counting 0; ``probability = 1 / (1 + exp(-z))`` and
     ``prediction`` is 1 when the probability exceeds ``threshold``.  Rows
-    whose key has no model are dropped.
+    whose key has no model are dropped.  ``z`` is returned too, as losses
+    worked out from it stay finite.
     """
     keys = list(keys)
     w = weights.where(F.col("token") != "bias").select(*keys, on, F.col("weight").alias("_w"))
@@ -53,10 +54,10 @@ def score_tokens(tokens: DataFrame, weights: DataFrame, keys=("segment",),
     t = tokens.join(models, on=keys, how="left_semi")
     z = (t.join(w, on=[*keys, on], how="left")
          .groupBy(row_key, *keys, *carry)
-         .agg(F.sum(F.coalesce("_w", F.lit(0.0))).alias("_z")))
+         .agg(F.sum(F.coalesce("_w", F.lit(0.0))).alias("z")))
     z = z.join(b, on=keys, how="left").withColumn(
-        "_z", F.col("_z") + F.coalesce("_b", F.lit(0.0)))
-    prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_z")))
+        "z", F.col("z") + F.coalesce("_b", F.lit(0.0)))
+    prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("z")))
     return (z.withColumn("probability", prob)
             .withColumn("prediction", (F.col("probability") > F.lit(threshold)).cast("int"))
-            .drop("_z", "_b"))
+            .drop("_b"))

@@ -434,7 +434,79 @@ SELECT segment, count(*) AS rows, count(*) FILTER (WHERE dh) AS heading_differs,
   count(*) FILTER (WHERE da) AS adsize_differs, count(*) FILTER (WHERE du) AS url_differs,
   count(*) FILTER (WHERE NOT (dh OR da OR du)) AS all_match FROM j GROUP BY segment"""
 
+_KEPT = "adid IN (7529, 7530) AND exconfig IS NOT NULL AND dsData IS NOT NULL AND dsMetaData_v2 IS NOT NULL"
+
+EXAMPLE_STORE_DAILY_MERGE = f"""WITH c AS (SELECT adrequestid, min(log_date) AS click_date FROM click_log GROUP BY ALL),
+i AS (SELECT adrequestid, min(log_date) AS first_date, arg_min({_SEGMENT}, (log_date, log_hour)) AS maindsrowid
+  FROM impression_log WHERE {_KEPT} GROUP BY ALL)
+SELECT adrequestid, maindsrowid, first_date, CAST(click_date IS NOT NULL AS INTEGER) AS click, click_date,
+  coalesce(click_date > first_date, false) AS corrected FROM i LEFT JOIN c USING (adrequestid)"""
+
+SERVING_POLICY_LIFT = """WITH r AS (SELECT i.adid, modelType AS policy, count(DISTINCT i.adrequestid) AS requests,
+    count(DISTINCT c.adrequestid) AS clicked
+  FROM impression_log i LEFT JOIN click_log c USING (adrequestid) WHERE modelType IS NOT NULL GROUP BY ALL),
+b AS (SELECT r.*, r.clicked / r.requests AS ctr, o.requests AS r0, o.clicked / o.requests AS ctr0,
+    (r.clicked + o.clicked) / (r.requests + o.requests) AS p
+  FROM r LEFT JOIN r o ON r.adid IS NOT DISTINCT FROM o.adid AND o.policy = 'RANDOM' AND r.policy <> 'RANDOM')
+SELECT adid, policy, requests, clicked, ctr, ctr / nullif(ctr0, 0) - 1 AS lift,
+  (ctr - ctr0) / nullif(sqrt(p * (1 - p) * (1 / requests + 1 / r0)), 0) AS z FROM b"""
+
+# Scores of any run: each example's tokens against the weights of every run of its creative.
+MODEL_RELEASE_CHECK = f"""WITH {EXAMPLES_CTE}, fv AS ({_FIELD_VALUES}),
+w AS (SELECT DISTINCT ON (model_id, token) * FROM model_weights),
+r AS (SELECT segment, model_id, row_number() OVER (PARTITION BY segment ORDER BY max(trained_at) DESC, model_id DESC) AS age
+  FROM w GROUP BY segment, model_id),
+p AS (SELECT n.segment, n.model_id AS new_model_id, o.model_id AS old_model_id
+  FROM r n JOIN r o ON n.segment = o.segment AND n.age = 1 AND o.age = 2),
+z AS (SELECT fv.row_key, r.segment, r.age, fv.click, sum(coalesce(w.weight, 0)) + coalesce(any_value(b.weight), 0) AS z
+  FROM fv JOIN r ON r.segment = fv.maindsrowid AND r.age <= 2
+  LEFT JOIN w ON w.model_id = r.model_id AND w.token = fv.field || '_' || fv.value
+  LEFT JOIN w b ON b.model_id = r.model_id AND b.token = 'bias' GROUP BY ALL),
+l AS (SELECT segment, count(*) FILTER (WHERE age = 1) AS rows, count(*) FILTER (WHERE age = 1 AND click = 1) AS clicks,
+    avg(ln(1 + exp(CASE WHEN click = 1 THEN -z ELSE z END))) FILTER (WHERE age = 1) AS new_loss,
+    avg(ln(1 + exp(CASE WHEN click = 1 THEN -z ELSE z END))) FILTER (WHERE age = 2) AS old_loss FROM z GROUP BY segment)
+SELECT segment, new_model_id, old_model_id, coalesce(rows, 0) AS rows, coalesce(clicks, 0) AS clicks, new_loss, old_loss,
+  CASE WHEN rows IS NULL THEN 'no_traffic' WHEN new_loss - old_loss > 1e-9 THEN 'roll_back' ELSE 'keep_new' END AS decision
+FROM p LEFT JOIN l USING (segment)"""
+
+# Every candidate scores every request with its own feed values put in.
+SERVING_CHOICE_REPLAY = f"""WITH {EXAMPLES_CTE}, {REGISTRY_CTE}, fv AS ({_FIELD_VALUES}),
+feed AS (SELECT rowid AS segment, CAST(adid AS VARCHAR) AS adid, html, adSize, dayofweek, heading, url FROM creative_feed
+  WHERE rowid = main_ds_row_id AND rowid IN (SELECT segment FROM reg)),
+own AS (SELECT segment, field, coalesce(v, 'null') AS value FROM (SELECT segment, unnest(['html', 'adSize', 'dayofweek', 'heading', 'url']) AS field,
+  unnest([html, adSize, dayofweek, heading, url]) AS v FROM feed)),
+rows AS (SELECT row_key, e.adid, maindsrowid, click FROM examples e JOIN feed f ON f.segment = maindsrowid AND f.adid = e.adid
+  WHERE modeltype = 'RANDOM'),
+t AS (SELECT r.row_key, r.adid, r.maindsrowid, r.click, f.segment, fv.field || '_' || coalesce(o.value, fv.value) AS token
+  FROM rows r JOIN feed f ON f.adid = r.adid JOIN fv ON fv.row_key = r.row_key
+  LEFT JOIN own o ON o.segment = f.segment AND o.field = fv.field
+  UNION ALL SELECT r.row_key, r.adid, r.maindsrowid, r.click, f.segment, 'bias' FROM rows r JOIN feed f ON f.adid = r.adid),
+z AS (SELECT t.row_key, t.adid, t.maindsrowid, t.click, t.segment, round(sum(coalesce(weight, 0)), 9) AS z
+  FROM t LEFT JOIN reg ON reg.segment = t.segment AND reg.token = t.token GROUP BY ALL),
+c AS (SELECT adid, maindsrowid, click, segment = maindsrowid AS matched
+  FROM z QUALIFY row_number() OVER (PARTITION BY row_key ORDER BY z DESC, segment) = 1),
+s AS (SELECT *, 1 / count(*) OVER (PARTITION BY adid, maindsrowid) AS w FROM c)
+SELECT adid, count(*) AS rows, CAST(sum(click) AS BIGINT) AS clicks, sum(click) / count(*) AS ctr,
+  count(*) FILTER (WHERE matched) AS matched_rows, count(*) FILTER (WHERE matched AND click = 1) AS matched_clicks,
+  sum(w * click) FILTER (WHERE matched) / sum(w) FILTER (WHERE matched) AS policy_ctr FROM s GROUP BY adid"""
+
+STREAM_MODEL_HEALTH = f"""WITH {_SCORED},
+t AS (SELECT e.row_key, e.adrequestid, CAST(e.createdtime AS BIGINT) AS ms, s.segment, s.model_id,
+    1 / (1 + exp(-(z.zt + coalesce(b.weight, 0)))) AS probability
+  FROM examples e JOIN cur s ON s.segment = e.maindsrowid JOIN z USING (row_key)
+  LEFT JOIN reg b ON b.segment = s.segment AND b.token = 'bias'),
+d AS (SELECT t.*, EXISTS (FROM click_log c WHERE c.adrequestid = t.adrequestid
+    AND c.createdtime BETWEEN ms AND ms + 86400000) AS clicked FROM t)
+SELECT segment, CAST(make_timestamp(ms * 1000) AS DATE) AS event_date, model_id, count(*) AS rows,
+  count(*) FILTER (WHERE clicked) AS clicks, sum(probability) AS expected_clicks,
+  count(*) FILTER (WHERE clicked) / nullif(sum(probability), 0) AS ratio FROM d GROUP BY ALL"""
+
 ORACLE_SQL = {
+    "stream_model_health": STREAM_MODEL_HEALTH,
+    "example_store_daily_merge": EXAMPLE_STORE_DAILY_MERGE,
+    "serving_policy_lift": SERVING_POLICY_LIFT,
+    "model_release_check": MODEL_RELEASE_CHECK,
+    "serving_choice_replay": SERVING_CHOICE_REPLAY,
     "labelled_examples": LABELLED_EXAMPLES,
     "impressions_for_log_day": IMPRESSIONS_FOR_LOG_DAY,
     "allowlisted_impressions": ALLOWLISTED_IMPRESSIONS,

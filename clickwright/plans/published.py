@@ -11,8 +11,9 @@ from clickwright.functions.text import double_text, escape_text, feature_token
 from clickwright.operators import encode, metrics, model
 from clickwright.operators.ranking import dense_index
 from clickwright.plans.logs import examples
-from clickwright.session import lasting_path, materialize, path_exists, scratch_path
+from clickwright.session import lasting_path, materialize, scratch_path
 from clickwright.sources import logs
+from clickwright.sources.versions import read_latest, write_next
 
 REGISTRY_COLUMNS = ("segment", "token", "model_id", "weight", "trained_at")
 
@@ -45,15 +46,6 @@ def merge_runs(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     return kept.dropDuplicates(["segment", "model_id", "token"]).select(*cols)
 
 
-def table_versions(spark: SparkSession, path: str) -> list[int]:
-    """Numbers of the ``version=<n>`` folders below ``path``, complete or not."""
-    if not path_exists(spark, path):
-        return []
-    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    names = [f.getPath().getName() for f in hpath.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(hpath)]
-    return [int(n.removeprefix("version=")) for n in names if n.startswith("version=")]
-
-
 def model_registry_upsert(spark: SparkSession, tables_dir: str,
                           registry_path: str | None = None) -> DataFrame:
     """Merge the published runs into the current-model table at
@@ -63,12 +55,7 @@ def model_registry_upsert(spark: SparkSession, tables_dir: str,
     one is the table, so a stop halfway loses nothing.  By default each tables
     folder has its own registry in the shared folder."""
     path = registry_path or lasting_path(spark, "model-registry", tables_dir)
-    versions = table_versions(spark, path)
-    complete = [v for v in versions if path_exists(spark, f"{path}/version={v}/_SUCCESS")]
-    current = spark.read.parquet(f"{path}/version={max(complete)}") if complete else None
-    written = f"{path}/version={max(versions, default=0) + 1}"
-    merge_runs(current, published_weights(spark, tables_dir)).write.parquet(written)
-    return spark.read.parquet(written)
+    return write_next(merge_runs(read_latest(spark, path), published_weights(spark, tables_dir)), path)
 
 
 def _registry(spark, tables_dir) -> DataFrame:

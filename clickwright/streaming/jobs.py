@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickwright.config import FEATURES, JobConfig
+from clickwright.config import FEATURES, NULL_LEVEL, JobConfig
+from clickwright.functions.text import feature_token
 from clickwright.operators import encode, prepare
-from clickwright.session import path_exists, scratch_path
+from clickwright.plans.published import merge_runs, published_weights
+from clickwright.session import materialize, path_exists, scratch_path
 from clickwright.sources import logs
 
 LATENESS = "48 hours"
@@ -148,33 +150,59 @@ def stream_label_impressions(spark: SparkSession, tables_dir: str, out_dir: str
     match.
     """
     out = out_dir or scratch_path(spark, "stream-label-impressions")
-    imp_path, clk_path = _paths(tables_dir)
-
-    def impressions_stream():
-        return (read_stream(spark, imp_path, logs.IMPRESSION_SCHEMA, files_per_batch)
-                .select("adrequestid", "createdtime")
-                .withColumn("_its", event_time()).withWatermark("_its", LATENESS))
+    rows = read_stream(spark, _paths(tables_dir)[0], logs.IMPRESSION_SCHEMA, files_per_batch)
+    run_until_caught_up(rows.select("adrequestid", "createdtime"), f"{out}/impressions", output_mode="append")
+    imp_rows = _batches(spark, f"{out}/impressions", "adrequestid string, createdtime bigint")
+    found = _first_clicks(spark, tables_dir, f"{out}/matches", files_per_batch)
+    labelled = imp_rows.join(found, ["adrequestid", "createdtime"], "left")
+    return labelled.select("adrequestid", "createdtime",
+                           F.col("first_click_ms").isNotNull().cast("int").alias("click"),
+                           "first_click_ms")
 
-    rows = impressions_stream().drop("_its")
-    run_until_caught_up(rows, f"{out}/impressions", output_mode="append")
 
+def _first_clicks(spark: SparkSession, tables_dir: str, out: str, files_per_batch: int | None) -> DataFrame:
+    """(adrequestid, createdtime, first_click_ms) of impressions clicked within 24 hours, from both log streams."""
+    imp_path, clk_path = _paths(tables_dir)
+    imp = (read_stream(spark, imp_path, logs.IMPRESSION_SCHEMA, files_per_batch).select("adrequestid", "createdtime")
+           .withColumn("_its", event_time()).withWatermark("_its", LATENESS))
     clk = (read_stream(spark, clk_path, logs.CLICK_SCHEMA, files_per_batch)
            .where(F.col("adrequestid").isNotNull())
            .select(F.col("adrequestid").alias("_cid"), F.col("createdtime").alias("click_ms"))
            .withColumn("_cts", F.timestamp_millis("click_ms")).withWatermark("_cts", LATENESS))
-    imp = impressions_stream()
     matches = imp.join(clk, F.expr(
         "adrequestid = _cid AND _cts >= _its AND _cts <= _its + INTERVAL 24 HOURS"), "inner")
-    run_until_caught_up(matches.select("adrequestid", "createdtime", "click_ms"),
-                        f"{out}/matches", output_mode="append")
-
-    imp_rows = _batches(spark, f"{out}/impressions", "adrequestid string, createdtime bigint")
-    found = (_batches(spark, f"{out}/matches", "adrequestid string, createdtime bigint, click_ms bigint")
-             .groupBy("adrequestid", "createdtime").agg(F.min("click_ms").alias("first_click_ms")))
-    labelled = imp_rows.join(found, ["adrequestid", "createdtime"], "left")
-    return labelled.select("adrequestid", "createdtime",
-                           F.col("first_click_ms").isNotNull().cast("int").alias("click"),
-                           "first_click_ms")
+    run_until_caught_up(matches.select("adrequestid", "createdtime", "click_ms"), out, output_mode="append")
+    return (_batches(spark, out, "adrequestid string, createdtime bigint, click_ms bigint")
+            .groupBy("adrequestid", "createdtime").agg(F.min("click_ms").alias("first_click_ms")))
+
+
+def stream_model_health(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                        config: JobConfig = JobConfig(), files_per_batch: int | None = None) -> DataFrame:
+    """Clicks that the published models expect against clicks observed, per
+    creative and UTC day, as the logs stream in.
+
+    Impressions are scored as they arrive, each against its creative's weights
+    as one map, so scoring keeps no state.  Clicks reach them through the same
+    time-bounded join that labels impressions; unclicked ones count from the
+    moment they are scored."""
+    out = out_dir or scratch_path(spark, "stream-model-health")
+    runs = materialize(merge_runs(None, published_weights(spark, tables_dir)).groupBy("segment", "model_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("token", "weight"))).alias("weights")), "weight-maps")
+    shown = read_stream(spark, _paths(tables_dir)[0], logs.IMPRESSION_SCHEMA, files_per_batch)
+    kept = prepare.require_not_null(prepare.filter_in(shown, "adid", config.allowed_ads), prepare.PAYLOADS)
+    rows = prepare.example_columns(kept.withColumn("click", F.lit(0)), config).withColumnRenamed("maindsrowid", "segment")
+    tokens = F.array(F.lit("bias"), *[feature_token(F.lit(f), F.coalesce(f, F.lit(NULL_LEVEL))) for f in FEATURES])
+    z = F.aggregate(tokens, F.lit(0.0), lambda total, token: total + F.coalesce(F.col("weights")[token], F.lit(0.0)))
+    scored = rows.join(runs, "segment").select("adrequestid", F.col("createdtime").cast("long").alias("createdtime"), "segment",
+                                               "model_id", (1 / (1 + F.exp(-z))).alias("probability"))
+    run_until_caught_up(scored, f"{out}/scored", output_mode="append")
+    clicked = _first_clicks(spark, tables_dir, f"{out}/matches", files_per_batch)
+    labelled = _batches(spark, f"{out}/scored", "adrequestid string, createdtime bigint, segment string, model_id string, "
+                                                "probability double").join(clicked, ["adrequestid", "createdtime"], "left")
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("createdtime") / DAY_MS).cast("int"))
+    health = labelled.groupBy("segment", day.alias("event_date"), "model_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count("first_click_ms").alias("clicks"), F.sum("probability").alias("expected_clicks"))
+    return health.withColumn("ratio", F.try_divide("clicks", "expected_clicks"))
 
 
 def _batches(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:

@@ -14,7 +14,7 @@ from clickwright.streaming import jobs as streaming
 from tests.compare import diff, duckdb_rows, spark_rows
 
 JOBS = ("stream_dedupe_clicks", "stream_hourly_ad_counts", "stream_new_tokens",
-        "stream_label_impressions")
+        "stream_label_impressions", "stream_model_health")
 
 
 def _split_by_day(spark, src: str, dst: str, days) -> None:
@@ -38,11 +38,12 @@ def test_stream_in_daily_batches_with_restart(spark, sf001, days, name):
     out = tempfile.mkdtemp(prefix="stream-out-")
     job = getattr(streaming, name)
     half = len(days) // 2
+    spark.read.parquet(f"{sf001}/model_weights.parquet").write.parquet(f"{tables}/model_weights.parquet")
     _split_by_day(spark, sf001, tables, days[:half])
     job(spark, tables, out_dir=out, files_per_batch=1)
     _split_by_day(spark, sf001, tables, days[half:])
     got = job(spark, tables, out_dir=out, files_per_batch=1)
-    batches = spark.read.parquet(f"{out}/batches" if name != "stream_label_impressions"
-                                 else f"{out}/matches/batches")
+    batches = spark.read.parquet(f"{out}/matches/batches" if name in ("stream_label_impressions", "stream_model_health")
+                                 else f"{out}/batches")
     assert batches.select("batch_id").distinct().count() > 2
     assert diff(spark_rows(got), duckdb_rows(sf001, ORACLE_SQL[name])) == ""
