@@ -124,12 +124,13 @@ def nearest_languages(texts: pd.Series, model: dict[str, np.ndarray]) -> pd.Data
     """``lang_pred``, ``score`` and ``in_range`` of each text."""
     found = []
     for part in blocks(texts, rows=ROWS):
-        near = tf_idf(texts.iloc[part], model["idf"]) @ model["vector"].T
-        near = np.hstack([near, np.zeros((len(near), 1), np.float32)])  # wins where there is no letter
+        vectors = tf_idf(texts.iloc[part], model["idf"])
+        near = np.hstack([vectors @ model["vector"].T, np.full((len(vectors), 1), -1, np.float32)])  # for no language at all
         best = near.argmax(axis=1)
-        score = np.clip(near[np.arange(len(near)), best], 0, 1).astype(float)
+        known = vectors.any(axis=1) & (best < len(model["lang"]))
+        score = np.where(known, np.clip(near[np.arange(len(near)), best], 0, 1), 0).astype(float)
         found.append(pd.DataFrame({
-            "lang_pred": np.where(score > 0, np.append(model["lang"], UNKNOWN)[best], UNKNOWN), "score": score,
+            "lang_pred": np.where(known, np.append(model["lang"], UNKNOWN)[best], UNKNOWN), "score": score,
             "in_range": (score > 0) & (near[:, :-1] >= model["range"]).any(axis=1)}))
     return pd.concat(found, ignore_index=True) if found else pd.DataFrame(columns=["lang_pred", "score", "in_range"])
 
@@ -139,7 +140,9 @@ def identify_languages(documents: DataFrame, model: dict[str, np.ndarray], text_
     ``in_range`` (false: rejected by all centroids) in place of the text.
 
     A text that is null or has no letter gets ``und``, score 0 and is out of
-    range, as does every text if the model knows no language.  Columns of
+    range, as does every text if the model knows no language.  Of equally near
+    languages the first by name is taken, also for letters that no language
+    has, whose score is 0.  Columns of
     those names in the input are replaced."""
 
     @F.pandas_udf("lang_pred string, score double, in_range boolean")

@@ -18,7 +18,6 @@ from clickwright.session import materialize
 
 BUCKETS = 4096
 SEED = 42
-TOP_UPS = 4
 
 
 def capped_shares(sizes: list[float], weights: list[float], total: float, most: float) -> list[float]:
@@ -95,10 +94,10 @@ def take_words(documents: DataFrame, wanted: dict, repeats: int = 2) -> DataFram
     the mix takes from each, 0 to ``repeats`` times its size.
 
     ``sources`` is the array of sources a document belongs to (null is a source
-    like any other), ``wanted`` maps each source to its words.  Whole documents
-    are taken, so a source may miss its number by less than the smallest
-    document that is left.  Equal rows are taken alike.  The driver holds one
-    row per set of sources."""
+    like any other), ``wanted`` maps each source to its words.  The last document
+    of a group that is read once more is read in part, so that the source gets
+    its number of words.  Equal rows are taken alike, which may leave out fewer
+    words than there are copies.  The driver holds one row per set of sources."""
     spark = documents.sparkSession
     rows = documents.withColumn("group", F.array_sort(F.array_distinct("sources"))).withColumn(
         "draw", F.xxhash64(F.lit(SEED), "id", F.lit("|"), "digest"))
@@ -124,23 +123,16 @@ def take_words(documents: DataFrame, wanted: dict, repeats: int = 2) -> DataFram
     cut = materialize(border.withColumnRenamed("bucket", "edge").select("group", "edge", "before"), "plan")
     rows = rows.withColumn("bucket", bucket).join(plan, "group").join(cut, "group", "left")
     inner = Window.partitionBy("group").orderBy("draw").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    same = Window.partitionBy("group", "draw")
     edge = (rows.where("bucket = edge").withColumn("upto", F.col("before") + F.sum("size").over(inner))
-            .withColumn("more", F.col("upto") <= F.col("rest")).drop("upto"))
+            .withColumn("copies", F.count(F.lit(1)).over(same)))
+    left = F.floor((F.col("rest") - F.col("upto")) / F.col("copies") + F.col("size"))
+    edge = edge.withColumn("more", F.greatest(F.lit(0), F.least("size", left))).drop("upto", "copies")
     # Without a border the group has no rest, and nothing is read once more.
     others = rows.where("edge is null or bucket != edge").withColumn(
-        "more", F.coalesce(F.col("bucket") < F.col("edge"), F.lit(False)))
-    rows = materialize(others.unionByName(edge).drop("edge", "before", "bucket"), "mix")
-
-    # Fill what the border document left open with the largest ones that fit.
-    for _ in range(TOP_UPS):
-        got = materialize(rows.groupBy("group").agg(F.sum(F.when(F.col("more"), F.col("size")).otherwise(0)).alias("got")), "plan")
-        free = rows.join(got, "group").where(~F.col("more") & (F.col("size") > 0) & (F.col("size") <= F.col("rest") - F.col("got")))
-        best = materialize(free.groupBy("group").agg(F.max(F.struct("size", "draw"))["draw"].alias("best")), "plan")
-        rows = rows.join(best, "group", "left").withColumn(
-            "more", F.col("more") | F.coalesce(F.col("draw") == F.col("best"), F.lit(False))).drop("best")
-        rows = materialize(rows, "mix")
-    return rows.withColumn("taken", F.col("size") * (F.col("full") + F.col("more").cast("int"))).drop(
-        "group", "draw", "full", "rest", "more")
+        "more", F.when(F.col("bucket") < F.col("edge"), F.col("size")).otherwise(0))
+    return others.unionByName(edge).withColumn("taken", F.col("size") * F.col("full") + F.col("more")).drop(
+        "edge", "before", "bucket", "group", "draw", "full", "rest", "more")
 
 
 def mix_by_weight(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, repeats: int = 2,

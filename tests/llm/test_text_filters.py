@@ -50,6 +50,8 @@ def test_languages_of_unseen_texts(spark):
     found = language_id.identify_languages(docs, model).collect()
     assert len(found) == len(new) and all(r["lang_pred"] == r["want"] and 0 <= r["score"] <= 1.0001 for r in found)
     assert language_id.keep_in_range(docs, model).count() == 40
+    strange = language_id.identify_languages(spark.createDataFrame([("Ω",), ("ж ж",)], "text string"), model).collect()
+    assert all(r["lang_pred"] in SYLLABLES and not r["in_range"] for r in strange)  # letters always get a language
     empty = language_id.fit_languages(docs.limit(0).withColumnRenamed("want", "lang"))
     assert {r["lang_pred"] for r in language_id.identify_languages(docs, empty).collect()} == {"und"}
 

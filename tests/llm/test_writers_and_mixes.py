@@ -42,7 +42,7 @@ def test_mix_comes_near_the_targets(spark):
         taken[r["source"]] += r["taken"]
         target[r["source"]] = r["target"]
     assert sum(target.values()) == pytest.approx(1.5 * sum(r["size"] for r in got))
-    assert all(abs(taken[s] - t) <= 0.01 * t for s, t in target.items())
+    assert all(abs(taken[s] - t) <= 2 for s, t in target.items())
     assert source_mix.mix_by_weight(docs.limit(0)).count() == 0
 
 
@@ -54,6 +54,17 @@ def test_turns_without_an_id_stay_apart(spark):
     assert sorted((r["id"] or 0, r["n_turns"], r["text"].count("<|im_start|>")) for r in got.collect()) == [(0, 1, 1), (0, 1, 1), (1, 2, 2)]
 
 
+def test_few_long_documents_meet_their_targets(spark):
+    """Of sources with one to three documents no choice of whole ones comes near; equal rows share the last words."""
+    sizes = {"a": [1000], "b": [700, 90], "c": [5, 400, 3], "d": [50, 50]}
+    rows = [(s if s == "d" else f"{s}{i}", "word " * n, s) for s, ns in sizes.items() for i, n in enumerate(ns)]
+    got = source_mix.mix_by_weight(spark.createDataFrame(rows, "doc_id string, text string, source string")).collect()
+    assert len(got) == len(rows) and all(0 <= r["taken"] <= 2 * r["size"] for r in got)
+    for s, ns in sizes.items():
+        own = [r for r in got if r["source"] == s]
+        assert abs(sum(r["taken"] for r in own) - own[0]["target"]) < 2 and own[0]["source_size"] == sum(ns)
+
+
 @pytest.mark.parametrize("count", [2, 40])
 def test_equal_lengths_meet_the_target_exactly(spark, count):
     docs = spark.createDataFrame([(i, "word " * 10, "A") for i in range(count)], "doc_id long, text string, source string")
