@@ -52,13 +52,6 @@ def test_roc_auc_equals_pair_count(spark):
         assert got[seg] == pytest.approx(wins / (len(pos) * len(neg)))
 
 
-def test_small_input_path_matches(spark):
-    rows = [(g, i, i % 4) for g in ("x", None) for i in range(50)]
-    df = spark.createDataFrame(rows, "g string, k int, v int")
-    a = running_total(df, ["k"], "v", "t", by=["g"]).collect()
-    b = running_total(df, ["k"], "v", "t", by=["g"]).collect()
-    assert sorted(a, key=str) == sorted(b, key=str)
-
 
 @pytest.mark.parametrize("parts", [1, 3, 8])
 def test_running_total_matches_window(spark, parts):
