@@ -171,3 +171,10 @@ def labelled_examples(impressions: DataFrame, clicks: DataFrame,
     # Payload texts are large: they are parsed first and take no part in the join.
     labelled = attach_outcomes(parse_payloads(kept), clicks, key=[*by, "adrequestid"])
     return project_examples(labelled, config, [*by, *[k for k in keep if k not in by]])
+
+
+def unlabelled_examples(impressions: DataFrame, config: JobConfig = JobConfig(), keep=()) -> DataFrame:
+    """The rows of ``labelled_examples`` for uses that need no clicks: ``click``
+    is null and no click log is read."""
+    kept = require_not_null(filter_in(impressions, "adid", config.allowed_ads), PAYLOADS)
+    return project_examples(parse_payloads(kept).withColumn("click", F.lit(None)), config, keep)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from clickwright.config import FEATURES
 
 _FIELD_VALUES = " UNION ALL ".join(
-    f"SELECT row_key, maindsrowid, click, adrequestid, createdtime, adid, day, hr, {i} AS field_pos, "
+    f"SELECT row_key, maindsrowid, click, adrequestid, createdtime, log_date, adid, day, hr, {i} AS field_pos, "
     f"'{f}' AS field, coalesce(\"{f}\", 'null') AS value FROM examples"
     for i, f in enumerate(FEATURES))
 
@@ -55,7 +55,7 @@ examples AS (
     CAST(coalesce(hour(lt), 21) AS VARCHAR) AS hr,
     CAST(coalesce(minute(lt), 47) AS VARCHAR) AS minute,
     CAST(coalesce(dayofweek(lt) + 1, 4) AS VARCHAR) AS day,
-    click,
+    click, log_date,
     row_number() OVER () AS row_key,
     off IS NULL AS unreadable_time
   FROM timed)"""
@@ -162,6 +162,14 @@ FIELD_LEVEL_COUNTS = f"WITH {_LEVELS} SELECT field, value, count FROM levels"
 BUILD_VOCABULARY = f"""WITH {_LEVELS}
 SELECT index, field, value, field || '_' || value AS token, count FROM vocab"""
 
+# New levels follow the stored ones day by day, in the order of each day's own vocabulary.
+LASTING_VOCABULARY = f"""WITH {_LEVELS},
+by_day AS (SELECT field_pos, field, value, log_date, count(*) AS n FROM fv GROUP BY ALL),
+seen AS (SELECT field_pos, field, value, min(log_date) AS first_date, max(log_date) AS last_date,
+  arg_min(n, log_date) AS first_count, CAST(sum(n) AS BIGINT) AS count FROM by_day GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY first_date, field_pos, first_count DESC, value COLLATE C) - 1 AS INTEGER) AS index,
+  field, value, field || '_' || value AS token, first_date, last_date, count FROM seen"""
+
 VOCABULARY_STATS = f"""WITH {_LEVELS}
 SELECT count(DISTINCT field) AS n_fields, count(*) AS n_tokens, CAST(max(index) AS INTEGER) AS max_index
 FROM vocab"""
@@ -523,6 +531,7 @@ ORACLE_SQL = {
     "train_test_split": TRAIN_TEST_SPLIT,
     "field_level_counts": FIELD_LEVEL_COUNTS,
     "build_vocabulary": BUILD_VOCABULARY,
+    "lasting_vocabulary": LASTING_VOCABULARY,
     "vocabulary_stats": VOCABULARY_STATS,
     "index_categories": INDEX_CATEGORIES,
     "active_feature_indices": ACTIVE_FEATURE_INDICES,

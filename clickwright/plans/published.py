@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clickwright.config import FEATURES, JobConfig
 from clickwright.functions.text import double_text, escape_text, feature_token
-from clickwright.operators import encode, metrics, model
+from clickwright.operators import calibration, encode, metrics, model, sampling
 from clickwright.operators.ranking import dense_index
 from clickwright.plans.logs import examples
 from clickwright.session import lasting_path, materialize, scratch_path
@@ -62,17 +62,22 @@ def _registry(spark, tables_dir) -> DataFrame:
     return merge_runs(None, published_weights(spark, tables_dir))
 
 
+def score_rows(rows: DataFrame, registry: DataFrame, carry=("click",), threshold: float = 0.5) -> DataFrame:
+    """``z``, probability and prediction of the example ``rows`` (with ``row_id``
+    and ``segment``) whose creative has a run in ``registry``."""
+    vals = encode.field_values(rows, FEATURES, carry=("row_id", "segment", *carry))
+    tokens = vals.withColumn("token", feature_token("field", "value"))
+    return model.score_tokens(tokens, registry.select("segment", "token", "weight"), keys=("segment",),
+                              carry=carry, on="token", threshold=threshold)
+
+
 def score_with_published_weights(spark: SparkSession, tables_dir: str,
                                  config: JobConfig = JobConfig()) -> DataFrame:
     """Score every example of a creative with a current published run."""
     reg = materialize(_registry(spark, tables_dir))
     ex = encode.with_row_ids(examples(spark, tables_dir, config)
                              .withColumnRenamed("maindsrowid", "segment"))
-    vals = encode.field_values(ex, FEATURES, carry=("row_id", "segment", "click", "adrequestid"))
-    tokens = vals.withColumn("token", feature_token("field", "value"))
-    weights = reg.select("segment", "token", "weight")
-    scored = model.score_tokens(tokens, weights, keys=("segment",), carry=("click", "adrequestid"),
-                                on="token", threshold=config.threshold)
+    scored = score_rows(ex, reg, ("click", "adrequestid"), config.threshold)
     ids = reg.select("segment", "model_id").distinct()
     return (scored.join(ids, "segment")
             .select("adrequestid", "segment", "model_id", "click", "probability", "prediction"))
@@ -193,3 +198,41 @@ def published_weight_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
             .withColumn("delta", F.col("latest_weight") - F.col("previous_weight"))
             .select("segment", "token", "latest_model_id", "previous_model_id",
                     "latest_weight", "previous_weight", "delta"))
+
+
+def with_offsets(registry: DataFrame, offsets: DataFrame) -> DataFrame:
+    """``registry`` with each creative's offset added to its bias, which counts 0 where it is missing."""
+    runs = registry.select("segment", "model_id", "trained_at").groupBy("segment", "model_id").agg(
+        F.max("trained_at").alias("trained_at"))
+    bias = registry.where("token = 'bias'").select("segment", "weight")
+    moved = runs.join(offsets, "segment").join(bias, "segment", "left").select(
+        "segment", F.lit("bias").alias("token"), "model_id",
+        (F.coalesce("weight", F.lit(0.0)) + F.col("offset")).alias("weight"), "trained_at")
+    kept = registry.join(moved.select("segment", "token"), ["segment", "token"], "left_anti")
+    return kept.select(*REGISTRY_COLUMNS).unionByName(moved)
+
+
+def recalibrate_published_models(spark: SparkSession, tables_dir: str, corrected_path: str | None = None,
+                                 config: JobConfig = JobConfig()) -> DataFrame:
+    """Correct the current models so that each creative's expected clicks equal its observed ones.
+
+    Models trained after negatives were removed promise too many clicks.  The
+    offset that mends this is found on the training rows and judged by the mean
+    log-loss of the test rows.  The corrected weights of all creatives become the
+    next version of the table at ``corrected_path``; they always start from the
+    published weights, so a rerun adds no offset twice."""
+    registry = materialize(_registry(spark, tables_dir), "runs")
+    rows = sampling.with_split(examples(spark, tables_dir, config), salt=config.split_salt, cut=config.train_cut)
+    rows = encode.with_row_ids(rows.withColumnRenamed("maindsrowid", "segment"))
+    scored = materialize(score_rows(rows, registry, ("click", "split")), "scored")
+    train = scored.where("split = 'train'")
+    offsets = materialize(calibration.fit_offsets(train), "offsets")
+    write_next(with_offsets(registry, offsets), corrected_path or lasting_path(spark, "corrected-models", tables_dir))
+    expected = train.groupBy("segment").agg(F.count("*").alias("rows"), F.sum("click").cast("long").alias("clicks"),
+                                            F.sum("probability").alias("expected_clicks"))
+    losses = scored.where("split = 'test'").join(offsets, "segment", "left").groupBy("segment").agg(
+        F.avg(metrics.log_loss(F.col("z"))).alias("loss_before"),
+        F.avg(metrics.log_loss(F.col("z") + F.col("offset"))).alias("loss_after"))
+    return (expected.join(registry.select("segment", "model_id").distinct(), "segment").join(offsets, "segment", "left")
+            .join(losses, "segment", "left")
+            .select("segment", "model_id", "rows", "clicks", "expected_clicks", "offset", "loss_before", "loss_after"))
