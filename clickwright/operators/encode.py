@@ -19,6 +19,9 @@ from clickwright.session import materialize
 
 VOCABULARY_COLUMNS = ("index", "field", "value", "token", "count")
 
+# A level on at least this share of a field's rows is frequent, so a field has 100 of them at most.
+FREQUENT = 0.01
+
 
 def with_row_ids(df: DataFrame, col: str = "row_id") -> DataFrame:
     """Give every row its own id and pin it in the checkpoint folder.
@@ -50,8 +53,9 @@ def field_level_counts(df: DataFrame, fields=FEATURES, by=()) -> DataFrame:
 def build_vocabulary(levels: DataFrame, by=()) -> DataFrame:
     """Number the levels of ``field_level_counts`` into the token vocabulary.
 
-    Returns ``index, field, value, token, count`` plus ``field_pos`` and
-    ``block_start`` (the first index of the field's block); ``by`` columns
+    Returns ``index, field, value, token, count`` plus ``field_pos``,
+    ``block_start`` (the first index of the field's block) and ``frequent``
+    (the level is on at least ``FREQUENT`` of the field's rows); ``by`` columns
     give each group (for example each log day) its own vocabulary.  The
     numbering is a distributed sort, so a field with millions of levels is
     not ranked in one task.
@@ -59,11 +63,12 @@ def build_vocabulary(levels: DataFrame, by=()) -> DataFrame:
     ranked = dense_index(levels, [F.col("field_pos"), F.col("count").desc(), F.col("value")],
                          "index", by=by)
     ranked = ranked.withColumn("index", F.col("index").cast("int"))
-    starts = ranked.groupBy(*by, "field_pos").agg(F.min("index").alias("block_start"))
+    starts = ranked.groupBy(*by, "field_pos").agg(F.min("index").alias("block_start"), F.sum("count").alias("_rows"))
     vocab = ranked.join(starts, on=[*by, "field_pos"])
     return vocab.select(*by, "index", "field", "value",
                         feature_token("field", "value").alias("token"),
-                        F.col("count").cast("long"), "field_pos", "block_start")
+                        F.col("count").cast("long"), "field_pos", "block_start",
+                        (F.col("count") >= F.col("_rows") * FREQUENT).alias("frequent"))
 
 
 def vocabulary_stats(vocab: DataFrame, by=()) -> DataFrame:
@@ -85,11 +90,18 @@ def example_tokens(examples: DataFrame, vocab: DataFrame, fields=FEATURES,
                    carry=("row_id",), by=()) -> DataFrame:
     """Explode examples into their tokens: ``carry``, ``by``, ``field_pos``,
     ``index``, ``local_idx`` (position within the field's block) and
-    ``token``."""
+    ``token``.
+
+    Most rows have frequent levels, and one level can be on nearly all.  These
+    levels are few whatever the data's size (100 for each field and group of
+    ``by`` at most), so they are sent to the rows; only rows of rare levels are
+    shuffled to the rest of the vocabulary."""
+    key = [*by, "field_pos", "value"]
     values = field_values(examples, fields, carry=[*carry, *by])
-    v = vocab.select(*by, "field_pos", "value", "index", "token",
-                     (F.col("index") - F.col("block_start")).cast("int").alias("local_idx"))
-    return values.join(v, on=[*by, "field_pos", "value"], how="inner").drop("value")
+    v = vocab.select(*key, "index", "token", (F.col("index") - F.col("block_start")).cast("int").alias("local_idx"), "frequent")
+    frequent = F.broadcast(v.where("frequent").drop("frequent"))
+    rare = values.join(frequent.select(*key), key, "left_anti").join(v.where("NOT frequent").drop("frequent"), key)
+    return values.join(frequent, key).unionByName(rare).drop("value")
 
 
 def active_indices(tokens: DataFrame, key: str = "row_id", carry=()) -> DataFrame:
