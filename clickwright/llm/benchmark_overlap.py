@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwright.llm.words import blocks, windows, word_hashes
+from clickwright.session import materialize
 
 K1, B = 1.2, 0.75
 SCORE = 0.5  # of the item's own score
@@ -32,6 +33,7 @@ LEAST_WORDS = 5  # shorter items must be held word for word, the answer at most
 BLOCK_ITEMS = 8
 KEPT_WEIGHT = 0.75  # share of an item's weight that its indexed, rarer terms hold
 ITEMS_AT_ONCE = 20_000  # items of one index; a larger benchmark takes several passes
+COMMON = 0.01  # of all texts; a short item that more of them hold is ordinary speech
 
 
 def places_of(words: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -51,11 +53,18 @@ def are_near(first: np.ndarray, first_size: int, second: np.ndarray, second_size
     return bool((follows | precedes).any())
 
 
+def full_texts(items: pd.DataFrame) -> pd.Series:
+    return items["question"].fillna("") + " " + items["answer"].fillna("")
+
+
 class Index:
-    """Postings of up to ``ITEMS_AT_ONCE`` items with columns id, question, answer."""
+    """Postings of up to ``ITEMS_AT_ONCE`` items with columns id, question, answer.
 
-    def __init__(self, items: pd.DataFrame):
-        full = items["question"].fillna("") + " " + items["answer"].fillna("")
+    If they are part of a larger benchmark, ``counts`` has the figures of all its
+    items, as ``term_counts`` gives them, so that a score does not depend on the part."""
+
+    def __init__(self, items: pd.DataFrame, counts: pd.DataFrame | None = None):
+        full = full_texts(items)
         words, starts = word_hashes(full)
         order = np.argsort(np.diff(starts), kind="stable")
         order = order[np.diff(starts)[order] > 0]
@@ -80,8 +89,13 @@ class Index:
         pairs, count = np.unique(np.stack([owner.astype(np.uint64), words]), axis=1, return_counts=True)
         item, term = pairs[0].astype(np.int64), pairs[1]
         self.terms, number, held_by = np.unique(term, return_inverse=True, return_counts=True)
-        idf = np.log1p((len(items) - held_by + 0.5) / (held_by + 0.5))
-        norm = K1 * (1 - B + B * lengths / max(lengths.mean(), 1)) if len(items) else lengths
+        many, mean = len(items), lengths.mean() if len(items) else 1
+        if counts is not None:
+            every = counts[counts["total"]]
+            many, mean = every["items"].sum(), every["words"].sum() / max(every["items"].sum(), 1)
+            held_by = counts[~counts["total"]].set_index("term")["items"].loc[self.terms.astype(np.int64)].to_numpy()
+        idf = np.log1p((many - held_by + 0.5) / (held_by + 0.5))
+        norm = K1 * (1 - B + B * lengths / max(mean, 1))
         weight = idf[number] * count * (K1 + 1) / (count + norm[item])
         weight /= np.bincount(item, weight, len(items))[item]
         self.item_starts = np.searchsorted(item, np.arange(len(items) + 1))
@@ -183,14 +197,55 @@ class Index:
 FOUND = ["item_id", "score", "question_overlap", "answer_overlap"]
 
 
+def term_counts(items: DataFrame) -> DataFrame:
+    """(part, total, term, items, words): how many ``items`` of all parts hold each term of a part.
+
+    The row with ``total`` counts all items and their words.  Short items do not count."""
+
+    def terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            words, starts = word_hashes(full_texts(batch))
+            sizes, parts = np.diff(starts), batch["part"].to_numpy()
+            long = sizes >= LEAST_WORDS
+            owner = np.repeat(np.arange(len(batch)), sizes)
+            held = long[owner]
+            once = pd.DataFrame({"owner": owner[held], "term": words[held].astype(np.int64)}).drop_duplicates()
+            yield pd.DataFrame({"part": parts[once["owner"]], "total": False, "term": once["term"], "words": 0})
+            yield pd.DataFrame({"part": parts[long], "total": True, "term": 0, "words": sizes[long]})
+
+    by_part = materialize(items.mapInPandas(terms, "part long, total boolean, term long, words long").groupBy(
+        "part", "total", "term").agg(F.count("*").alias("items"), F.sum("words").alias("words")), "terms")
+    in_all = by_part.groupBy("total", "term").agg(F.sum("items").alias("items"), F.sum("words").alias("words"))
+    return by_part.select("part", "total", "term").join(in_all, ["total", "term"])
+
+
 def indexes(items: DataFrame, item_col: str, question_col: str, answer_col: str | None) -> Iterator[Index]:
     """The items in one or more indexes of at most about ``ITEMS_AT_ONCE`` each."""
     answer = F.col(answer_col) if answer_col else F.lit(None).cast("string")
     held = items.select(F.col(item_col).alias("id"), F.col(question_col).alias("question"), answer.alias("answer"))
     parts = max(1, math.ceil(held.count() / ITEMS_AT_ONCE))
-    part = F.pmod(F.xxhash64("id", "question"), F.lit(parts))
+    held = held.withColumn("part", F.pmod(F.xxhash64("id", "question"), F.lit(parts)))
+    # The figures of a single part are those of all items.
+    counts = materialize(term_counts(held), "term-counts") if parts > 1 else None
     for i in range(parts):
-        yield Index(held.where(part == i).toPandas())
+        yield Index(held.where(F.col("part") == i).toPandas(), counts.where(F.col("part") == i).toPandas() if counts else None)
+
+
+def leave_out_common(index: Index, texts: DataFrame) -> None:
+    """Take the short items out of ``index`` that more than ``COMMON`` of all ``texts`` hold, and more than one."""
+    if not index.short:
+        return
+
+    def held(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for cut in blocks(batch["text"]):
+                finds = pd.DataFrame(index.short_finds(*word_hashes(batch["text"].iloc[cut])), columns=["row", *FOUND])
+                yield finds[["row", "item_id"]].drop_duplicates()[["item_id"]].astype("int64")
+
+    counts = texts.mapInPandas(held, "item_id long").groupBy("item_id").count()
+    common = {r[0] for r in counts.where(F.col("count") > max(1, COMMON * texts.count())).collect()}
+    index.short = {size: {run: [item for item in found if item[0] not in common] for run, found in known.items()}
+                   for size, known in index.short.items()}
 
 
 def find_benchmark_items(documents: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -202,9 +257,9 @@ def find_benchmark_items(documents: DataFrame, items: DataFrame, id_col: str = "
     without an answer is confirmed by its question alone (null overlap).  Null
     or empty texts hold nothing, and items without words are in none.  Items
     under ``LEAST_WORDS`` words count where all their words stand in sequence,
-    so a benchmark item of one common word is found in many texts.  A task holds the index of at most about ``ITEMS_AT_ONCE``
-    items; a larger benchmark is split by hash and the texts are read once for
-    each part.
+    so a benchmark item of one common word is found in many texts.  A task holds
+    the index of at most about ``ITEMS_AT_ONCE`` items; a larger benchmark is split
+    by hash and the texts are read once for each part.  Scores do not depend on it.
     """
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = (f"id {dict(texts.dtypes)['id']}, item_id {dict(items.dtypes)[item_col]}, score double, "
@@ -228,7 +283,10 @@ def find_benchmark_items(documents: DataFrame, items: DataFrame, id_col: str = "
 
 def drop_leaks(documents: DataFrame, items: DataFrame, text_col: str = "text", item_col: str = "item_id",
                question_col: str = "text", answer_col: str | None = None) -> DataFrame:
-    """The rows of ``documents`` that hold no item, as they are; null texts stay."""
+    """The rows of ``documents`` that hold no item, as they are; null texts stay.
+
+    An item under ``LEAST_WORDS`` words drops nothing if more than ``COMMON`` of
+    the texts hold it, as it is then ordinary speech."""
 
     def clean(index: Index):
         @F.pandas_udf("boolean")
@@ -241,6 +299,8 @@ def drop_leaks(documents: DataFrame, items: DataFrame, text_col: str = "text", i
 
         return holds_none(text_col)
 
+    texts = documents.select(F.col(text_col).alias("text"))
     for index in indexes(items, item_col, question_col, answer_col):
+        leave_out_common(index, texts)
         documents = documents.where(clean(index))
     return documents

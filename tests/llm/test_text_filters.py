@@ -119,6 +119,30 @@ def test_items_of_few_words_are_found_word_for_word():
         assert {(text, int(index.ids[i])) for text, i, *_ in index.search(texts)} == {(0, 1), (1, 2), (3, 3), (4, 3), (6, 4)}
 
 
+def test_common_short_items_drop_nothing(spark):
+    # Made-up texts; one of them holds a short question.
+    docs = spark.createDataFrame([(i, f"The text number {i}") for i in range(5)] + [(9, "Quiz: who wrote Faust?"), (10, None)],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(1, "The"), (2, "Who wrote Faust?")], "item_id long, text string")
+    assert {r["doc_id"] for r in benchmark_overlap.drop_leaks(docs, items).collect()} == {0, 1, 2, 3, 4, 10}
+
+
+def test_scores_do_not_depend_on_the_parts_of_a_benchmark(spark, monkeypatch):
+    """Items of uneven lengths, some null or short, in one index and in about five; texts hold three quarters of an item."""
+    draw = random.Random(11)
+    items = [(i, sentence(draw, "aa", draw.randint(5, 60))) for i in range(50)] + [(90, None), (91, "und"), (92, "")]
+    texts = [(i, " ".join(q.split()[: len(q.split()) * 3 // 4])) for i, q in items[:50]]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    table = spark.createDataFrame(items, "item_id long, text string")
+
+    def scores():
+        return {(r["id"], r["item_id"]): r["score"] for r in benchmark_overlap.find_benchmark_items(docs, table).collect()}
+
+    whole = scores()
+    monkeypatch.setattr(benchmark_overlap, "ITEMS_AT_ONCE", 11)
+    assert len(whole) >= 40 and scores() == pytest.approx(whole)
+
+
 def test_url_rules_and_models(spark):
     rule = url_language_model.Rule
     rules = [rule("net", "/", "block"), rule("good.net", "/en/", "allow"), rule("ok.org", "/", "allow")]
