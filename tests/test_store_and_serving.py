@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickwright.config import EXAMPLE_COLUMNS, JobConfig
-from clickwright.operators import logistic, metrics, prepare
+from clickwright.operators import logistic, metrics, prepare, sampling
 from clickwright.plans import logs, models, published, serving, store
 from clickwright.sources import versions
 
@@ -83,6 +83,37 @@ def test_backtest_equals_single_fits(spark, sf0001):
         assert r["base_log_loss"] == pytest.approx(np.mean([-math.log(rate if c else 1 - rate) for _, c in test]))
 
 
+def test_field_ablation_equals_single_fits(spark, sf0001):
+    """Each model of the three largest creatives and a few fields is fitted on its own, with tokens as texts."""
+    found = {(r["segment"], r["field"]): r for r in models.field_ablation(spark, sf0001).collect()}
+    names = JobConfig().features
+    assert found.keys() == {(s, f) for s, _ in found for f in names}
+    rows: dict = {}
+    for r in sampling.with_split(logs.examples(spark, sf0001)).where("maindsrowid IS NOT NULL").collect():
+        rows.setdefault(r["maindsrowid"], []).append(r)
+
+    def loss(segment, fields):
+        parts = {"train": ([], []), "test": ([], [])}
+        for r in rows[segment]:
+            parts[r["split"]][0].append([f"{f}_{'null' if r[f] is None else r[f]}" for f in fields])
+            parts[r["split"]][1].append(r["click"])
+        (train, clicks), (test, outcomes) = parts["train"], parts["test"]
+        tokens, places = np.unique(train, return_inverse=True)
+        places = places.reshape(len(train), -1)
+        weights, bias = logistic.solve(places, np.array(clicks, float), np.bincount(places.ravel()), models.STRONG_RIDGE)
+        weight = dict(zip(tokens.tolist(), weights))
+        z = [bias + sum(weight.get(t, 0.0) for t in row) for row in test]
+        return np.mean([np.logaddexp(0, -x if c else x) for x, c in zip(z, outcomes)])
+
+    for segment in sorted({s for s, _ in found}, key=lambda s: -len(rows[s]))[:3]:
+        for field in ("dev", "adid", "minute", "day"):
+            r = found[segment, field]
+            train = [x for x in rows[segment] if x["split"] == "train"]
+            assert (r["levels"], r["test_rows"]) == (len({x[field] for x in train}), len(rows[segment]) - len(train))
+            assert r["full_loss"] == pytest.approx(loss(segment, names), rel=1e-5)
+            assert r["reduced_loss"] == pytest.approx(loss(segment, [f for f in names if f != field]), rel=1e-5)
+
+
 def test_log_loss_stays_finite(spark):
     rows = spark.createDataFrame([(1000.0, 0), (-1000.0, 1), (1000.0, 1), (0.0, 1)], "z double, click int")
     assert [r[0] for r in rows.select(metrics.log_loss(F.col("z"))).collect()] == pytest.approx([1000, 1000, 0, math.log(2)])
