@@ -159,7 +159,7 @@ def payload_quarantine(spark: SparkSession, tables_dir: str, out_path: str | Non
     ``out_path``, and returns the problem rows."""
     clean, problems = quarantine(impressions(spark, tables_dir))
     path = out_path or scratch_path(spark, "payload-quarantine")
-    clean.write.mode("overwrite").parquet(f"{path}/clean")
+    clean.write.mode("overwrite").option("compression", "zstd").parquet(f"{path}/clean")
     problems.write.mode("overwrite").parquet(f"{path}/problems")
     return spark.read.parquet(f"{path}/problems")
 

@@ -53,11 +53,12 @@ def materialize(df: DataFrame, name: str = "pinned") -> DataFrame:
 
     Used where a plan holds values that must not change if a stage is
     recomputed (row ids, range boundaries), and to cut long lineages.  The
-    plan runs once; a lost executor afterwards only rereads files.
+    plan runs once; a lost executor afterwards only rereads files.  zstd keeps
+    repeated payload texts small, which the default codec hardly does.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
 
 

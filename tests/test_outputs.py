@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import hashlib
 import os
 import tempfile
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from clickwright.config import FEATURES, JobConfig
 from clickwright.operators import encode
 from clickwright.operators.sampling import sample_keys
-from clickwright.plans import logs, models, published, sketches
+from clickwright.plans import audits, logs, models, published, sketches
 from clickwright.plans.features import field_level_counts
 from clickwright.sources.logs import CLICK_SCHEMA, IMPRESSION_SCHEMA, read_json_logs
 from clickwright.streaming import jobs as streaming
@@ -202,3 +203,15 @@ def test_hourly_click_delays_within_rank_tolerance(spark, sf001):
             rank = math.ceil(q * n)
             lo, hi = max(1, rank - max(1, round(0.01 * n))), min(n, rank + max(1, round(0.01 * n)))
             assert delays[lo - 1] <= v <= delays[hi - 1]
+
+
+def test_quarantine_compresses_the_repeated_payloads(spark, tmp_path):
+    imp = "adrequestid string, log_date date, log_hour int, exconfig string, dsMetaData_v2 string, dsData string"
+    # Made-up creatives, each served twice in a row.
+    creatives = [hashlib.shake_256(b"%d" % i).hexdigest(2500) for i in range(300)]
+    rows = [(f"r{i}", None, 1, "{}", '{"ZIP": {"mainDSrowID": "1"}}', '[{"html": "%s"}]' % creatives[i // 2]) for i in range(600)]
+    spark.createDataFrame(rows, imp).coalesce(1).write.parquet(f"{tmp_path}/impression_log.parquet")
+    assert audits.payload_quarantine(spark, str(tmp_path), f"{tmp_path}/out").count() == 0
+    assert spark.read.parquet(f"{tmp_path}/out/clean").count() == 600
+    stored = sum(f.stat().st_size for f in (tmp_path / "out" / "clean").glob("part-*"))
+    assert stored < sum(len(r[-1]) for r in rows) / 3
