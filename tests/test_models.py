@@ -113,6 +113,48 @@ def test_number_of_jobs_does_not_grow_with_the_creatives(spark, ridge_run):
     assert many == 5 * few and many_jobs <= few_jobs + 2
 
 
+@pytest.fixture(scope="module")
+def three_places(spark):
+    """Made-up rows of one model: tokens 0-3, 4-8 and 9-10, and whether they were clicked."""
+    draw = np.random.default_rng(7)
+    tokens = np.stack([draw.integers(0, 4, 600), draw.integers(4, 9, 600), draw.integers(9, 11, 600)], axis=1)
+    clicks = (draw.random(600) < 1 / (1 + np.exp(-draw.normal(size=11)[tokens].sum(axis=1)))).astype(int)
+    rows = [("a", i, int(c), t) for i, (t, c) in enumerate(zip(tokens.tolist(), clicks))]
+    return tokens, clicks, spark.createDataFrame(rows, "segment string, row_id long, click int, indices array<int>")
+
+
+@pytest.mark.parametrize("rows_per_block", [1000, 100])
+def test_models_that_leave_a_place_out(three_places, rows_per_block):
+    tokens, clicks, rows = three_places
+    config = replace(models.RIDGE, rows_per_block=rows_per_block)
+    found = {(r["without"], r["index"]): r["weight"] for r in logistic.fit_models(rows, config=config, left_out=range(3)).collect()}
+    want = {}
+    for without in (logistic.ALL, 0, 1, 2):
+        used = tokens if without == logistic.ALL else np.delete(tokens, without, axis=1)
+        names, places = np.unique(used, return_inverse=True)
+        places = places.reshape(used.shape)
+        weights, bias = logistic.solve(places, clicks.astype(float), np.bincount(places.ravel()), config)
+        want |= {(without, None): bias} | {(without, n): w for n, w in zip(names.tolist(), weights)}
+    assert found == pytest.approx(want, rel=1e-4, abs=1e-6)
+
+
+def test_rows_in_blocks_are_stored_once_and_not_shuffled_again(spark, three_places, capsys):
+    """Also where Spark does not send small tables to the tasks by itself."""
+    config = replace(models.RIDGE, rows_per_block=100)
+    blocks = logistic._solved_blocks(three_places[2], ["segment"], config, (0, 1, 2))
+    held = blocks.where("places IS NOT NULL")
+    assert held.agg(F.sum("n")).first()[0] == 600 and blocks.count() == 4 * held.count()
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, -1)
+    try:
+        logistic._sums(held, logistic._averages(blocks, ["segment", "without"], config), ["segment"]).explain()
+    finally:
+        spark.conf.set(name, before)
+    last_join = [line for line in capsys.readouterr().out.splitlines() if "Join" in line][0]
+    assert "BroadcastHashJoin" in last_join
+
+
 def test_model_tokens_are_the_training_tokens(ridge_run):
     weights = ridge_run.weights.where(F.col("token") != "bias")
     active = ridge_run.active_tokens.join(ridge_run.trainable, ["segment"], "left_semi")
