@@ -50,6 +50,7 @@ class Descent:
     direction: np.ndarray | None = None
     length: float = 1.0
     changes: list = field(default_factory=list)  # (step, change of the gradient, their product)
+    changes_as: type = np.float64  # they only shape the next direction, so half the digits do where they are stored
 
     def advance(self, value: float, gradient: np.ndarray) -> None:
         if self.point is not None:
@@ -59,14 +60,28 @@ class Descent:
                 self.trial = self.point + self.length * self.direction
                 self.done = self.length < 1e-9
                 return
-            step, change = self.trial - self.point, gradient - self.gradient
+            step = (self.trial - self.point).astype(self.changes_as, copy=False)
+            change = (gradient - self.gradient).astype(self.changes_as, copy=False)
             if (product := step @ change) > 0:
                 self.changes = [*self.changes, (step, change, product)][-MEMORY:]
             self.accepted += 1
         self.point, self.value, self.gradient = self.trial, value, gradient
         self.done = self.accepted >= self.max_iter or np.linalg.norm(gradient) <= self.tol
-        self.direction, self.length = -self._inverse_hessian_times(gradient), 1.0
-        self.trial = self.point + self.direction
+        self.length = 1.0
+        self._aim()
+
+    def _aim(self) -> None:
+        self.direction = -self._inverse_hessian_times(self.gradient)
+        self.trial = self.point + self.length * self.direction
+
+    def __getstate__(self) -> dict:
+        """What cannot be worked out again."""
+        return self.__dict__ if self.point is None else self.__dict__ | {"trial": None, "direction": None}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state)
+        if self.trial is None:
+            self._aim()
 
     def _inverse_hessian_times(self, vector: np.ndarray) -> np.ndarray:
         vector, parts = vector.copy(), []
@@ -99,6 +114,9 @@ class Objective:
             self.scale = np.where(variance > 0, variance**-0.5, 0.0)
         self.penalty = self.config.reg_param * (1.0 if self.config.standardization else self.scale**2)
 
+    def __reduce__(self):
+        return Objective, (self.n, self.counts, self.config)
+
     def weights(self, point: np.ndarray) -> tuple[np.ndarray, float]:
         weights = point[:-1] * self.scale
         return weights, point[-1] - weights @ self.mean
@@ -183,7 +201,7 @@ def _averages(blocks: DataFrame, keys: list, config: JobConfig) -> DataFrame:
                 weights, bias = objective.weights(start)
                 yield pd.DataFrame([row[keys]]).assign(
                     bias=bias, tokens=[row["tokens"]], weights=[weights], done=False,
-                    state=pickle.dumps((objective, Descent(start, config.tol, config.max_iter))))
+                    state=pickle.dumps((objective, Descent(start, config.tol, config.max_iter, changes_as=np.float32))))
 
     found = by_token.join(totals, keys).select(
         *keys, "n", "bias", F.col("found.tokens").alias("tokens"), F.col("found.count").alias("counts"),
@@ -195,10 +213,11 @@ def _state_schema(keys: list, schema: T.StructType) -> T.StructType:
     return _with(keys, schema, "bias double, tokens array<int>, weights array<double>, done boolean, state binary")
 
 
-def _sums(blocks: DataFrame, models: DataFrame, keys: list) -> DataFrame:
+def _sums(blocks: DataFrame, models: DataFrame, keys: list, several: bool = True) -> DataFrame:
     """Log-loss and residuals of each block's rows by each of its models, per token.
 
-    The weights are sent to the blocks, whose rows are not shuffled again."""
+    The weights are sent to the blocks, whose rows are not shuffled again.
+    ``several`` says whether a value of ``keys`` can have more than one model."""
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -218,14 +237,18 @@ def _sums(blocks: DataFrame, models: DataFrame, keys: list) -> DataFrame:
                     yield out.assign(without=model["without"], **{k: row[k] for k in keys})[
                         [*keys, "without", "token", "residual", "loss"]]
 
-    now = models.groupBy(*keys).agg(F.collect_list(F.struct("without", "bias", "tokens", "weights")).alias("models"))
+    model = F.struct("without", "bias", "tokens", "weights")
+    # The weights of a key's only model need no grouping.
+    now = models.groupBy(*keys).agg(F.collect_list(model).alias("models")) if several else models.select(*keys, F.array(model).alias("models"))
     return blocks.select(*keys, "tokens", "places", "clicks").join(F.broadcast(now), keys).mapInPandas(
         add_up, _with(keys, blocks.schema, "without int, token int, residual double, loss double"))
 
 
-def _pass(blocks: DataFrame, models: DataFrame, keys: list) -> DataFrame:
-    """``models`` after one more evaluation of each over all its rows."""
-    parts, keys = _sums(blocks, models, keys), [*keys, "without"]
+def _pass(blocks: DataFrame, models: DataFrame, keys: list, several: bool = True) -> DataFrame:
+    """``models`` after one more evaluation of each over all its rows.
+
+    The sums are sent to the descents, which are many times larger and are not shuffled."""
+    parts, keys = _sums(blocks, models, keys, several), [*keys, "without"]
 
     def step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -242,10 +265,10 @@ def _pass(blocks: DataFrame, models: DataFrame, keys: list) -> DataFrame:
     token = F.col("token").isNotNull()
     sums = sums.groupBy(*keys).agg(
         F.max(F.when(~token, F.col("loss"))).alias("loss"), F.max(F.when(~token, F.col("residual"))).alias("residual"),
-        F.collect_list(F.when(token, F.struct("token", "residual"))).alias("found"))
-    joined = models.drop("bias", "weights", "done").join(sums, keys).select(
-        *keys, "tokens", "state", "loss", "residual", F.col("found.token").alias("sum_tokens"),
-        F.col("found.residual").alias("sum_residuals"))
+        F.collect_list(F.when(token, F.struct("token", "residual"))).alias("found")).select(
+        *keys, "loss", "residual", F.col("found.token").alias("sum_tokens"), F.col("found.residual").alias("sum_residuals"))
+    joined = models.drop("bias", "weights", "done").join(F.broadcast(sums), keys).select(
+        *keys, "tokens", "state", "loss", "residual", "sum_tokens", "sum_residuals")
     return joined.mapInPandas(step, _state_schema(keys, blocks.schema))
 
 
@@ -270,7 +293,7 @@ def fit_models(rows: DataFrame, keys=("segment",), config: JobConfig = JobConfig
         held = several.where("places IS NOT NULL")
         models = materialize(_averages(several, keys, config), "descents")
         while not models.isEmpty():
-            models = materialize(_pass(held, models, models_of), "descents")
+            models = materialize(_pass(held, models, models_of, bool(left_out)), "descents")
             answers.append(models.where("done"))
             models = models.where("not done")
     found = [a.select(*keys, F.explode(F.arrays_zip(

@@ -3,6 +3,7 @@ Newton solve of the same objective."""
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import replace
 
 import numpy as np
@@ -155,6 +156,35 @@ def test_rows_in_blocks_are_stored_once_and_not_shuffled_again(spark, three_plac
     assert "BroadcastHashJoin" in last_join
 
 
+def test_stored_descent_is_small_and_goes_on_alike():
+    draw = np.random.default_rng(5)
+    rows = np.stack([draw.integers(0, 900, 4000), 900 + draw.integers(0, 100, 4000)], axis=1)
+    clicks = (draw.random(4000) < 0.3).astype(float)
+    objective = logistic.Objective(len(rows), np.bincount(rows.ravel(), minlength=1000), JobConfig())
+    descent = logistic.Descent(np.zeros(1001), 0.0, 100, changes_as=np.float32)
+
+    def advance(objective, descent):
+        descent.advance(*objective.evaluate(descent.trial, *logistic.loss_sums(rows, clicks, *objective.weights(descent.trial))))
+
+    for _ in range(15):
+        advance(objective, descent)
+    stored = pickle.dumps((objective, descent))
+    assert len(stored) < 120 * 1000  # bytes for each token
+    objective_again, again = pickle.loads(stored)
+    for _ in range(3):
+        advance(objective, descent)
+        advance(objective_again, again)
+    assert again.value == descent.value and np.array_equal(again.trial, descent.trial)
+
+
+def test_tokens_are_looked_up_without_the_texts_of_their_rows(ridge_run, monkeypatch):
+    seen, regroup = [], encode.active_indices
+    monkeypatch.setattr(encode, "active_indices", lambda tokens, **k: (seen.extend(tokens.columns), regroup(tokens, **k))[1])
+    again = ClickModelRun.indexed.func(ridge_run)
+    assert "row_id" in seen and not {"adrequestid", "segment", "split"} & set(seen)
+    assert again.exceptAll(ridge_run.indexed).isEmpty()
+
+
 def test_model_tokens_are_the_training_tokens(ridge_run):
     weights = ridge_run.weights.where(F.col("token") != "bias")
     active = ridge_run.active_tokens.join(ridge_run.trainable, ["segment"], "left_semi")
