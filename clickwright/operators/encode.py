@@ -108,11 +108,12 @@ def active_indices(tokens: DataFrame, key: str = "row_id", carry=()) -> DataFram
     """Regroup tokens per example: ``indices`` (ascending global indices) and
     ``local_idx`` (block positions in field order).  A group holds one token
     per field, so it is always small."""
+    # Blocks follow each other in field order, so their starts and the indices sort alike.
     agg = tokens.groupBy(key, *carry).agg(
         F.sort_array(F.collect_list("index")).alias("indices"),
-        F.sort_array(F.collect_list(F.struct("field_pos", "local_idx"))).alias("_loc"))
-    return (agg.withColumn("local_idx", F.transform("_loc", lambda s: s["local_idx"]))
-            .drop("_loc"))
+        F.sort_array(F.collect_list(F.col("index") - F.col("local_idx"))).alias("_starts"))
+    return (agg.withColumn("local_idx", F.zip_with("indices", "_starts", lambda index, start: index - start))
+            .drop("_starts"))
 
 
 def resolve_tokens(indexed: DataFrame, vocab: DataFrame, key: str = "row_id",

@@ -86,9 +86,11 @@ class ClickModelRun:
     @cached_property
     def indexed(self) -> DataFrame:
         """Per example row: ``indices`` and ``local_idx`` of its 23 tokens,
-        looked up once and pinned for the fits and the scores."""
-        return materialize(encode.active_indices(
-            self.tokens, carry=(*self.by, "segment", "split", "click", "adrequestid")), "indexed")
+        looked up once and pinned for the fits and the scores.  The tokens carry
+        nothing but the row's id; its other columns are joined to it once."""
+        found = encode.active_indices(encode.example_tokens(self.rows, self.vocabulary, self.features, by=self.by))
+        rows = self.rows.select("row_id", *self.keys, "split", "click", "adrequestid")
+        return materialize(rows.join(found, "row_id"), "indexed")
 
     @cached_property
     def counts(self) -> DataFrame:
