@@ -124,10 +124,10 @@ class ClickModelRun:
     def scored(self) -> DataFrame:
         """Train and test rows of fitted creatives with probability and
         prediction."""
-        tokens = self.indexed.withColumn("index", F.explode("indices"))
-        return model.score_tokens(
-            tokens, self.weights, keys=self.keys,
-            carry=("split", "click", "adrequestid"), threshold=self.config.threshold)
+        tokens = self.indexed.select("row_id", *self.keys, "split", F.explode("indices").alias("index"))
+        scores = model.score_tokens(tokens, self.weights, keys=self.keys, carry=("split",), threshold=self.config.threshold)
+        # The texts of a row are joined to its score, not carried by each of its tokens.
+        return scores.join(self.indexed.select("row_id", "split", "click", "adrequestid"), ["row_id", "split"])
 
     @cached_property
     def evaluation(self) -> DataFrame:
