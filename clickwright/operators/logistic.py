@@ -8,6 +8,8 @@ of its rows, one grouped aggregation sums them per model, and each model takes
 its own step and stops on its own.  So the number of Spark jobs depends on the
 hardest model, not on how many there are.  The blocks stay where they were
 written: a pass sends them the weights, which are far smaller than the rows.
+What the descents remember is many times larger than the weights, so it stays in
+the executors' memory and is written only once in several passes.
 
 A model minimises its mean log-loss plus, per token, ``reg_param / 2`` times the
 squared weight, scaled by the token's variance if ``standardization`` is on.
@@ -19,6 +21,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -30,6 +33,7 @@ from clickwright.config import JobConfig
 from clickwright.session import materialize
 
 MEMORY = 10  # steps that the direction of the next one is worked out from
+WRITTEN_EVERY = 10  # passes that are made again at most if an executor is lost
 ALL = -1  # stands for the place left out by a model that leaves none out
 
 
@@ -244,8 +248,8 @@ def _sums(blocks: DataFrame, models: DataFrame, keys: list, several: bool = True
         add_up, _with(keys, blocks.schema, "without int, token int, residual double, loss double"))
 
 
-def _pass(blocks: DataFrame, models: DataFrame, keys: list, several: bool = True) -> DataFrame:
-    """``models`` after one more evaluation of each over all its rows.
+def _pass(blocks: DataFrame, models: DataFrame, descents: DataFrame, keys: list, several: bool = True) -> DataFrame:
+    """``models`` after one more evaluation of each over all its rows, with their descents.
 
     The sums are sent to the descents, which are many times larger and are not shuffled."""
     parts, keys = _sums(blocks, models, keys, several), [*keys, "without"]
@@ -265,9 +269,10 @@ def _pass(blocks: DataFrame, models: DataFrame, keys: list, several: bool = True
     token = F.col("token").isNotNull()
     sums = sums.groupBy(*keys).agg(
         F.max(F.when(~token, F.col("loss"))).alias("loss"), F.max(F.when(~token, F.col("residual"))).alias("residual"),
-        F.collect_list(F.when(token, F.struct("token", "residual"))).alias("found")).select(
-        *keys, "loss", "residual", F.col("found.token").alias("sum_tokens"), F.col("found.residual").alias("sum_residuals"))
-    joined = models.drop("bias", "weights", "done").join(F.broadcast(sums), keys).select(
+        # Both lists are filled row by row, so they stand in the same order.
+        F.collect_list(F.when(token, F.col("token"))).alias("sum_tokens"),
+        F.collect_list(F.when(token, F.col("residual"))).alias("sum_residuals"))
+    joined = descents.drop("bias", "weights", "done").join(F.broadcast(sums), keys).select(
         *keys, "tokens", "state", "loss", "residual", "sum_tokens", "sum_residuals")
     return joined.mapInPandas(step, _state_schema(keys, blocks.schema))
 
@@ -291,10 +296,20 @@ def fit_models(rows: DataFrame, keys=("segment",), config: JobConfig = JobConfig
     several = blocks.where("_blocks > 1")
     if not several.isEmpty():
         held = several.where("places IS NOT NULL")
-        models = materialize(_averages(several, keys, config), "descents")
-        while not models.isEmpty():
-            models = materialize(_pass(held, models, models_of, bool(left_out)), "descents")
-            answers.append(models.where("done"))
+        models = descents = materialize(_averages(several, keys, config), "descents")
+        for number in count(1):
+            before, descents = descents, _pass(held, models, descents, models_of, bool(left_out))
+            if number % WRITTEN_EVERY:
+                models = materialize(descents.persist().drop("state"), "weights")
+            else:
+                models = descents = materialize(descents, "descents")
+            before.unpersist()
+            some_done, all_done = models.agg(F.bool_or("done"), F.bool_and("done")).first()
+            if some_done:
+                answers.append(models.where("done"))
+            if all_done:
+                descents.unpersist()
+                break
             models = models.where("not done")
     found = [a.select(*keys, F.explode(F.arrays_zip(
         F.concat(F.array(F.lit(None).cast("int")), "tokens").alias("index"),

@@ -156,6 +156,18 @@ def test_rows_in_blocks_are_stored_once_and_not_shuffled_again(spark, three_plac
     assert "BroadcastHashJoin" in last_join
 
 
+def test_passes_seldom_write_what_the_descents_remember(spark, three_places, monkeypatch):
+    written, write = [], logistic.materialize
+    monkeypatch.setattr(logistic, "materialize", lambda df, name: (written.append(df.columns), write(df, name))[1])
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before = len(cached())
+    logistic.fit_models(three_places[2], config=replace(models.RIDGE, rows_per_block=100)).collect()
+    passes = [columns for columns in written if "done" in columns][1:]
+    assert len(passes) > 3
+    assert sum("state" in columns for columns in passes) == len(passes) // logistic.WRITTEN_EVERY
+    assert len(cached()) <= before  # nothing stays in memory after the last pass
+
+
 def test_stored_descent_is_small_and_goes_on_alike():
     draw = np.random.default_rng(5)
     rows = np.stack([draw.integers(0, 900, 4000), 900 + draw.integers(0, 100, 4000)], axis=1)
